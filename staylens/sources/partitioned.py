@@ -1,0 +1,47 @@
+"""A Parquet table that is merged into one partition at a time."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from staylens.sources.files import SharedPath
+
+
+@dataclass(frozen=True)
+class PartitionedTable:
+    """The table at ``path``, with a folder ``name=N`` for each of the few integers ``partition`` gives."""
+
+    spark: SparkSession
+    path: str
+    name: str
+    partition: Column
+
+    def create(self, rows: DataFrame) -> None:
+        """Replace the whole table."""
+        self._write(rows, "static")
+        if not any(name.startswith(f"{self.name}=") for name in SharedPath(self.spark, self.path).names()):
+            # Without rows no file was written, and the columns would be lost.
+            rows.limit(0).write.parquet(f"{self.path}/{self.name}=0")
+
+    def read(self) -> DataFrame:
+        """The table as it is now. A frame read before a merge does not outlive that merge."""
+        return self.spark.read.parquet(self.path).drop(self.name)
+
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the partitions that ``changes`` touch with ``combine(their rows, changes)``.
+
+        Other partitions are neither read nor written. The old files stay in place until every task
+        has finished, so a lost executor costs a retry and a failed job leaves the table as it was.
+        """
+        touched = [value for (value,) in changes.select(self.partition).distinct().collect()]
+        if touched:
+            stored = self.spark.read.parquet(self.path).where(F.col(self.name).isin(touched))
+            self._write(combine(stored.drop(self.name), changes), "dynamic")
+
+    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+        writer = rows.withColumn(self.name, self.partition).write.partitionBy(self.name)
+        writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(self.path)
