@@ -1,3 +1,3 @@
 -- An expression: whether a listing has an id and a usable position.
 id IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
-    AND NOT (latitude = 0 AND longitude = 0)
+    AND isfinite(latitude + longitude) AND NOT (latitude = 0 AND longitude = 0)

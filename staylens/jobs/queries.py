@@ -14,7 +14,7 @@ from staylens.reports.summary import sink_run_summary
 from staylens.sources.archive import restore_delivery
 from staylens.sources.scratch import scratch_folder
 from staylens.sources.sinks import sink_csv
-from staylens.warehouse.build import build_warehouse
+from staylens.warehouse.build import build_warehouse, trial_warehouse
 from staylens.warehouse.catalog import Warehouse
 
 # Trial runs report a fixed time, so that two of them can be compared.
@@ -84,8 +84,8 @@ def load_staging_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a warehouse, refresh it from the update feeds, and show the keys and measures of its fact."""
-    market, warehouse = Market(spark, data_dir), Warehouse.temporary(spark)
-    warehouse.replace("stg_listings", market.enriched)
+    market = Market(spark, data_dir)
+    warehouse = trial_warehouse(market)
     build_warehouse(warehouse)
     return refresh.refresh_warehouse(market, warehouse).select(
         "listing_id",

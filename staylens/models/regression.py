@@ -19,7 +19,7 @@ _RIDGE = 1e-3
 _HELD_OUT_ONE_IN = 5
 _DISTRICT_DEGREES = 0.05
 _STREET_DEGREES = 0.005
-# Levels of place from wide to narrow, with the weight in rows that each gives to the level above it.
+# Levels of place from wide to narrow, with the weight that each gives to the level above it.
 _PLACE_PRIORS = {"district": 3, "neighbourhood": 2, "street": 20}
 
 
@@ -51,10 +51,10 @@ class LinearModel:
     weights: Mapping[str, float]
     binary: bool = False
 
-    def prediction(self) -> Column:
-        """The predicted label or probability, as a plain expression."""
+    def prediction(self, *offsets: str) -> Column:
+        """The predicted label or probability, with the columns ``offsets`` added to the sum."""
         terms = (f"{weight}D * {name}" for name, weight in self.weights.items())
-        total = F.expr(" + ".join([f"{self.intercept}D", *terms]))
+        total = F.expr(" + ".join([f"{self.intercept}D", *terms, *offsets]))
         return logistic(total) if self.binary else total
 
 
@@ -84,8 +84,8 @@ def predict_by_place(
 ) -> DataFrame:
     """The columns ``keep`` of each listing, and a ``prediction`` learned where ``label`` is not null.
 
-    A first model explains what it can by ``features``. What it leaves unexplained is averaged by
-    place, and a second model weighs those averages together with the features.
+    A linear model explains what it can by ``features``. What it leaves unexplained is averaged by
+    place and added back.
     """
 
     def map_square(degrees: float) -> Column:
@@ -99,25 +99,24 @@ def predict_by_place(
     }
     derived = {"label": label.cast("double"), **places, **features}
     rows = materialize(listings.withColumns(derived).select(*keep, *derived))
-    plain = fit_linear(rows, "label", list(features), binary)
-    placed = materialize(_with_place_effects(rows.withColumn("miss", F.col("label") - plain.prediction())))
-    full = fit_linear(placed, "label", [*features, *(f"{level}_effect" for level in places)], binary)
-    return placed.select(*keep, full.prediction().alias("prediction"))
+    model = fit_linear(rows, "label", list(features), binary)
+    fitted = model.prediction()
+    # A miss in probability, divided by the slope of the logistic curve, is a miss in log-odds.
+    weight = F.when(F.isnotnull("label"), fitted * (1 - fitted) if binary else 1.0)
+    missed = rows.withColumns({"miss": F.col("label") - fitted, "weight": weight}).fillna(0, ["miss", "weight"])
+    return _with_place_effect(missed).select(*keep, model.prediction("place_effect").alias("prediction"))
 
 
-def _with_place_effects(rows: DataFrame) -> DataFrame:
-    """Add the mean ``miss`` of the other rows at each level of place, drawn towards the level above.
+def _with_place_effect(rows: DataFrame) -> DataFrame:
+    """Add the mean miss of the other rows nearby, each level of place drawn towards the level above.
 
-    Leaving a row's own label out lets the next model see how well the means carry over to new
-    listings. A place that is unknown, or has no other rows, takes the effect of the level above.
+    A row's own miss is left out, or a mispriced listing would pull its own fair price towards it. A
+    place that is unknown, or has no other rows, takes the effect of the level above.
     """
-    placed, above = rows, "0"
+    placed = rows.withColumn("place_effect", F.lit(0.0))
     for level, prior in _PLACE_PRIORS.items():
-        totals = rows.groupBy(level).agg(F.sum("miss").alias("misses"), F.count("miss").alias("labelled"))
-        others = "coalesce(misses - coalesce(miss, 0), 0)"
-        other_rows = "coalesce(labelled - int(miss IS NOT NULL), 0)"
-        effect = F.expr(f"({others} + {prior} * {above}) / ({other_rows} + {prior})")
-        above = f"{level}_effect"
+        totals = rows.groupBy(level).agg(F.sum("miss").alias("misses"), F.sum("weight").alias("weights"))
+        local = F.expr(f"(misses - miss + {prior} * place_effect) / (weights - weight + {prior})")
         joined = join_lookup(placed, totals, [level], "left", sample_from=rows)
-        placed = joined.withColumn(above, effect).drop("misses", "labelled")
+        placed = joined.withColumn("place_effect", F.coalesce(local, "place_effect")).drop("misses", "weights")
     return placed

@@ -19,13 +19,19 @@ _SETTLED = 0.005
 def segment_listings(scored: DataFrame, segments: int = 6, seed: int = 1) -> DataFrame:
     """Each rated listing's ``segment`` from 1, and its ``distance`` to the segment's mean.
 
-    Distances are in standard deviations of the four features.
+    Distances are in standard deviations of the four features; a constant feature adds nothing.
     """
     rated = F.col("review_scores_rating").between(rules.MIN_STARS, rules.MAX_STARS)
     listings = materialize(filter_not_null(scored, "id", *FEATURES).where(rated).select("id", *FEATURES))
-    if listings.isEmpty():
+    moments = (f"struct(avg({n}), if(min({n}) < max({n}), stddev_pop({n}), 0))" for n in FEATURES)
+    scales = dict(zip(FEATURES, listings.selectExpr(*moments).first()))
+    if not any(deviation for _, deviation in scales.values()):
         return listings.selectExpr("id", "1 AS segment", "0D AS distance")
-    points = _standardised(listings).withColumn("features", array_to_vector(F.array(*FEATURES)))
+    scaled = {
+        name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+        for name, (mean, deviation) in scales.items()
+    }
+    points = listings.withColumns(scaled).withColumn("features", array_to_vector(F.array(*FEATURES)))
     model = KMeans(k=segments, seed=seed, tol=_SETTLED, maxIter=200, predictionCol="segment").fit(points)
     assigned = model.transform(points).drop("features")
     for unused in (number for number, size in enumerate(model.summary.clusterSizes) if not size):
@@ -33,16 +39,6 @@ def segment_listings(scored: DataFrame, segments: int = 6, seed: int = 1) -> Dat
     return _with_distance(assigned).selectExpr("id", "segment + 1 AS segment", "distance")
 
 
-def _standardised(listings: DataFrame) -> DataFrame:
-    """Scale each feature to mean 0 and deviation 1. A constant one becomes 0."""
-    moments = (f"struct(avg({n}), if(min({n}) < max({n}), stddev_pop({n}), 0))" for n in FEATURES)
-    scaled = {
-        name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
-        for name, (mean, deviation) in zip(FEATURES, listings.selectExpr(*moments).first())
-    }
-    return listings.withColumns(scaled)
-
-
 def _with_distance(assigned: DataFrame) -> DataFrame:
     """Add the ``distance`` to the segment's mean, and whether the segment's points differ at all."""
     varied = F.expr(" OR ".join(f"min({name}) < max({name})" for name in FEATURES)).alias("varied")

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from staylens.functions.parsing import finite
 
-# The first histogram is logarithmic, so its size depends on the magnitude of the values and not on
-# their number: some 3,500 buckets reach from 0 to a million, and 364,000 hold every double.
-_BUCKETS_PER_LOG_UNIT = 256
+# The first histogram is logarithmic up to about a million on either side of 0, beyond which values
+# share the end buckets. However many values there are, it has at most 2 * 14 * 2048 + 1 buckets.
+_FIRST_SCALE = "signum(value) * least(log1p(abs(value)), 14) * 2048"
 _BUCKETS_PER_ZOOM = 4096
 
 
@@ -25,7 +25,7 @@ def exact_quantile(frame: DataFrame, column: str, quantile: float) -> float | No
     if not 0 <= quantile <= 1:
         raise ValueError(f"A quantile lies between 0 and 1, not at {quantile}")
     values = frame.select(finite(F.col(column).cast("double")).alias("value"))
-    buckets = _histogram(values, F.expr(f"signum(value) * log1p(abs(value)) * {_BUCKETS_PER_LOG_UNIT}"))
+    buckets = _histogram(values, F.expr(_FIRST_SCALE))
     total = sum(count for _, _, count in buckets)
     if not total:
         return None

@@ -71,6 +71,17 @@ def filter_score_range(scored: DataFrame, low: int | None = None, high: int | No
     return scored if high is None else scored.where(F.col("investment_score") < high)
 
 
+def review_counts_by_listing(reviews: DataFrame) -> DataFrame:
+    """The number of cleaned reviews of each listing."""
+    return filter_not_null(review_stats(reviews), "listing_id").select("listing_id", "total_review_count")
+
+
+def review_rating_by_listing(reviews: DataFrame) -> DataFrame:
+    """The mean of the ratings that each listing's cleaned reviews carry."""
+    stats = filter_not_null(review_stats(reviews), "listing_id")
+    return stats.select("listing_id", "avg_review_rating_from_reviews")
+
+
 def review_stats(reviews: DataFrame) -> DataFrame:
     """Per ``listing_id``: the review count, the mean rating if reviews carry one, and the date span.
 

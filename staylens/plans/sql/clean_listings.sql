@@ -1,7 +1,7 @@
 SELECT * REPLACE (
-    coalesce(nullif(review_scores_rating, 'NaN'::DOUBLE), 0) AS review_scores_rating,
-    coalesce(nullif(bedrooms, 'NaN'::DOUBLE), 0) AS bedrooms,
-    coalesce(nullif(bathrooms, 'NaN'::DOUBLE), 0) AS bathrooms
+    coalesce(if(isnan(review_scores_rating), NULL, review_scores_rating), 0) AS review_scores_rating,
+    coalesce(if(isnan(bedrooms), NULL, bedrooms), 0) AS bedrooms,
+    coalesce(if(isnan(bathrooms), NULL, bathrooms), 0) AS bathrooms
 )
 FROM {untrimmed_listings}
 WHERE price <= {price_quantile}

@@ -8,6 +8,6 @@ FROM (
     SELECT id, listing_id, {parsed_date} AS date, reviewer_id,
            coalesce(reviewer_name, 'Anonymous') AS reviewer_name,
            coalesce(comments, 'No comment provided') AS comments,
-           nullif(review_scores_rating, 'NaN'::DOUBLE) AS review_scores_rating
+           if(isnan(review_scores_rating), NULL, review_scores_rating) AS review_scores_rating
     FROM {first_review_copies}
 )

@@ -8,8 +8,7 @@ from staylens.plans.market import Market
 from staylens.quality import audit, constraints, coverage, profile
 from staylens.sources.scratch import scratch_folder
 from staylens.sources.sinks import sink_parquet
-from staylens.warehouse.build import load_star
-from staylens.warehouse.catalog import Warehouse
+from staylens.warehouse.build import load_star, trial_warehouse
 from staylens.warehouse.views import DIMENSION_KEYS
 
 
@@ -38,8 +37,8 @@ def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the key and range rules in the raw tables and in a warehouse loaded from them."""
-    market, warehouse = Market(spark, data_dir), Warehouse.temporary(spark)
-    warehouse.replace("stg_listings", market.enriched)
+    market = Market(spark, data_dir)
+    warehouse = trial_warehouse(market)
     return constraints.check_constraints(
         {
             **market.extracts,

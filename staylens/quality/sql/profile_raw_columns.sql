@@ -13,7 +13,8 @@ WITH columns AS (
     FROM (SELECT COLUMNS(*)::VARCHAR FROM reviews) UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(*)))
 ), normalised AS (
     SELECT dataset, column_name, column_type = 'VARCHAR' AS is_text, cells.dataset IS NOT NULL AS is_cell,
-           if(column_type = 'DOUBLE', CASE text WHEN 'nan' THEN NULL WHEN '-0.0' THEN '0.0' ELSE text END, text) AS value
+           if(column_type = 'DOUBLE', CASE text WHEN 'nan' THEN NULL WHEN '-0.0' THEN '0.0' ELSE text END, text)
+               AS value
     FROM columns LEFT JOIN cells USING (dataset, column_name)
     WHERE column_name <> 'src_row'
 )

@@ -52,6 +52,15 @@ REQUIRED_COLUMNS = {
 # The column by which each dataset names a listing.
 LISTING_KEY = {"listings": "id", "calendar": "listing_id", "reviews": "listing_id"}
 
+# The tables that can arrive as streams. An update carries its place in the feed and its time.
+_READING = {SOURCE_ROW: "bigint", "scraped_at": "timestamp_ntz"}
+FEED_TYPES = {
+    "calendar": COLUMN_TYPES["calendar"],
+    "reviews": {SOURCE_ROW: "bigint", **COLUMN_TYPES["reviews"]},
+    "listing_updates": {**_READING, "delisted": "boolean", **COLUMN_TYPES["listings"]},
+    "calendar_updates": {**_READING, **COLUMN_TYPES["calendar"]},
+}
+
 
 class MissingColumnsError(ValueError):
     """An extract lacks columns that later steps need."""

@@ -7,16 +7,16 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from staylens.functions.quoting import identifier
-from staylens.schemas import SOURCE_ROW
+from staylens.schemas import FEED_TYPES, SOURCE_ROW
 from staylens.sources.files import SharedPath
 from staylens.sources.scratch import scratch_folder
 
 
-def read_inbox(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The stream of the Parquet files that appear at or below ``folder``."""
+def read_inbox(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """The stream of the Parquet files that appear at or below ``folder``, in the columns of ``feed``."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in FEED_TYPES[feed].items())
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
 
 
@@ -31,18 +31,20 @@ def arrival_batch(feed: DataFrame, batches: int) -> Column:
     return sum(((F.col(SOURCE_ROW) > cut).cast("int") for cut in cuts), F.lit(0))
 
 
-def replay_feed(feed: DataFrame, start: Callable[[DataFrame], StreamingQuery], batches: int = 3) -> None:
-    """Backfill a streaming job from a stored feed, as if the feed had arrived in ``batches``.
+def replay_feed(
+    rows: DataFrame, feed: str, start: Callable[[DataFrame], StreamingQuery], batches: int = 3
+) -> None:
+    """Backfill a streaming job from the stored ``rows`` of a feed, as if they had arrived in ``batches``.
 
     After each delivery the job is started with ``start``, drains the inbox and stops. So every
     batch but the first resumes from the job's checkpoint, as it does under a scheduler.
     """
-    spark = feed.sparkSession
+    spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
     waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-    feed.withColumn("delivery", arrival_batch(feed, batches)).write.partitionBy("delivery").parquet(waiting)
+    rows.withColumn("delivery", arrival_batch(rows, batches)).write.partitionBy("delivery").parquet(waiting)
     SharedPath(spark, inbox).make_folder()
-    stream = read_inbox(spark, inbox, feed.schema)
+    stream = read_inbox(spark, inbox, feed)
     for number in range(batches):
         delivery = SharedPath(spark, f"{waiting}/delivery={number}")
         if delivery.exists():

@@ -29,12 +29,12 @@ def sink_parquet(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def sink_csv(frame: DataFrame, path: str) -> DataFrame:
+def sink_csv(frame: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Overwrite a CSV export, with a header in every file, and return a frame that reads it.
 
     Null and empty text are both written as an empty field, which reads back as null.
     """
-    frame.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    frame.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path, compression=compression)
     return read_csv_export(frame.sparkSession, path, frame.schema)
 
 

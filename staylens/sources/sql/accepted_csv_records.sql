@@ -18,7 +18,8 @@ SELECT file_id, dataset, record_no,
        map_from_entries(list((name, if(regexp_full_match(value, ' *[+-]?\d+ *'), TRY_CAST(value AS BIGINT), NULL))))
            AS whole,
        map_from_entries(list((name, if(
-           regexp_full_match(value, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') AND isfinite(TRY_CAST(value AS DOUBLE)),
+           regexp_full_match(value, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+               AND isfinite(TRY_CAST(value AS DOUBLE)),
            TRY_CAST(value AS DOUBLE), NULL)))) AS number
 FROM present
 GROUP BY ALL

@@ -2,7 +2,7 @@
 
 Each package keeps them in its ``sql`` folder, in DuckDB's dialect and written for clarity rather
 than speed. They document the results, and the tests compare the Spark jobs with them. ``{name}``
-in a statement stands for the rows of the statement with that name.
+stands for the statement or expression in the file of that name.
 """
 
 from __future__ import annotations
@@ -17,11 +17,6 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
-def has_sql(name: str) -> bool:
-    """Whether a statement of that name exists."""
-    return name in _files()
-
-
 def sql_for(name: str) -> str:
     """One self-contained statement over the raw tables."""
     text = _files()[name].read_text(encoding="utf-8").strip()

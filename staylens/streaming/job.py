@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from staylens.changes.merge import latest_readings, recency
+from staylens.plans.market import Market
+from staylens.sources.feeds import replay_feed
 from staylens.sources.scratch import materialize, scratch_scope
 from staylens.streaming.outputs import KeyedTable
 
@@ -16,6 +19,9 @@ from staylens.streaming.outputs import KeyedTable
 class StreamJob(ABC):
     """A streaming query that keeps its checkpoint and its outputs in ``folder``."""
 
+    # The name of the feed that the job reads.
+    feed: ClassVar[str]
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
@@ -25,6 +31,11 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return writer.trigger(**trigger).start()
 
+    def backfill(self, market: Market, batches: int = 3) -> DataFrame:
+        """Replay the market's stored feed through the job, and return the job's output."""
+        replay_feed(market.raw(self.feed), self.feed, self.start, batches)
+        return self.read()
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The job's output as of its last finished batch."""

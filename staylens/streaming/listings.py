@@ -27,17 +27,19 @@ _READING = "src_row BIGINT, id BIGINT, scraped_at TIMESTAMP_NTZ, price DOUBLE"
 class ListingScores(BatchwiseJob):
     """Scores every reading by the market's first-load cap and occupancy, and flags new strong buys."""
 
-    def __init__(self, market: Market, folder: str):
-        super().__init__(market.spark, folder)
+    feed = "listing_updates"
+
+    def __init__(self, spark: SparkSession, folder: str, market: Market):
+        super().__init__(spark, folder)
         self._cap = market.price_cap
         rates = market.occupancy.selectExpr("listing_id AS id", "occupancy_rate")
         scores = market.scored.selectExpr("id", "investment_score AS first_load_score")
         known = AppendedTable(
-            self.spark, f"{folder}/first_load", "id BIGINT, occupancy_rate DOUBLE, first_load_score INT"
+            spark, f"{folder}/first_load", "id BIGINT, occupancy_rate DOUBLE, first_load_score INT"
         )
         self._first_load = known.write(rates.join(scores, "id", "full"), FIRST_LOAD)
         self._scores = AppendedTable(
-            self.spark,
+            spark,
             f"{folder}/scores",
             f"{_READING}, occupancy_rate DOUBLE, estimated_monthly_revenue DOUBLE, investment_score INT, "
             "first_load_score INT, new_strong_buy BOOLEAN",
@@ -62,6 +64,8 @@ class PriceAlerts(BatchwiseJob):
     an alert never has to be withdrawn.
     """
 
+    feed = "listing_updates"
+
     def __init__(self, spark: SparkSession, folder: str, one_in: int = 5):
         super().__init__(spark, folder)
         self._one_in = one_in
@@ -100,6 +104,7 @@ class NeighbourhoodPerformance(BatchwiseJob):
     builds up however often that happens.
     """
 
+    feed = "listing_updates"
     _SUM_TYPE = "DECIMAL(38, 12)"
     # The report's means: the measure behind each, and its decimal places.
     _MEANS = {
@@ -109,13 +114,13 @@ class NeighbourhoodPerformance(BatchwiseJob):
         "avg_investment_score": ("investment_score", 1),
     }
 
-    def __init__(self, market: Market, folder: str):
-        super().__init__(market.spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, market: Market):
+        super().__init__(spark, folder)
         self._cap = market.price_cap
-        rates = AppendedTable(self.spark, f"{folder}/occupancy", "listing_id BIGINT, occupancy_rate DOUBLE")
+        rates = AppendedTable(spark, f"{folder}/occupancy", "listing_id BIGINT, occupancy_rate DOUBLE")
         self._occupancy = rates.write(market.occupancy, FIRST_LOAD)
         self._listings = KeyedTable(
-            self.spark,
+            spark,
             f"{folder}/listings",
             ["id"],
             f"{_READING}, delisted BOOLEAN, neighbourhood_cleansed STRING, review_scores_rating DOUBLE, "
@@ -123,7 +128,7 @@ class NeighbourhoodPerformance(BatchwiseJob):
         )
         sums = ", ".join(f"{measure} {self._SUM_TYPE}" for measure, _ in self._MEANS.values())
         self._report = KeyedTable(
-            self.spark,
+            spark,
             f"{folder}/report",
             ["neighbourhood_name"],
             f"neighbourhood_name STRING, members BIGINT, total_listings BIGINT, high_potential BIGINT, {sums}",

@@ -11,15 +11,17 @@ from staylens.functions.scoring import percent
 from staylens.operators.rows import union_all
 from staylens.operators.skew import join_lookup
 from staylens.plans.cleaning import clean_calendar
-from staylens.plans.enrichment import count_occupied, occupancy_by_listing
+from staylens.plans.enrichment import count_occupied
+from staylens.plans.market import Market
 from staylens.sources.files import SharedPath
 from staylens.streaming.job import BatchwiseJob, StreamJob, supersede
-from staylens.streaming.outputs import FIRST_LOAD, KeyedTable
+from staylens.streaming.outputs import FIRST_LOAD, AppendedTable, KeyedTable
 
 
 class CalendarIngest(StreamJob):
     """Cleans raw calendar rows and appends them to ``stg_calendar``, through the file sink's commit log."""
 
+    feed = "calendar"
     _COLUMNS = "listing_id BIGINT, date DATE, available STRING, price DOUBLE, is_available BOOLEAN"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -48,15 +50,17 @@ class CalendarIngest(StreamJob):
 
 
 class CurrentOccupancy(BatchwiseJob):
-    """Keeps each listing's occupancy current as nights of the raw ``calendar`` are read again.
+    """Keeps each listing's occupancy current as nights of the market's calendar are read again.
 
     A winning reading adds one night and takes back what it replaces: the night's earlier reading,
     or on its first reading all its rows in the calendar. Only listings in the batch are rewritten.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, calendar: DataFrame):
+    feed = "calendar_updates"
+
+    def __init__(self, spark: SparkSession, folder: str, market: Market):
         super().__init__(spark, folder)
-        self._calendar = calendar
+        self._calendar = market.raw("calendar")
         self._nights = KeyedTable(
             spark,
             f"{folder}/nights",
@@ -69,8 +73,7 @@ class CurrentOccupancy(BatchwiseJob):
             ["listing_id"],
             "listing_id BIGINT, calendar_rows BIGINT, occupied_rows BIGINT, last_scraped_at TIMESTAMP_NTZ",
         )
-        first_load = occupancy_by_listing(clean_calendar(calendar))
-        self._occupancy.write(first_load.withColumn("last_scraped_at", F.lit(None)), FIRST_LOAD)
+        self._occupancy.write(market.occupancy.withColumn("last_scraped_at", F.lit(None)), FIRST_LOAD)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         newer, beaten = supersede(self._nights, usable_night_readings(rows), batch)
@@ -94,14 +97,18 @@ class CurrentOccupancy(BatchwiseJob):
 class MarketWindows(BatchwiseJob):
     """Occupancy and asking prices per neighbourhood, over sliding windows of reading time.
 
-    ``places`` maps ``listing_id`` to ``neighbourhood_name``. Readings are summed per listing and
-    day before the join, and per neighbourhood and day before they fan out into their windows. The
-    sums live in a table rather than in state, so a window stays open to late rows at no cost.
+    Readings are summed per listing and day before they meet the market's listings, and per
+    neighbourhood and day before they fan out into their windows. The sums live in a table rather
+    than in state, so a window stays open to late rows at no cost.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, places: DataFrame, window_days: int = 7):
+    feed = "calendar_updates"
+
+    def __init__(self, spark: SparkSession, folder: str, market: Market, window_days: int = 7):
         super().__init__(spark, folder)
-        self._places, self._window_days = places, window_days
+        self._window_days = window_days
+        places = AppendedTable(spark, f"{folder}/places", "listing_id BIGINT, neighbourhood_name STRING")
+        self._places = places.write(market.places, FIRST_LOAD)
         self._windows = KeyedTable(
             spark,
             f"{folder}/windows",

@@ -26,20 +26,20 @@ class AppendedTable:
     """A table with the ``columns`` of a DDL string, to which each batch adds rows."""
 
     def __init__(self, spark: SparkSession, path: str, columns: str):
-        self._spark, self._path = spark, path
+        self._spark, self.path = spark, path
         self._schema = StructType.fromDDL(columns)
 
     def batches(self) -> list[int]:
         """The batches whose rows are completely written, in order."""
-        names = SharedPath(self._spark, f"{self._path}/_committed").names()
+        names = SharedPath(self._spark, f"{self.path}/_committed").names()
         return sorted(int(name) for name in names if re.fullmatch(r"-?\d+", name))
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store a batch's rows unless it has done so before, and return them as stored."""
-        marker = SharedPath(self._spark, f"{self._path}/_committed/{batch}")
+        marker = SharedPath(self._spark, f"{self.path}/_committed/{batch}")
         if not marker.exists():
             columns = (f"cast({field.name} AS {field.dataType.simpleString()})" for field in self._schema)
-            rows.selectExpr(*columns).write.mode("overwrite").parquet(f"{self._path}/batch={batch}")
+            rows.selectExpr(*columns).write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
             marker.write_text("")
         return self.read_batches([batch]).drop("batch")
 
@@ -52,8 +52,8 @@ class AppendedTable:
         schema = StructType(list(self._schema)).add("batch", "long")
         if not batches:
             return self._spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        reader = self._spark.read.schema(schema).option("basePath", self._path)
-        return reader.parquet(*(f"{self._path}/batch={batch}" for batch in batches))
+        reader = self._spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/batch={batch}" for batch in batches))
 
 
 class KeyedTable:

@@ -9,9 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.plans.market import Market
-from staylens.sources.feeds import replay_feed
-from staylens.sources.scratch import materialize, scratch_folder
-from staylens.streaming.job import StreamJob
+from staylens.sources.scratch import scratch_folder
 from staylens.streaming.listings import ListingScores, NeighbourhoodPerformance, PriceAlerts
 from staylens.streaming.nights import CalendarIngest, CurrentOccupancy, MarketWindows
 from staylens.streaming.reviews import ReviewStats
@@ -20,49 +18,39 @@ from staylens.streaming.reviews import ReviewStats
 def stream_calendar_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly control totals of a staging table filled from the calendar as a stream."""
     job = CalendarIngest(spark, scratch_folder(spark, "stream"))
-    replay_feed(Market(spark, data_dir).raw("calendar"), job.start)
+    job.backfill(Market(spark, data_dir))
     return job.monthly_totals()
 
 
 def stream_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review counts and mean ratings per listing, kept current as reviews arrive."""
-    job = ReviewStats(spark, scratch_folder(spark, "stream"))
-    return _backfill(job, Market(spark, data_dir).raw("reviews"))
+    return ReviewStats(spark, scratch_folder(spark, "stream")).backfill(Market(spark, data_dir))
 
 
 def stream_current_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's occupancy, kept current as nights are read again."""
     market = Market(spark, data_dir)
-    job = CurrentOccupancy(spark, scratch_folder(spark, "stream"), market.raw("calendar"))
-    return _backfill(job, market.raw("calendar_updates"))
+    return CurrentOccupancy(spark, scratch_folder(spark, "stream"), market).backfill(market)
 
 
 def stream_weekly_market_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occupancy and asking prices per neighbourhood over sliding seven-day windows of readings."""
     market = Market(spark, data_dir)
-    job = MarketWindows(spark, scratch_folder(spark, "stream"), materialize(market.places))
-    return _backfill(job, market.raw("calendar_updates"))
+    return MarketWindows(spark, scratch_folder(spark, "stream"), market).backfill(market)
 
 
 def stream_listing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every incoming listing reading with its score, and whether it is a new strong buy."""
     market = Market(spark, data_dir)
-    return _backfill(ListingScores(market, scratch_folder(spark, "stream")), market.raw("listing_updates"))
+    return ListingScores(spark, scratch_folder(spark, "stream"), market).backfill(market)
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings in which a listing's price moved by a fifth or more."""
-    job = PriceAlerts(spark, scratch_folder(spark, "stream"))
-    return _backfill(job, Market(spark, data_dir).raw("listing_updates"))
+    return PriceAlerts(spark, scratch_folder(spark, "stream")).backfill(Market(spark, data_dir))
 
 
 def stream_neighborhood_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbourhood report, kept current as listings change."""
     market = Market(spark, data_dir)
-    job = NeighbourhoodPerformance(market, scratch_folder(spark, "stream"))
-    return _backfill(job, market.raw("listing_updates"))
-
-
-def _backfill(job: StreamJob, feed: DataFrame) -> DataFrame:
-    replay_feed(feed, job.start)
-    return job.read()
+    return NeighbourhoodPerformance(spark, scratch_folder(spark, "stream"), market).backfill(market)

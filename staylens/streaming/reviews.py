@@ -43,6 +43,8 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
 class ReviewStats(BatchwiseJob):
     """Keeps each listing's review count, mean rating and date span current, ignoring redeliveries."""
 
+    feed = "reviews"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._stats = KeyedTable(

@@ -7,17 +7,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from staylens.operators.rows import row_counts
+from staylens.plans.market import Market
 from staylens.session import run_together
 from staylens.warehouse import dimensions
 from staylens.warehouse.catalog import Warehouse
 from staylens.warehouse.facts import load_fact_listings
 from staylens.warehouse.views import publish_views
 
-_COUNTED = {
+_TABLE_COUNTS = {
     "fact_rows": "fact_listings",
     "dim_neighborhoods": "dim_neighbourhood",
     "dim_property_types": "dim_property_type",
     "dim_grades": "dim_investment_grade",
+}
+_VIEW_COUNTS = {
     "performance_rows": "vw_neighborhood_performance",
     "top_investment_rows": "vw_top_investments",
     "summary_rows": "vw_market_summary",
@@ -46,9 +49,17 @@ def build_warehouse(warehouse: Warehouse) -> DataFrame:
     """Load the star schema from the stored ``stg_listings``, publish the views and count their rows."""
     load_star(warehouse)
     publish_views(warehouse)
-    return warehouse_row_counts(warehouse)
+    return warehouse_row_counts(warehouse, with_views=True)
+
+
+def warehouse_row_counts(warehouse: Warehouse, with_views: bool = False) -> DataFrame:
+    """One row with the size of the fact and of its dimensions, and optionally of every view."""
+    counted = _TABLE_COUNTS | _VIEW_COUNTS if with_views else _TABLE_COUNTS
+    return row_counts(**{figure: warehouse.read(table) for figure, table in counted.items()})
 
 
-def warehouse_row_counts(warehouse: Warehouse) -> DataFrame:
-    """One row with the size of the fact, of its dimensions and of every view."""
-    return row_counts(**{figure: warehouse.read(table) for figure, table in _COUNTED.items()})
+def trial_warehouse(market: Market) -> Warehouse:
+    """A temporary warehouse that holds nothing but the market's staged listings."""
+    warehouse = Warehouse.temporary(market.spark)
+    warehouse.replace("stg_listings", market.enriched)
+    return warehouse

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -108,7 +109,7 @@ class Warehouse:
             return
         name, path = identifier(self.prefix + schema), self._schema_path(schema)
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {literal(path)}")
-        found = dict(self.spark.sql(f"DESCRIBE SCHEMA {name}").collect())["Location"]
+        found = unquote(dict(self.spark.sql(f"DESCRIBE SCHEMA {name}").collect())["Location"])
         if found != path:
             raise ValueError(f"Schema {name} belongs to {found}; give the warehouse at {path} a prefix")
         self._checked_schemas.add(schema)

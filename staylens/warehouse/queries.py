@@ -11,7 +11,7 @@ from staylens.warehouse.catalog import Warehouse
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the listings, run the warehouse job on them, and count what it stored."""
-    return build.build_warehouse(_staged(spark, data_dir))
+    return build.build_warehouse(build.trial_warehouse(Market(spark, data_dir)))
 
 
 def dim_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact, with the neighbourhood and room type that its keys lead to."""
-    warehouse = _staged(spark, data_dir)
+    warehouse = build.trial_warehouse(Market(spark, data_dir))
     return facts.star_join(
         build.load_star(warehouse),
         warehouse.read("dim_neighbourhood").select("neighbourhood_id", "neighbourhood_name"),
@@ -51,7 +51,7 @@ def listing_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_clustered_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact in a layout for filtered reads, and answer five such reads from it."""
-    warehouse = _staged(spark, data_dir)
+    warehouse = build.trial_warehouse(Market(spark, data_dir))
     clustered = layout.write_clustered_fact(build.load_star(warehouse), warehouse.path("fact_clustered"))
     return layout.probe_fact(clustered, warehouse.read("dim_neighbourhood"))
 
@@ -78,9 +78,3 @@ def vw_price_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.label_listings(Market(spark, data_dir).scored)
-
-
-def _staged(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse.temporary(spark)
-    warehouse.replace("stg_listings", Market(spark, data_dir).enriched)
-    return warehouse
