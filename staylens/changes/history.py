@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from staylens.changes.merge import NIGHT, recency, usable_night_readings
 from staylens.functions.dates import month_start
-from staylens.functions.parsing import parse_money
 from staylens.functions.scoring import grade_attribute
 from staylens.operators.ordered import OrderedGroups
 from staylens.operators.rows import filter_not_null, union_all
+from staylens.plans.cleaning import with_parsed_price
 from staylens.schemas import SOURCE_ROW
 
 TRACKED = ("price", "host_id", "room_type", "neighbourhood_cleansed", "delisted")
@@ -47,8 +47,8 @@ def nightly_price_as_of(
     list_prices = _listing_readings(listings, listing_updates).selectExpr(
         "id AS listing_id", *_READING_ORDER, "if(NOT delisted AND price > 0, price, NULL) AS list_price"
     )
-    quotes = filter_not_null(calendar_updates, "listing_id").select(
-        "listing_id", *_READING_ORDER, parse_money(F.col("price")).alias("quote")
+    quotes = with_parsed_price(filter_not_null(calendar_updates, "listing_id")).selectExpr(
+        "listing_id", *_READING_ORDER, "price AS quote"
     )
     events = union_all([list_prices, quotes.where("quote > 0")]).withColumn("is_quote", F.isnotnull("quote"))
     timeline = OrderedGroups(events, ["listing_id"], ["scraped_at", "is_quote", SOURCE_ROW])
@@ -111,4 +111,4 @@ def grade_migration(before: DataFrame, after: DataFrame) -> DataFrame:
 def _listing_readings(listings: DataFrame, updates: DataFrame) -> DataFrame:
     """All readings that have an id. Those of the extract have no time, and so come first."""
     readings = filter_not_null(union_all([listings.withColumn("delisted", F.lit(False)), updates]), "id")
-    return readings.select("id", *_READING_ORDER, *TRACKED).withColumn("price", parse_money(F.col("price")))
+    return with_parsed_price(readings).select("id", *_READING_ORDER, *TRACKED)

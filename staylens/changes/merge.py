@@ -49,7 +49,8 @@ def merge_listings(state: DataFrame, updates: DataFrame) -> DataFrame:
     # With the updates reduced first, no id has more than two rows here.
     rivals = union_all([state, winners.withColumn("in_first_load", F.lit(False))])
     in_first_load = F.max("in_first_load").over(Window.partitionBy("id"))
-    return latest_readings(rivals.withColumn("in_first_load", in_first_load), ["id"])
+    merged = latest_readings(rivals.withColumn("in_first_load", in_first_load), ["id"])
+    return merged.select(*map(identifier, state.columns))
 
 
 def current_listings(state: DataFrame) -> DataFrame:

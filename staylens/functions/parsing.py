@@ -13,7 +13,7 @@ from staylens import rules
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _INTEGER = r"\A *[+-]?[0-9]++ *\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_EVERYDAY_PRICE = r"\A[$,.0-9]{1,30}+\z"
+_EVERYDAY_PRICE = r"\A\$[,.0-9]{1,30}\z"
 
 
 def finite(number: Column) -> Column:
@@ -38,12 +38,13 @@ def parse_as(text: Column, data_type: str) -> Column:
 def parse_money(price: Column) -> Column:
     """A price such as ``$1,250.00`` as a number.
 
-    Nearly all prices are short and have no sign, exponent or padding. Those take a first branch
-    that is twice as fast, which matters on the calendar.
+    Nearly all prices look just like that, with no sign, exponent or padding. They take a first
+    branch that is twice as fast, which matters on the calendar.
     """
     text = price.cast("string")
     bare = F.replace(F.replace(text, F.lit("$")), F.lit(","))
-    return F.when(text.rlike(_EVERYDAY_PRICE), bare.try_cast("double")).otherwise(parse_decimal(bare, r"\s"))
+    everyday = F.replace(F.substr(text, F.lit(2)), F.lit(",")).try_cast("double")
+    return F.when(text.rlike(_EVERYDAY_PRICE), everyday).otherwise(parse_decimal(bare, r"\s"))
 
 
 def parse_date(day: Column, pattern: str | None = None) -> Column:

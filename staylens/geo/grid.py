@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.operators.skew import join_lookup
+from staylens.operators.skew import SaltedRows, fits_broadcast
 
 AXES = ("x", "y", "z")
 CELL = [f"cell_{axis}" for axis in AXES]
+_CUBES_PER_PROBE = 3 ** len(AXES)
 
 
 def cell_columns(side: float | str) -> dict[str, Column]:
@@ -30,8 +31,8 @@ def within_reach(probes: DataFrame, points: DataFrame, keys: Sequence[str], side
     """Each point, once for every probe with the same keys whose ``reach`` it lies in.
 
     The probe comes as the struct ``probe``. It searches the grid whose cubes have its own ``side``,
-    which must be one of ``sides``. Callers see to it that no cube is searched by many probes; the
-    points may crowd as they like.
+    which must be one of ``sides`` and at least its reach. Callers see to it that no cube is searched
+    by many probes; the points may crowd as they like.
     """
     searched = probes.select(*keys, "side", F.struct("*").alias("probe"))
     for axis in AXES:
@@ -39,5 +40,10 @@ def within_reach(probes: DataFrame, points: DataFrame, keys: Sequence[str], side
         searched = searched.selectExpr("*", f"explode(sequence({low}, {high})) AS cell_{axis}")
     grids = F.lit([float(side) for side in sides]).cast("array<double>")
     placed = points.withColumn("side", F.explode(grids)).withColumns(cell_columns("side"))
-    met = join_lookup(placed, searched, [*keys, "side", *CELL]).drop("side", *CELL)
-    return met.where(f"{squared_distance('', 'probe.')} <= probe.reach * probe.reach")
+    cube = [*keys, "side", *CELL]
+    if fits_broadcast(probes, copies=_CUBES_PER_PROBE):
+        met = placed.join(F.broadcast(searched), cube)
+    else:
+        # The optimizer does not see that exploding makes a table larger, and might broadcast it.
+        met = SaltedRows(placed, cube).join(searched.hint("merge"))
+    return met.drop("side", *CELL).where(f"{squared_distance('', 'probe.')} <= probe.reach * probe.reach")

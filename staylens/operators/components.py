@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = (merges.pop() if merges else edges).toDF("node", "component")
     for merged in reversed(merges):
         followed = join_lookup(merged, labels.toDF("into", "component"), ["into"], "left")
-        labels = materialize(followed.select("node", F.coalesce("component", "into").alias("component")))
+        labels = followed.select("node", F.coalesce("component", "into").alias("component"))
     return labels
 
 

@@ -28,10 +28,10 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether ``frame`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+def fits_broadcast(frame: DataFrame, copies: int = 1) -> bool:
+    """Whether that many ``copies`` of ``frame`` are within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(frame) <= limit
+    return estimated_bytes(frame) * copies <= limit
 
 
 def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:

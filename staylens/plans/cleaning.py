@@ -6,8 +6,9 @@ Columns that no rule knows pass through, and a step whose column is absent is sk
 from __future__ import annotations
 
 import logging
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens import rules
@@ -44,12 +45,17 @@ def check_dates(raw: DataFrame, dataset: str, strict: bool = False, date_pattern
     return count
 
 
+def with_parsed_price(rows: DataFrame) -> DataFrame:
+    """Turn the text in ``price`` into a number."""
+    return rows.withColumn("price", _parsed_price()) if "price" in rows.columns else rows
+
+
 def distinct_listings(raw: DataFrame) -> DataFrame:
     """The first copy of each listing, with its price as a number.
 
     Copies go first, so a listing whose first row has a junk price has none, whatever follows.
     """
-    return _with_parsed_price(dedup_keep_first(raw, ["id"], [SOURCE_ROW]).drop(SOURCE_ROW))
+    return with_parsed_price(dedup_keep_first(raw, ["id"], [SOURCE_ROW]).drop(SOURCE_ROW))
 
 
 def price_quantile(listings: DataFrame, quantile: float = rules.PRICE_CAP_QUANTILE) -> float | None:
@@ -83,7 +89,7 @@ def clean_listings(raw: DataFrame, quantile: float = rules.PRICE_CAP_QUANTILE) -
 
 def clean_calendar(raw: DataFrame, date_pattern: str | None = None) -> DataFrame:
     """Parse dates and prices and add ``is_available``. No row is dropped, and streams work too."""
-    calendar = _with_parsed_price(_with_parsed_date(raw, date_pattern))
+    calendar = with_parsed_price(_with_parsed_date(raw, date_pattern))
     if "available" in raw.columns:
         calendar = calendar.withColumn("is_available", availability_flag(F.col("available")))
     return calendar
@@ -148,8 +154,10 @@ def clean_reviews(raw: DataFrame, date_pattern: str | None = None) -> DataFrame:
     return attach_reviewer_counts(reviews, sample_from=raw) if "reviewer_id" in raw.columns else reviews
 
 
-def _with_parsed_price(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("price", parse_money(F.col("price"))) if "price" in rows.columns else rows
+# Building a long expression from Python takes longer than planning it, and nearly every job needs this one.
+@cache
+def _parsed_price() -> Column:
+    return parse_money(F.col("price"))
 
 
 def _with_parsed_date(rows: DataFrame, pattern: str | None) -> DataFrame:

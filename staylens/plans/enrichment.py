@@ -6,6 +6,8 @@ every join is one-to-one and a listing with millions of rows costs no more than
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,13 +44,7 @@ def attach_occupancy(listings: DataFrame, occupancy: DataFrame, default: float |
 
 def with_score(listings: DataFrame) -> DataFrame:
     """Add monthly revenue and the investment score to rows that have their occupancy."""
-    price, occupancy_rate, rating, availability = map(F.col, _SCORE_INPUTS)
-    return listings.withColumns(
-        {
-            "estimated_monthly_revenue": scoring.monthly_revenue(price, occupancy_rate),
-            "investment_score": scoring.investment_score(price, occupancy_rate, rating, availability),
-        }
-    )
+    return listings.withColumns(_score_columns())
 
 
 def score_listings(listings: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -122,9 +118,21 @@ def attach_review_stats(listings: DataFrame, stats: DataFrame) -> DataFrame:
     )
 
 
+def stage_listings(scored: DataFrame, stats: DataFrame) -> DataFrame:
+    """Complete scored listings with their category and ``review_stats``, which is read twice."""
+    category = scoring.investment_category(F.col("investment_score"))
+    return attach_review_stats(scored.withColumn("investment_category", category), stats)
+
+
 def enrich_listings(listings: DataFrame, calendar: DataFrame, reviews: DataFrame) -> DataFrame:
     """The staged listings, built from the three cleaned tables."""
-    category = scoring.investment_category(F.col("investment_score"))
-    scored = score_listings(listings, calendar).withColumn("investment_category", category)
-    # The join and the market's date span both read these, and the reviews should be shuffled once.
-    return attach_review_stats(scored, materialize(review_stats(reviews)))
+    return stage_listings(score_listings(listings, calendar), materialize(review_stats(reviews)))
+
+
+@cache
+def _score_columns() -> dict[str, Column]:
+    price, occupancy_rate, rating, availability = map(F.col, _SCORE_INPUTS)
+    return {
+        "estimated_monthly_revenue": scoring.monthly_revenue(price, occupancy_rate),
+        "investment_score": scoring.investment_score(price, occupancy_rate, rating, availability),
+    }

@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from staylens.operators.rows import filter_not_null
 from staylens.plans import cleaning, enrichment
 from staylens.schemas import DATASETS
+from staylens.session import run_together
+from staylens.sources.scratch import materialize
 
 
 @dataclass
 class Market:
     """The tables in ``folder``, each stored as ``<name>.parquet``.
 
-    Nothing is read until it is asked for. The derived tables are lazy plans, except that the price
-    cap and the review figures of ``enriched`` are computed on first use.
+    Nothing is read until it is asked for. The derived tables are lazy plans, except that
+    ``price_cap`` and ``review_stats`` are computed on first use.
     """
 
     spark: SparkSession
@@ -63,6 +65,11 @@ class Market:
         """The cleaned reviews, without the count per guest, which only staging needs."""
         return cleaning.distinct_reviews(self.raw("reviews"))
 
+    @cached_property
+    def review_stats(self) -> DataFrame:
+        """The review figures per listing, computed once."""
+        return materialize(enrichment.review_stats(self.reviews))
+
     @cached_property
     def places(self) -> DataFrame:
         """``listing_id`` and ``neighbourhood_name`` of the cleaned listings that have both."""
@@ -82,4 +89,4 @@ class Market:
     @cached_property
     def enriched(self) -> DataFrame:
         """The scored listings with category and review activity: the rows of ``stg_listings``."""
-        return enrichment.enrich_listings(self.listings, self.calendar, self.reviews)
+        return enrichment.stage_listings(*run_together(self.spark, lambda: self.scored, lambda: self.review_stats))

@@ -109,7 +109,7 @@ def review_date_span(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned listing with its review count, mean rating and monthly rate."""
     market = Market(spark, data_dir)
-    return enrichment.attach_review_stats(market.listings.select("id"), enrichment.review_stats(market.reviews))
+    return enrichment.attach_review_stats(market.listings.select("id"), market.review_stats)
 
 
 def reviews_per_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,7 +110,7 @@ def completion_report(market: Market) -> DataFrame:
         market.spark,
         lambda: market.listings,
         lambda: materialize(market.occupancy),
-        lambda: materialize(enrichment.review_stats(market.reviews)),
+        lambda: market.review_stats,
     )
     scored = enrichment.with_score(enrichment.attach_occupancy(listings, occupancy))
     raw = market.extracts

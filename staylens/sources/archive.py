@@ -2,26 +2,57 @@
 
 from __future__ import annotations
 
+import gzip
+import uuid
+from collections.abc import Iterable, Iterator
+from pathlib import Path
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.schemas import DATASETS
 from staylens.session import shuffle_partitions
+from staylens.sources.files import SharedPath
 
+_FOLDERS = ("lot", "dataset", "file_id")
 # Spark lists up to this many subfolders directly, and starts a task for each beyond that.
 _FILES_PER_LOT = 32
 
 
 def restore_delivery(archive: DataFrame, folder: str) -> str:
     """Write each ``(file_id, dataset, content)`` row as one gzip file below the new ``folder``."""
-    dataset = F.col("dataset")
+    spark, dataset = archive.sparkSession, F.col("dataset")
     files = archive.select(
         F.expr(f"file_id div {_FILES_PER_LOT} AS lot"),
         F.when(dataset.isin(*DATASETS), dataset).otherwise("unknown").alias("dataset"),
         "file_id",
-        F.coalesce("content", F.lit("")),
-    )
-    spread = files.repartition(shuffle_partitions(archive.sparkSession), "lot", "dataset")
-    # The writer ends every file with a line break. Unlike LF, CRLF cannot pair with a final CR.
-    spread.write.partitionBy("lot", "dataset", "file_id").text(folder, compression="gzip", lineSep="\r\n")
+        F.coalesce("content", F.lit("")).alias("content"),
+    ).repartition(shuffle_partitions(spark), "lot", "dataset")
+    target = SharedPath(spark, folder)
+    if target.exists():
+        raise FileExistsError(folder)
+    if target.qualified().startswith("file:"):
+        target.make_folder()
+        _write_to_mount(files, target.qualified().removeprefix("file:"))
+    else:
+        # The writer ends every file with a line break. Unlike LF, CRLF cannot pair with a final CR.
+        files.write.partitionBy(*_FOLDERS).text(folder, compression="gzip", lineSep="\r\n")
     return folder
+
+
+def _write_to_mount(files: DataFrame, root: str) -> None:
+    """Write to a mounted file system directly, where Hadoop would start a process per file and folder."""
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch.to_pylist():
+                folder = Path(root, *(f"{name}={file[name]}" for name in _FOLDERS))
+                folder.mkdir(parents=True, exist_ok=True)
+                # Readers skip hidden files, so a task that dies here leaves nothing half visible.
+                draft = folder / f".{uuid.uuid4().hex}"
+                draft.write_bytes(gzip.compress(file["content"].encode(), compresslevel=1))
+                draft.replace(folder / f"{file['dataset']}.csv.gz")
+            yield batch.select(["file_id"])
+
+    files.mapInArrow(write, "file_id bigint").count()

@@ -15,8 +15,12 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from staylens.operators.skew import estimated_bytes
+from staylens.session import shuffle_partitions
+
 _CHUNK_SCHEMA = "file_path string, header array<string>, first_record_no bigint, records array<array<string>>"
 _CHUNK_CHARACTERS = 256 * 1024
+_BYTES_PER_TASK = 16 * 1024 * 1024
 # Only an unclosed quote makes a field this long. Its record is reported as unreadable.
 _RUNAWAY_FIELD_CHARACTERS = 2**28
 # Hides a carriage return that is data from the csv module. Decoded UTF-8 never holds a lone surrogate.
@@ -35,7 +39,9 @@ def read_chunks(spark: SparkSession, path: str) -> DataFrame:
     """
     lines = _reader(spark).text(path, lineSep="\n")
     tagged = lines.selectExpr("_metadata.file_path", "make_valid_utf8(value) AS line")
-    return tagged.mapInArrow(_chunker(), _CHUNK_SCHEMA)
+    # Spark gives each task only a few dozen files, however small they are.
+    tasks = max(shuffle_partitions(spark), estimated_bytes(lines) // _BYTES_PER_TASK)
+    return tagged.coalesce(tasks).mapInArrow(_chunker(), _CHUNK_SCHEMA)
 
 
 def explode_records(chunks: DataFrame) -> DataFrame:

@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.changes.merge import latest_readings, recency
-from staylens.functions.parsing import parse_money
 from staylens.functions.rounding import round_numeric
 from staylens.functions.scoring import is_high_potential
 from staylens.operators.ordered import OrderedGroups
 from staylens.operators.rows import filter_not_null, union_all
 from staylens.operators.skew import join_lookup
-from staylens.plans.cleaning import fill_listing_defaults, trim_price_outliers
+from staylens.plans.cleaning import fill_listing_defaults, trim_price_outliers, with_parsed_price
 from staylens.plans.enrichment import attach_occupancy, with_score
 from staylens.plans.market import Market
 from staylens.rules import STRONG_BUY_SCORE
@@ -136,11 +135,12 @@ class NeighbourhoodPerformance(BatchwiseJob):
         unread = {"scraped_at": F.lit(None), SOURCE_ROW: F.lit(None), "delisted": F.lit(False)}
         first_load = self._listings.write(market.listings.withColumns(unread), FIRST_LOAD)
         if not self._report.holds(FIRST_LOAD):
-            self._report.accumulate(self._contributions(first_load, 1), FIRST_LOAD)
+            self._report.accumulate(self._contributions(first_load.withColumn("weight", F.lit(1))), FIRST_LOAD)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         newer, beaten = supersede(self._listings, _priced(rows), batch)
-        self._report.accumulate(self._contributions(newer, 1).union(self._contributions(beaten, -1)), batch)
+        changes = union_all([newer.withColumn("weight", F.lit(1)), beaten.withColumn("weight", F.lit(-1))])
+        self._report.accumulate(self._contributions(changes), batch)
 
     def read(self) -> DataFrame:
         def mean(measure: str, places: int) -> Column:
@@ -150,11 +150,13 @@ class NeighbourhoodPerformance(BatchwiseJob):
         inhabited = self._report.read().where("members > 0")
         return inhabited.select("neighbourhood_name", "total_listings", *means, "high_potential")
 
-    def _contributions(self, readings: DataFrame, weight: int) -> DataFrame:
+    def _contributions(self, readings: DataFrame) -> DataFrame:
+        """What each reading adds to its neighbourhood's sums, times its ``weight``."""
+        weight = F.col("weight")
         placed = filter_not_null(_on_market(readings, self._cap), "neighbourhood_cleansed")
         return with_score(attach_occupancy(placed, self._occupancy)).select(
             F.col("neighbourhood_cleansed").alias("neighbourhood_name"),
-            F.lit(weight).alias("members"),
+            weight.alias("members"),
             (F.isnotnull("id").cast("int") * weight).alias("total_listings"),
             (is_high_potential(F.col("investment_score")).cast("int") * weight).alias("high_potential"),
             *((F.col(name) * weight).try_cast(self._SUM_TYPE).alias(name) for name, _ in self._MEANS.values()),
@@ -163,7 +165,7 @@ class NeighbourhoodPerformance(BatchwiseJob):
 
 def _priced(updates: DataFrame) -> DataFrame:
     """The raw readings that have an id, with their price as a number."""
-    return filter_not_null(updates, "id").withColumn("price", parse_money(F.col("price")))
+    return with_parsed_price(filter_not_null(updates, "id"))
 
 
 def _on_market(readings: DataFrame, cap: float | None) -> DataFrame:

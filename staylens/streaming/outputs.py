@@ -110,4 +110,4 @@ class KeyedTable:
             versions = versions.join(matching, self.keys, "left_semi")
         if len(snapshot) + len(since) > 1:
             versions = dedup_keep_first(versions, self.keys, [F.desc("batch")])
-        return versions.drop("batch")
+        return versions.select(*self.columns)

@@ -80,4 +80,9 @@ def load_dim_date(warehouse: Warehouse, calendar: DataFrame, holidays: DataFrame
 
 
 def _add_members(warehouse: Warehouse, table: str, members: DataFrame, name: str, key: str) -> DataFrame:
-    return warehouse.append(table, assign_surrogate_keys(members, name, key, warehouse.read(table)))
+    stored = warehouse.read(table)
+    if not stored.inputFiles():
+        return warehouse.append(table, assign_surrogate_keys(members, name, key))
+    if members.join(stored, name, "left_anti").isEmpty():
+        return stored
+    return warehouse.append(table, assign_surrogate_keys(members, name, key, stored))

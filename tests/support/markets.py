@@ -165,9 +165,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
 
     def delivered(dataset: str, make) -> list[tuple[str, str | None]]:
         header = list(COLUMN_TYPES[dataset])
+        reordered = csv_text(header[::-1], [make() for _ in range(40)], "\r\n")
         return [
             (dataset, csv_text(header, [make() for _ in range(40)])),
-            (dataset, "\N{BYTE ORDER MARK}" + csv_text(header[::-1], [make() for _ in range(40)], "\r\n") + "\r\n7\r\n"),
+            (dataset, f"\N{BYTE ORDER MARK}{reordered}\r\n7\r\n"),
             (dataset, csv_text([*header, "note.x"], [make() for _ in range(9)]) + "," * 40),
             (dataset, csv_text(header[1:], [make() for _ in range(9)])),
             (dataset, csv_text(header, [])),

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylens.sources import scratch
+from staylens.sources.archive import restore_delivery
 from staylens.sources.database import Database, DatabaseUnavailableError, embedded_database, scan_sql
 from staylens.sources.extracts import MISSING_VALUE_TOKENS, Delivery, scan_csv_gz
 from staylens.sources.sinks import sink_csv
@@ -96,6 +97,18 @@ def test_unknown_columns_are_kept_under_names_that_do_not_clash(deliver):
     ]
 
 
+def test_an_archive_is_restored_alike_on_any_file_system(spark, awkward_folder, tmp_path):
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.elsewhere.link./shared", tmp_path.as_uri())
+    archive = session.read.parquet(f"{awkward_folder}/extract_files.parquet")
+    mounted, remote = (
+        Delivery(session, restore_delivery(archive, folder))
+        for folder in (str(tmp_path / "mounted"), "viewfs://elsewhere/shared/remote")
+    )
+    assert rows_of(remote.files.drop("file_path")) == rows_of(mounted.files.drop("file_path"))
+    assert rows_of(remote.rows("reviews")) == rows_of(mounted.rows("reviews"))
+
+
 def test_a_plain_scan_converts_by_name_and_refuses_surplus_fields(spark, tmp_path):
     (tmp_path / "good.csv.gz").write_bytes(gzip.compress(b"note,size\nhi,2.5\nho,big\n"))
     (tmp_path / "bad.csv.gz").write_bytes(gzip.compress(b"note\nhi,ho\n"))
