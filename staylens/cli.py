@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.jobs.database import load_staging_database
+from staylens.jobs.database import load_staging_database, publish_warehouse
 from staylens.jobs.etl import EtlOptions, run_etl, run_etl_from_csv
 from staylens.jobs.refresh import refresh_warehouse
 from staylens.jobs.resumable import run_resumable
@@ -25,6 +25,7 @@ from staylens.streaming.nights import CalendarIngest, CurrentOccupancy, MarketWi
 from staylens.streaming.reviews import ReviewStats
 from staylens.warehouse.build import build_warehouse, warehouse_row_counts
 from staylens.warehouse.catalog import Warehouse
+from staylens.warehouse.dimensions import load_dim_date
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -97,6 +98,13 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return build_warehouse(_warehouse(spark, options))
 
 
+def _dates(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Fill the date dimension for the range of the staged calendar."""
+    warehouse = _warehouse(spark, options)
+    holidays = spark.read.parquet(options.holidays) if options.holidays else None
+    return load_dim_date(warehouse, warehouse.read("stg_calendar"), holidays)
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Go from raw tables to views, skipping the stages that the run has already finished."""
     market = Market(spark, options.market)
@@ -116,6 +124,11 @@ def _database(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return load_staging_database(Market(spark, options.market), database)
 
 
+def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Copy the star schema and the views' rows to a relational database."""
+    return publish_warehouse(_warehouse(spark, options), Database.from_file(options.connection))
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a streaming job on the Parquet files that arrive in an inbox."""
     if options.job in _STREAMS:
@@ -170,11 +183,13 @@ def _parser() -> argparse.ArgumentParser:
     etl_csv = command("etl-csv", _etl_csv, files, warehouse, dates)
     etl_csv.add_argument("--csv", required=True, help="folder of files such as listings.csv.gz")
     command("build", _build, warehouse)
+    command("dates", _dates, warehouse).add_argument("--holidays", help="Parquet table with a holiday_date column")
     load = command("load", _load, market, warehouse, dates)
     load.add_argument("--run-id", required=True, help="name shared by all attempts at one run")
     command("refresh", _refresh, market, warehouse)
-    database = command("database", _database, market)
-    database.add_argument("--connection", help="file of key=value lines: url, user, password, JDBC options")
+    connection = "file of key=value lines: url, user, password, JDBC options"
+    command("database", _database, market).add_argument("--connection", help=connection)
+    command("publish", _publish, warehouse).add_argument("--connection", required=True, help=connection)
     stream = command("stream", _stream, files)
     stream.add_argument("job", choices=[*_STREAMS, *_STREAMS_ON_A_MARKET])
     stream.add_argument("--inbox", required=True, help="folder in which the feed's files arrive")

@@ -85,6 +85,7 @@ def best_neighbourhood(scored: DataFrame) -> DataFrame:
 
 def run_summary(scored: DataFrame, run_time: datetime) -> DataFrame:
     """The six lines of the run summary, as ``(line_no, line)``."""
+    # The labels of the summary file, each with its value.
     lines = {
         "ETL Pipeline completed on ": F.lit(f"{run_time:%Y-%m-%d %H:%M:%S}"),
         "Total listings processed: ": format_metric(F.col("listings"), 0),

@@ -16,8 +16,9 @@ TUNING = {
     "spark.sql.files.openCostInBytes": str(256 * 1024),
     # Recording the Python call site of every expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The jobs share their cleaning and scoring code, which is worth keeping compiled.
+    # The jobs share their cleaning and scoring stages, which need compiling only once if named alike.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 

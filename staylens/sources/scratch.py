@@ -23,10 +23,10 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder below ``spark.checkpoint.dir`` that lasts until the application ends."""
+def scratch_folder(spark: SparkSession, label: str, scope: ExitStack | None = None) -> str:
+    """Make a new folder below ``spark.checkpoint.dir``, to last as long as its scope or the application."""
     folder = TemporaryFolder(spark, _scratch_root(spark), f"staylens-{label}")
-    if (scope := _scope.get()) is not None:
+    if scope := scope or _scope.get():
         scope.callback(folder.discard)
     return folder.path
 

@@ -16,6 +16,7 @@ from staylens.sources.sinks import sink_table_append, sink_table_replace
 # The schema of a table follows from the first word of its name.
 _SCHEMAS = {"stg": "staging", "dim": "warehouse", "fact": "warehouse", "vw": "analytics"}
 
+# The declared columns of the four dimensions. Text has no length limit, so that names are kept whole.
 DIMENSION_COLUMNS = {
     "dim_neighbourhood": (
         "neighbourhood_id INT, neighbourhood_name STRING, area STRING, price_multiplier DECIMAL(3, 2), "

@@ -91,6 +91,16 @@ def test_a_database_that_is_down_fails_before_any_input_is_read(spark):
         database.load_staging_database(Market(spark, "/no/such/market"), Database("jdbc:none:down"))
 
 
+def test_the_star_and_its_views_reach_a_database(spark, awkward_folder):
+    warehouse = trial_warehouse(Market(spark, awkward_folder))
+    build_warehouse(warehouse)
+    with embedded_database(spark) as embedded:
+        counts = dict(rows_of(database.publish_warehouse(warehouse, embedded)))
+        published = rows_of(embedded.query(spark, "SELECT * FROM vw_top_investments"))
+    assert len(counts) == 9 and counts["fact_listings"] == warehouse.read("stg_listings").count()
+    assert_same_rows(published, rows_of(run_sql(awkward_folder, "vw_top_investments")))
+
+
 @pytest.mark.parametrize("faulty_loads", [1, 3])
 def test_rows_doubled_by_a_retried_task_are_noticed(spark, make_market, faulty_loads):
     loads = []
