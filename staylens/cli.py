@@ -162,13 +162,13 @@ def _etl_options(options: argparse.Namespace) -> EtlOptions:
 
 
 def _parser() -> argparse.ArgumentParser:
-    market, files, warehouse, dates = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    market, files, warehouse, checks = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     market.add_argument("--market", required=True, help="folder of raw tables, each as NAME.parquet")
     files.add_argument("--output", required=True, help="folder for the job's files")
     warehouse.add_argument("--warehouse", required=True, help="folder of the staging and warehouse tables")
     warehouse.add_argument("--prefix", default="", help="text to put before the schema names")
-    dates.add_argument("--strict", action="store_true", help="stop before writing if a date is malformed")
-    dates.add_argument("--date-pattern", help="Spark pattern of the dates, if not yyyy-MM-dd")
+    checks.add_argument("--strict", action="store_true", help="stop on a malformed date or an absent dataset")
+    checks.add_argument("--date-pattern", help="Spark pattern of the dates, if not yyyy-MM-dd")
 
     parser = argparse.ArgumentParser(prog="staylens", description="Short-term rental investment analytics.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -179,12 +179,12 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("etl", _etl, market, files, warehouse, dates)
-    etl_csv = command("etl-csv", _etl_csv, files, warehouse, dates)
+    command("etl", _etl, market, files, warehouse, checks)
+    etl_csv = command("etl-csv", _etl_csv, files, warehouse, checks)
     etl_csv.add_argument("--csv", required=True, help="folder of files such as listings.csv.gz")
     command("build", _build, warehouse)
     command("dates", _dates, warehouse).add_argument("--holidays", help="Parquet table with a holiday_date column")
-    load = command("load", _load, market, warehouse, dates)
+    load = command("load", _load, market, warehouse, checks)
     load.add_argument("--run-id", required=True, help="name shared by all attempts at one run")
     command("refresh", _refresh, market, warehouse)
     connection = "file of key=value lines: url, user, password, JDBC options"

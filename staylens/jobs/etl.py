@@ -35,7 +35,7 @@ _FIGURES = {
 
 @dataclass(frozen=True)
 class EtlOptions:
-    """``strict`` stops a load that has a malformed date; ``run_time`` defaults to the present."""
+    """``strict`` stops a load that has a malformed date or lacks a dataset. ``run_time`` defaults to now."""
 
     strict: bool = False
     date_pattern: str | None = None
@@ -94,6 +94,11 @@ def run_etl_from_csv(
     """
     files, warehouse = OutputFiles(output_folder), warehouse or Warehouse(spark, output_folder)
     delivery = Delivery(spark, csv_folder)
+    if absent := delivery.absent_datasets():
+        message = f"{csv_folder} has no usable file of {', '.join(absent)}"
+        if options.strict:
+            raise FileNotFoundError(message)
+        log.warning("%s; loading no rows in their place", message)
     tables = run_together(spark, *(partial(delivery.raw_table, dataset) for dataset in DATASETS))
     write_files(dict(zip(DATASETS, tables)), files, options)
     quarantine = partial(sink_parquet, delivery.rejects(), files.quarantine)

@@ -12,6 +12,7 @@ from staylens.jobs import database, etl, refresh, resumable
 from staylens.plans.market import Market
 from staylens.reports.summary import sink_run_summary
 from staylens.sources.archive import restore_delivery
+from staylens.sources.database import Database
 from staylens.sources.scratch import scratch_folder
 from staylens.sources.sinks import sink_csv
 from staylens.warehouse.build import build_warehouse, trial_warehouse
@@ -77,9 +78,9 @@ def etl_summary_file(spark: SparkSession, data_dir: str, run_time: datetime = TR
     return sink_run_summary(Market(spark, data_dir).scored, files.summary, run_time)
 
 
-def load_staging_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the staging tables into an embedded database, and ask it what it holds."""
-    return database.load_staging_database(Market(spark, data_dir))
+def load_staging_database(spark: SparkSession, data_dir: str, connection: Database | None = None) -> DataFrame:
+    """Load the staging tables into a database, by default an embedded one, and ask it what it holds."""
+    return database.load_staging_database(Market(spark, data_dir), connection)
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

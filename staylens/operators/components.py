@@ -12,16 +12,14 @@ from staylens.sources.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for the nodes that the undirected ``(a, b)`` edges link to another.
 
-    A component is named after one of its nodes. In each pass every node merges into the neighbour,
-    or itself, that has the lowest hash. The graph shrinks by a steady factor whatever its shape, so
-    even a long chain takes only a logarithmic number of passes.
+    A component is named after one of its nodes. Each pass merges every node into one nearby, and
+    the graph shrinks by a steady factor whatever its shape. So even a long chain takes only a
+    logarithmic number of passes.
     """
     edges = materialize(_simplified(edges))
     merges = []
     while not edges.isEmpty():
-        choices = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, choice)")
-        merged = choices.groupBy("node").agg(F.expr(f"min_by(choice, xxhash64(choice, {len(merges)})) AS into"))
-        merges.append(materialize(merged))
+        merges.append(materialize(_choose_merges(edges, seed=len(merges))))
         moved = edges
         for end in ("a", "b"):
             moved = join_lookup(moved, merges[-1].toDF(end, f"new_{end}"), [end], sample_from=edges)
@@ -34,5 +32,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, the one it merges ``into``: that with the lowest hash within two steps of it."""
+    around = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
+
+    def lowest(choices: DataFrame, choice: str) -> DataFrame:
+        return choices.groupBy("node").agg(F.min_by(choice, F.xxhash64(choice, F.lit(seed))).alias("into"))
+
+    one_step = lowest(around, "neighbour").toDF("neighbour", "beyond")
+    return lowest(join_lookup(around, one_step, ["neighbour"]), "beyond")
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()

@@ -123,16 +123,7 @@ def review_date_parts(reviews: DataFrame) -> DataFrame:
 
 def distinct_reviews(raw: DataFrame, date_pattern: str | None = None) -> DataFrame:
     """The first copy of each review, parsed and filled, with its length and date parts."""
-    reviews = raw
-    if "id" in raw.columns:
-        keys = [F.col("id")]
-        if SOURCE_UNKEYED in raw.columns:
-            keys.append(F.when(F.col(SOURCE_UNKEYED), F.col(SOURCE_ROW)))
-        reviews = dedup_keep_first(raw, keys, [SOURCE_ROW])
-    reviews = fill_review_defaults(parse_reviews(reviews.drop(SOURCE_ROW, SOURCE_UNKEYED), date_pattern))
-    if "comments" in raw.columns:
-        reviews = reviews.withColumn("review_length", review_length(F.col("comments")))
-    return review_date_parts(reviews) if "date" in raw.columns else reviews
+    return _prepare_reviews(_first_review_copies(raw), date_pattern)
 
 
 def reviewer_counts(reviews: DataFrame) -> DataFrame:
@@ -150,8 +141,31 @@ def attach_reviewer_counts(reviews: DataFrame, sample_from: DataFrame | None = N
 
 def clean_reviews(raw: DataFrame, date_pattern: str | None = None) -> DataFrame:
     """Drop repeated reviews, fill missing text, and add length, date parts and the guest's count."""
-    reviews = distinct_reviews(raw, date_pattern)
-    return attach_reviewer_counts(reviews, sample_from=raw) if "reviewer_id" in raw.columns else reviews
+    if "reviewer_id" not in raw.columns:
+        return distinct_reviews(raw, date_pattern)
+    if SOURCE_ROW not in raw.columns:
+        return attach_reviewer_counts(distinct_reviews(raw, date_pattern))
+    # Copies and counts are settled on the ids alone, so that the comments are shuffled once, not twice.
+    ids = raw.select(*(name for name in ("id", "reviewer_id", SOURCE_ROW, SOURCE_UNKEYED) if name in raw.columns))
+    kept = attach_reviewer_counts(_first_review_copies(ids), sample_from=ids).select(SOURCE_ROW, "reviews_by_reviewer")
+    reviews = _prepare_reviews(raw.drop("reviews_by_reviewer").join(kept, SOURCE_ROW), date_pattern)
+    return reviews.selectExpr("* EXCEPT (reviews_by_reviewer)", "reviews_by_reviewer")
+
+
+def _first_review_copies(raw: DataFrame) -> DataFrame:
+    if "id" not in raw.columns:
+        return raw
+    keys = [F.col("id")]
+    if SOURCE_UNKEYED in raw.columns:
+        keys.append(F.when(F.col(SOURCE_UNKEYED), F.col(SOURCE_ROW)))
+    return dedup_keep_first(raw, keys, [SOURCE_ROW])
+
+
+def _prepare_reviews(raw: DataFrame, date_pattern: str | None) -> DataFrame:
+    reviews = fill_review_defaults(parse_reviews(raw.drop(SOURCE_ROW, SOURCE_UNKEYED), date_pattern))
+    if "comments" in raw.columns:
+        reviews = reviews.withColumn("review_length", review_length(F.col("comments")))
+    return review_date_parts(reviews) if "date" in raw.columns else reviews
 
 
 # Building a long expression from Python takes longer than planning it, and nearly every job needs this one.

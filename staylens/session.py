@@ -10,6 +10,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # No result depends on these; they only make the jobs faster.
 TUNING = {
     # A calendar packs into about a byte per row, so a few megabytes are already worth several tasks.
@@ -25,7 +27,16 @@ TUNING = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session tuned for these jobs. Without ``master``, that of ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("staylens").config(map={**TUNING, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if runs_in_one_process(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session is in local mode, where tasks share the application's disk and memory."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
 
 
 @contextmanager
@@ -53,5 +64,5 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
-    setting = spark.conf.get("spark.sql.shuffle.partitions")
+    setting = spark.conf.get(_SHUFFLE_PARTITIONS)
     return int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism

@@ -102,6 +102,11 @@ class Delivery:
             ]
         )
 
+    def absent_datasets(self) -> list[str]:
+        """The datasets for which no file was accepted."""
+        accepted = self._records.where("status = 'ok' AND record_no = 0").select("dataset").distinct()
+        return sorted(set(DATASETS) - {dataset for (dataset,) in accepted.collect()})
+
     def rows(self, dataset: str) -> DataFrame:
         """A dataset's accepted records in its known columns, with ``file_id`` and ``record_no``."""
         return _bind(self._accepted(dataset), ["file_id", "record_no"], COLUMN_TYPES[dataset], {})

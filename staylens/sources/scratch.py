@@ -10,6 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staylens.session import runs_in_one_process
 from staylens.sources.files import TemporaryFolder
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
@@ -17,12 +18,6 @@ SCRATCH_SETTING = "spark.checkpoint.dir"
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
-def runs_in_one_process(spark: SparkSession) -> bool:
-    """Whether the session is in local mode, where tasks share the application's disk and memory."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
-
-
 def scratch_folder(spark: SparkSession, label: str, scope: ExitStack | None = None) -> str:
     """Make a new folder below ``spark.checkpoint.dir``, to last as long as its scope or the application."""
     folder = TemporaryFolder(spark, _scratch_root(spark), f"staylens-{label}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from dataclasses import dataclass, field
 from urllib.parse import unquote
@@ -45,6 +46,7 @@ class Warehouse:
     location: str
     prefix: str = ""
     _checked_schemas: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
+    _schema_lock: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False, compare=False)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -71,10 +73,12 @@ class Warehouse:
         self._create_schema(_schema_of(table))
         if self.spark.catalog.tableExists(self.name(table)):
             return
-        columns = ""
+        columns, folder = "", SharedPath(self.spark, self.path(table))
         if table in DIMENSION_COLUMNS:
             columns = f"({DIMENSION_COLUMNS[table]})"
-            SharedPath(self.spark, self.path(table)).make_folder()
+            folder.make_folder()
+        elif not folder.exists():
+            raise FileNotFoundError(f"The warehouse at {self.location} has no {table} yet")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} {columns} "
             f"USING parquet LOCATION {literal(self.path(table))}"
@@ -106,14 +110,15 @@ class Warehouse:
         return SharedPath(self.spark, f"{self.location}/{schema}").qualified()
 
     def _create_schema(self, schema: str) -> None:
-        if schema in self._checked_schemas:
-            return
-        name, path = identifier(self.prefix + schema), self._schema_path(schema)
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {literal(path)}")
-        found = unquote(dict(self.spark.sql(f"DESCRIBE SCHEMA {name}").collect())["Location"])
-        if found != path:
-            raise ValueError(f"Schema {name} belongs to {found}; give the warehouse at {path} a prefix")
-        self._checked_schemas.add(schema)
+        with self._schema_lock:
+            if schema in self._checked_schemas:
+                return
+            name, path = identifier(self.prefix + schema), self._schema_path(schema)
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {literal(path)}")
+            found = unquote(dict(self.spark.sql(f"DESCRIBE SCHEMA {name}").collect())["Location"])
+            if found != path:
+                raise ValueError(f"Schema {name} belongs to {found}; give the warehouse at {path} a prefix")
+            self._checked_schemas.add(schema)
 
 
 def _schema_of(table: str) -> str:

@@ -8,6 +8,7 @@ import pytest
 
 from staylens.functions.geo import EARTH_RADIUS_M
 from staylens.geo.clusters import chain_groups, density_clusters
+from staylens.geo.grid import within_reach
 from staylens.geo.neighbours import nearest_neighbours
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -62,6 +63,21 @@ def test_nearest_neighbours(any_spark):
     assert [row[3] for row in found] == pytest.approx([row[3] for row in expected], abs=1e-7)
 
 
+def test_a_crowd_yields_few_candidates_per_point(spark, monkeypatch):
+    candidates = []
+
+    def counted(*arguments):
+        pairs = within_reach(*arguments)
+        candidates.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr("staylens.geo.neighbours.within_reach", counted)
+    crowd = (10, 20) + np.random.default_rng(7).normal(0, 20 * METRE, (10_000, 2))
+    positions = np.vstack([crowd, np.tile((10.0, 20.0), (5000, 1))])
+    assert nearest_neighbours(as_points(spark, positions), [], 5, 1000).count() == 5 * len(positions)
+    assert sum(candidates) < 20 * len(positions)
+
+
 def test_chain_groups(crowded_spark):
     positions = hard_layout()
     kinds = np.arange(len(positions)) % 2

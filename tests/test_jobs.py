@@ -44,6 +44,19 @@ def test_nothing_is_written_if_a_check_fails(spark, awkward_folder, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_a_delivery_without_a_dataset_stops_a_strict_load(spark, tmp_path):
+    (tmp_path / "calendar.csv").write_text("listing_id,available\n")
+    (tmp_path / "reviews.csv").write_text("listing_id\n1\n")
+    with pytest.raises(FileNotFoundError, match="no usable file of listings, reviews"):
+        etl.run_etl_from_csv(spark, str(tmp_path), str(tmp_path / "out"), options=etl.EtlOptions(strict=True))
+    assert not (tmp_path / "out").exists()
+
+
+def test_the_warehouse_job_says_when_nothing_is_staged(spark):
+    with pytest.raises(FileNotFoundError, match="no stg_listings yet"):
+        build_warehouse(Warehouse.temporary(spark))
+
+
 def test_a_refresh_keeps_old_keys_adds_new_members_and_repeats(make_market):
     market = make_market(
         listings=[listing(1), listing(2, neighbourhood_cleansed="South")],

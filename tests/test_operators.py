@@ -1,6 +1,7 @@
 """The general operators against brute force, with and without their hot-key handling."""
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +13,10 @@ from staylens.operators.components import connected_components
 from staylens.operators.keys import assign_surrogate_keys
 from staylens.operators.ordered import OrderedGroups
 from staylens.operators.quantiles import exact_quantile
-from staylens.operators.skew import HOT_KEY_SETTING, hot_key_filter, join_lookup
+from staylens.operators.skew import HOT_KEY_SETTING, SaltedRows, hot_key_filter, join_lookup
 from staylens.operators.skyline import skyline
 from staylens.reports.nights import occupied_stretches
-from tests.support.compare import rows_of
+from tests.support.compare import physical_plan, rows_of
 from tests.support.markets import nights
 
 
@@ -70,6 +71,14 @@ def test_lookup_join_spreads_identical_rows(wide_spark, hot):
     assert largest_share(join_lookup(rows, lookup, ["key"], "left")) < 0.15
 
 
+def test_pinned_rows_are_joined_without_another_shuffle(crowded_spark):
+    lookup = crowded_spark.range(500).selectExpr("id AS key", "id AS value")
+    with SaltedRows(skewed(crowded_spark), ["key"]) as pinned:
+        joined = pinned.join(lookup)
+        assert not re.search(r"Exchange|Sort \[", physical_plan(joined).split("InMemoryTableScan")[0])
+        assert joined.count() == 6000
+
+
 def test_evenly_spread_keys_are_not_hot(wide_spark):
     assert hot_key_filter(skewed(wide_spark, "id"), ["key"]) is None
 
