@@ -15,7 +15,10 @@ from staylens.warehouse.catalog import Warehouse
 
 
 def upsert_listings(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
-    """Store the listings, merge the feed into them in ``batches`` by arrival, and read them back."""
+    """Store the listings, merge the feed into them in ``batches`` by arrival, and read them back.
+
+    Merging one of the batches again would leave the rows as they are.
+    """
     market = Market(spark, data_dir)
     stored = merge.StoredListings(spark, f"{scratch_folder(spark, 'merge')}/listings")
     stored.create(market.raw("listings"))

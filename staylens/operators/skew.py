@@ -24,7 +24,7 @@ _SALT = "_salt"
 
 
 def estimated_bytes(frame: DataFrame) -> int:
-    """The optimizer's size estimate, derived from file sizes. Filters and grouping do not lower it."""
+    """The optimizer's size estimate, derived from file sizes. Filters and grouping by key do not lower it."""
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 

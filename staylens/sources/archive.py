@@ -18,6 +18,8 @@ from staylens.sources.files import SharedPath
 _FOLDERS = ("lot", "dataset", "file_id")
 # Spark lists up to this many subfolders directly, and starts a task for each beyond that.
 _FILES_PER_LOT = 32
+# Every file gets a final line break, which readers skip. Unlike LF, CRLF cannot pair with a CR before it.
+_LAST_LINE_END = "\r\n"
 
 
 def restore_delivery(archive: DataFrame, folder: str) -> str:
@@ -36,8 +38,7 @@ def restore_delivery(archive: DataFrame, folder: str) -> str:
         target.make_folder()
         _write_to_mount(files, target.qualified().removeprefix("file:"))
     else:
-        # The writer ends every file with a line break. Unlike LF, CRLF cannot pair with a final CR.
-        files.write.partitionBy(*_FOLDERS).text(folder, compression="gzip", lineSep="\r\n")
+        files.write.partitionBy(*_FOLDERS).text(folder, compression="gzip", lineSep=_LAST_LINE_END)
     return folder
 
 
@@ -51,7 +52,7 @@ def _write_to_mount(files: DataFrame, root: str) -> None:
                 folder.mkdir(parents=True, exist_ok=True)
                 # Readers skip hidden files, so a task that dies here leaves nothing half visible.
                 draft = folder / f".{uuid.uuid4().hex}"
-                draft.write_bytes(gzip.compress(file["content"].encode(), compresslevel=1))
+                draft.write_bytes(gzip.compress((file["content"] + _LAST_LINE_END).encode(), compresslevel=1))
                 draft.replace(folder / f"{file['dataset']}.csv.gz")
             yield batch.select(["file_id"])
 

@@ -1,106 +1,175 @@
-"""Splitting CSV files into records, each with the header of its own file.
+"""Splitting CSV files into records and fields, each record with the header of its own file.
 
 Spark's CSV source binds all files by position to one header, cannot tell a short record from one
-with empty fields, and does not number records. So Spark streams the lines of each file through the
-standard ``csv`` module instead. No file is held in memory and nothing is shuffled.
+with empty fields, and does not number records. So files are streamed as lines instead. The one step
+that has to go through a file in order, joining the lines of a quoted text, runs on Arrow batches.
+Fields are split in the JVM, and for a large file only after its records are spread over all tasks.
 """
 
 from __future__ import annotations
 
-import csv
-from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
+from staylens.functions.parsing import parse_as
+from staylens.functions.quoting import literal
 from staylens.operators.skew import estimated_bytes
 from staylens.session import shuffle_partitions
 
-_CHUNK_SCHEMA = "file_path string, header array<string>, first_record_no bigint, records array<array<string>>"
-_CHUNK_CHARACTERS = 256 * 1024
+# The spellings of a missing value that pandas recognises by default.
+MISSING_VALUE_TOKENS = (
+    "",
+    "#N/A",
+    "#N/A N/A",
+    "#NA",
+    "-1.#IND",
+    "-1.#QNAN",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "1.#QNAN",
+    "<NA>",
+    "N/A",
+    "NA",
+    "NULL",
+    "NaN",
+    "None",
+    "n/a",
+    "nan",
+    "null",
+)
+
+# A field and the comma after it. A quote has meaning only at the start of a field.
+_FIELD = r'("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+),'
+# A line that ends inside a quoted field.
+_ENDS_IN_QUOTES = r'^(?:(?:"(?:[^"]|"")*")?(?:[^",][^,]*)?,)*"(?:[^"]|"")*$'
+
+_CHUNK_SCHEMA = "file_path string, header string, first_record_no bigint, records array<string>"
 _BYTES_PER_TASK = 16 * 1024 * 1024
-# Only an unclosed quote makes a field this long. Its record is reported as unreadable.
-_RUNAWAY_FIELD_CHARACTERS = 2**28
-# Hides a carriage return that is data from the csv module. Decoded UTF-8 never holds a lone surrogate.
-_HIDDEN_CR = "\udc0d"
+_NEVER_SPREAD_BYTES = 512 * 1024
+# Only an unclosed quote makes a record this long.
+_RUNAWAY_CHARACTERS = 2**27
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_path`` of every gzip or plain CSV file at or below ``path``."""
-    return _reader(spark).format("binaryFile").load(path).select("_metadata.file_path")
+    """The ``file_path`` of every CSV file at or below ``path``, gzipped or not."""
+    return _reader(spark, "*.{gz,csv}").format("binaryFile").load(path).select("_metadata.file_path")
 
 
 def read_chunks(spark: SparkSession, path: str) -> DataFrame:
-    """Runs of consecutive records, as lists of fields. The header is record 0.
+    """Runs of consecutive records as text, with the names in their file's ``header``, which is record 0.
 
-    Blank lines and a byte-order mark are skipped, and an unreadable record is null.
+    Blank lines and a byte-order mark are skipped, and a record with an unclosed quote is null. Only
+    gzip files are read: Spark would cut a plain file at any line break, even one inside quotes.
     """
-    lines = _reader(spark).text(path, lineSep="\n")
-    tagged = lines.selectExpr("_metadata.file_path", "make_valid_utf8(value) AS line")
-    # Spark gives each task only a few dozen files, however small they are.
-    tasks = max(shuffle_partitions(spark), estimated_bytes(lines) // _BYTES_PER_TASK)
-    return tagged.coalesce(tasks).mapInArrow(_chunker(), _CHUNK_SCHEMA)
+    files = _reader(spark, "*.gz").text(path, lineSep="\n")
+    total = estimated_bytes(files)
+    tasks = max(shuffle_partitions(spark), total // _BYTES_PER_TASK)
+    is_large = F.col("_metadata.file_size") > max(total // tasks, _NEVER_SPREAD_BYTES)
+    small, large = (
+        files.where(size).selectExpr("_metadata.file_path", "make_valid_utf8(value) AS line")
+        for size in (~is_large, is_large)
+    )
+    # Left alone, Spark would give each task only a few dozen files, however small they are.
+    packed = small.coalesce(tasks).mapInArrow(_chunker(), _CHUNK_SCHEMA)
+    spread = large.mapInArrow(_chunker(), _CHUNK_SCHEMA).repartition(tasks, "file_path", "first_record_no")
+    return packed.union(spread).withColumn("header", F.transform(_split_fields("header"), _unquote))
+
+
+def explode_records(chunks: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """One row per record, with its ``record_no`` and whatever columns were added to its chunk.
+
+    The struct ``typed`` holds the fields named in ``types``, converted, and the map ``others`` the
+    rest as text. ``surplus`` is how many more fields the record has than the header, and null if it
+    has an unclosed quote. Only record 0 keeps the ``header``, and only one with a surplus its text.
+    """
+    names = f"cast(array({', '.join(map(literal, types))}) AS array<string>)"
+    places = "transform({}, name -> int(array_position(header, name)) - 1)"
+    records = (
+        chunks.selectExpr("*", f"array_except(header, {names}) AS other_names")
+        .selectExpr("*", f"{places.format(names)} AS places", f"{places.format('other_names')} AS other_places")
+        .selectExpr("* EXCEPT (records)", "posexplode(records) AS (place, record)")
+        .withColumn("fields", F.transform(_split_fields("record"), _value_of))
+    )
+    typed = (
+        parse_as(F.expr(f"get(fields, places[{number}])"), kind).alias(name)
+        for number, (name, kind) in enumerate(types.items())
+    )
+    others = "map_from_arrays(other_names, transform(other_places, other -> get(fields, other)))"
+    return records.select(
+        *(name for name in chunks.columns if name not in ("header", "first_record_no", "records")),
+        F.expr("first_record_no + place AS record_no"),
+        F.expr("array_size(fields) - array_size(header) AS surplus"),
+        F.expr("if(first_record_no + place = 0, header, NULL) AS header"),
+        F.expr("if(array_size(fields) > array_size(header), record, NULL) AS record"),
+        F.expr(f"if(array_size(other_names) > 0, {others}, NULL) AS others"),
+        *([F.struct(*typed).alias("typed")] if types else []),
+    )
+
+
+def _value_of(field: Column) -> Column:
+    text = _unquote(field)
+    return F.when(~text.isin(*MISSING_VALUE_TOKENS), text)
+
+
+def _unquote(field: Column) -> Column:
+    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)
 
 
-def explode_records(chunks: DataFrame) -> DataFrame:
-    """One row per record, with its ``record_no`` and ``fields`` and the other columns of its chunk."""
-    kept = [name for name in chunks.columns if name not in ("first_record_no", "records")]
-    exploded = chunks.selectExpr(*kept, "first_record_no", "posexplode(records) AS (place, fields)")
-    return exploded.selectExpr(*kept, "first_record_no + place AS record_no", "fields")
+def _split_fields(record: str) -> Column:
+    ended = F.expr(rf"concat(if(endswith({record}, '\r'), left({record}, length({record}) - 1), {record}), ',')")
+    return F.regexp_extract_all(ended, F.lit(_FIELD))
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{gz,csv}")
+def _reader(spark: SparkSession, names: str) -> DataFrameReader:
+    return spark.read.options(recursiveFileLookup=True, pathGlobFilter=names)
 
 
 def _chunker() -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The task function. Being a closure, it travels by value and executors need not import it."""
 
-    def records_of(lines: Iterable[str]) -> Iterator[list[str] | None]:
-        hidden = False
-
-        def terminated() -> Iterator[str]:
-            nonlocal hidden
-            for line in lines:
-                if "\r" in line[:-1]:
-                    line, hidden = line[:-1].replace("\r", _HIDDEN_CR) + line[-1], True
-                yield line + "\n"
-
-        csv.field_size_limit(_RUNAWAY_FIELD_CHARACTERS)
-        reader = csv.reader(terminated())
-        while True:
-            try:
-                for fields in filter(None, reader):
-                    yield [field.replace(_HIDDEN_CR, "\r") for field in fields] if hidden else fields
-                    hidden = False
-                return
-            except csv.Error:
-                yield None
-
-    def chunk(path: str, header: list[str] | None, first_no: int, records: list) -> pa.RecordBatch:
-        texts = pa.list_(pa.string())
-        columns = [[path], pa.array([header], texts), [first_no], pa.array([records], pa.list_(texts))]
-        return pa.record_batch(columns, names=["file_path", "header", "first_record_no", "records"])
-
-    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            row
-            for batch in batches
-            for row in zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns))
-        )
-        for path, lines in groupby(rows, key=itemgetter(0)):
-            header, pending, first_no, characters = None, [], 0, 0
-            for record_no, fields in enumerate(records_of(line for _, line in lines)):
-                if record_no == 0:
-                    header = fields
-                pending.append(fields)
-                characters += len(",".join(fields or ())) + 1
-                if characters >= _CHUNK_CHARACTERS:
-                    yield chunk(path, header, first_no, pending)
-                    pending, first_no, characters = [], record_no + 1, 0
-            if pending:
-                yield chunk(path, header, first_no, pending)
-
-    return split
+    def by_file(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
+        for batch in batches:
+            ends = pc.run_end_encode(batch["file_path"]).run_ends.to_pylist()
+            for start, end in pairwise([0, *ends]):
+                yield batch["file_path"][start].as_py(), batch["line"][start:end]
+
+    def whole_records(pieces: Iterable[pa.Array]) -> Iterator[pa.Array]:
+        begun, characters = [], 0
+        for lines in pieces:
+            opens = pc.match_substring_regex(lines, _ENDS_IN_QUOTES)
+            if not begun and not opens.true_count:
+                yield lines
+                continue
+            stays_open = pc.match_substring_regex(pc.utf8_replace_slice(lines, 0, 0, '"'), _ENDS_IN_QUOTES)
+            records = []
+            for line, if_first, if_later in zip(*(c.to_numpy(False) for c in (lines, opens, stays_open))):
+                goes_on = if_later if begun else if_first
+                begun.append(line)
+                characters += len(line) + 1
+                if not goes_on or characters > _RUNAWAY_CHARACTERS:
+                    records.append(None if goes_on else "\n".join(begun))
+                    begun, characters = [], 0
+            yield pa.array(records, pa.string())
+        if begun:
+            yield pa.array([None], pa.string())
+
+    def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, pieces in groupby(by_file(batches), key=itemgetter(0)):
+            header, record_no = None, 0
+            for found in whole_records(lines for _, lines in pieces):
+                records = found.filter(pc.invert(pc.is_in(found, pa.array(["", "\r"]))))
+                if len(records):
+                    header = header if record_no else records[:1]
+                    columns = [[path], header, [record_no], pa.ListArray.from_arrays([0, len(records)], records)]
+                    yield pa.record_batch(columns, names=["file_path", "header", "first_record_no", "records"])
+                    record_no += len(records)
+
+    return chunks

@@ -1,64 +1,43 @@
-"""Validating a delivery of CSV extracts and reading it into typed rows.
+"""Validating a delivery of gzip CSV extracts and reading it into typed rows.
 
-A file belongs to the dataset that its name starts with (``listings.csv.gz``, ``calendar-2.csv``),
+A file belongs to the dataset that its name starts with (``listings.csv.gz``, ``calendar-2.csv.gz``),
 or to that of a ``dataset=NAME`` folder above it. Files are in the order of their ``file_id=N``
 folder if they have one, and otherwise in the order of their paths.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.functions.parsing import parse_as
-from staylens.functions.quoting import identifier, literal
+from staylens.functions.quoting import literal
 from staylens.operators.rows import union_all
 from staylens.schemas import COLUMN_TYPES, DATASETS, REQUIRED_COLUMNS, SOURCE_ROW, SOURCE_UNKEYED
 from staylens.sources.csv_records import explode_records, list_files, read_chunks
 from staylens.sources.scratch import materialize
 
-# The spellings of a missing value that pandas recognises by default.
-MISSING_VALUE_TOKENS = (
-    "",
-    "#N/A",
-    "#N/A N/A",
-    "#NA",
-    "-1.#IND",
-    "-1.#QNAN",
-    "-NaN",
-    "-nan",
-    "1.#IND",
-    "1.#QNAN",
-    "<NA>",
-    "N/A",
-    "NA",
-    "NULL",
-    "NaN",
-    "None",
-    "n/a",
-    "nan",
-    "null",
-)
-
 _MAX_COLUMNS = 2000
 _OWN_COLUMNS = ("file_path", "file_id", "record_no", SOURCE_ROW, SOURCE_UNKEYED)
-_WELL_FORMED = "record_no > 0 AND array_size(fields) <= array_size(header)"
+# A name has the same type in every dataset, so all files are converted in one pass.
+_ALL_TYPES = {name: kind for types in COLUMN_TYPES.values() for name, kind in types.items()}
+_WELL_FORMED = "record_no > 0 AND surplus <= 0"
+_MALFORMED = "record_no > 0 AND (surplus > 0 OR surplus IS NULL)"
 
 
 def scan_csv_gz(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
-    """Read any CSV files by header name, with each row's ``file_path`` and ``record_no``.
+    """Read any gzip CSV files by header name, with each row's ``file_path`` and ``record_no``.
 
     Columns in ``types`` are converted and all others stay text. A record with more fields than its
     header is an error; a ``Delivery`` sets such records aside instead.
     """
-    records = materialize(explode_records(read_chunks(spark, path)))
-    bad = records.where(f"record_no > 0 AND ({_WELL_FORMED}) IS NOT TRUE").first()
-    if bad:
+    records = materialize(explode_records(read_chunks(spark, path), types))
+    if bad := records.where(_MALFORMED).first():
         raise ValueError(f"Record {bad.record_no} of {bad.file_path} does not fit its header")
-    return _bind(records, ["file_path", "record_no"], types, _other_columns(records, types))
+    values = _values(_column_names(records, types), typed=types)
+    return records.where(_WELL_FORMED).select("file_path", "record_no", *values)
 
 
 class Delivery:
@@ -66,41 +45,27 @@ class Delivery:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._paths = list_files(spark, folder)
-        self._records = materialize(explode_records(_with_file_status(read_chunks(spark, folder))))
+        chunks = _with_file_status(read_chunks(spark, folder))
+        chunks = chunks.withColumn(SOURCE_UNKEYED, ~F.array_contains("header", "id")).drop("missing_names")
+        self._records = materialize(explode_records(chunks, _ALL_TYPES))
 
     @cached_property
     def files(self) -> DataFrame:
         """One row per file: its status and, if accepted, how many of its records are malformed."""
-        counts = {
-            "records": "record_no > 0",
-            "surplus_records": "array_size(fields) > array_size(header)",
-            "short_records": "array_size(fields) < array_size(header)",
-        }
-        per_file = self._records.groupBy("file_path", "header").agg(
-            *(F.expr(f"count_if({condition}) AS {name}") for name, condition in counts.items())
-        )
-        return _with_file_status(self._paths.join(per_file, "file_path", "left")).selectExpr(
-            "file_path",
-            "file_id",
-            "dataset",
-            "status",
-            "missing_names",
-            *(f"if(status = 'ok', {name}, NULL) AS {name}" for name in counts),
+        counts = {"records": "record_no > 0", "surplus_records": "surplus > 0", "short_records": "surplus < 0"}
+        counted = (
+            self._records.where("status = 'ok'")
+            .groupBy("file_path")
+            .agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in counts.items()))
         )
+        return self._statuses().join(counted, "file_path", "left")
 
     def rejects(self) -> DataFrame:
         """The files, and the records of accepted files, that are not loaded, with the reason."""
-        origin = ("file_path", "file_id", "dataset")
-        headers = self._records.where("record_no = 0").select("file_path", "header")
-        files = _with_file_status(self._paths.join(headers, "file_path", "left")).where("status <> 'ok'")
-        records = self._records.where(f"status = 'ok' AND record_no > 0 AND ({_WELL_FORMED}) IS NOT TRUE")
-        reason = "if(fields IS NULL, 'unreadable', 'surplus_fields') AS reason"
-        return union_all(
-            [
-                files.selectExpr(*origin, "status AS reason", "missing_names"),
-                records.selectExpr(*origin, reason, "record_no", "fields"),
-            ]
-        )
+        files = self._statuses().where("status <> 'ok'").withColumnRenamed("status", "reason")
+        reason = "if(surplus IS NULL, 'unclosed_quote', 'surplus_fields') AS reason"
+        records = self._records.where(f"status = 'ok' AND {_MALFORMED}")
+        return union_all([files, records.selectExpr("file_path", "file_id", "dataset", reason, "record_no", "record")])
 
     def absent_datasets(self) -> list[str]:
         """The datasets for which no file was accepted."""
@@ -109,19 +74,25 @@ class Delivery:
 
     def rows(self, dataset: str) -> DataFrame:
         """A dataset's accepted records in its known columns, with ``file_id`` and ``record_no``."""
-        return _bind(self._accepted(dataset), ["file_id", "record_no"], COLUMN_TYPES[dataset], {})
+        values = (f"typed.{name}" for name in COLUMN_TYPES[dataset])
+        return self._accepted(dataset).where(_WELL_FORMED).select("file_id", "record_no", *values)
 
     def raw_table(self, dataset: str) -> DataFrame:
         """A dataset ready for cleaning: unknown columns are kept, and ``src_row`` orders the rows."""
         records, types = self._accepted(dataset), COLUMN_TYPES[dataset]
-        kept = [f"struct(file_id, if(file_id IS NULL, file_path, NULL) AS path, record_no) AS {SOURCE_ROW}"]
-        if dataset == "reviews":
-            kept.append(f"NOT array_contains(header, 'id') AS {SOURCE_UNKEYED}")
-        return _bind(records, [] if dataset == "calendar" else kept, types, _other_columns(records, types))
+        order = F.expr(f"struct(file_id, if(file_id IS NULL, file_path, NULL) AS path, record_no) AS {SOURCE_ROW}")
+        origin = {"listings": [order], "calendar": [], "reviews": [order, SOURCE_UNKEYED]}[dataset]
+        values = _values(_column_names(records, types), typed=_ALL_TYPES)
+        return records.where(_WELL_FORMED).select(*origin, *values)
 
     def _accepted(self, dataset: str) -> DataFrame:
         return self._records.where(f"status = 'ok' AND dataset = {literal(dataset)}")
 
+    def _statuses(self) -> DataFrame:
+        headers = self._records.where("record_no = 0").select("file_path", "header")
+        files = _with_file_status(self._paths.join(headers, "file_path", "left"))
+        return files.select("file_path", "file_id", "dataset", "status", "missing_names")
+
 
 def _with_file_status(files: DataFrame) -> DataFrame:
     """Add what a ``file_path`` and ``header`` say about a file."""
@@ -144,6 +115,7 @@ def _with_file_status(files: DataFrame) -> DataFrame:
         .withColumn(
             "status",
             F.when(~F.col("dataset").isin(*DATASETS).eqNullSafe(True), "unknown_dataset")
+            .when(~F.col("file_path").endswith(".gz"), "not_gzip")
             .when(F.isnull("header"), "empty")
             .when(F.isnotnull("missing_names"), "missing_columns")
             .otherwise("ok"),
@@ -155,14 +127,14 @@ def _path_part(pattern: str) -> Column:
     return F.nullif(F.regexp_extract("file_path", pattern, 1), F.lit(""))
 
 
-def _other_columns(records: DataFrame, known: Mapping[str, str]) -> dict[str, str]:
-    """A column name for each header name outside ``known``. Names that would clash get a suffix."""
+def _column_names(records: DataFrame, known: Mapping[str, str]) -> dict[str, str]:
+    """A column name for each ``known`` name and each other one in a header. Clashes get a suffix."""
     headers = records.where("record_no = 0").select(F.explode("header")).distinct()
     names = {name for (name,) in headers.take(_MAX_COLUMNS + 1)}
     if len(names) > _MAX_COLUMNS:
         raise ValueError(f"The headers name more than {_MAX_COLUMNS} different columns")
     taken = {name.lower() for name in (*known, *_OWN_COLUMNS)}
-    columns = {}
+    columns = {name: name for name in known}
     for name in sorted(names - set(known)):
         column = name or "unnamed"
         while column.lower() in taken:
@@ -172,21 +144,5 @@ def _other_columns(records: DataFrame, known: Mapping[str, str]) -> dict[str, st
     return columns
 
 
-def _bind(
-    records: DataFrame, kept: list[str], types: Mapping[str, str], others: Mapping[str, str]
-) -> DataFrame:
-    """The expressions ``kept``, then each field by header name. Absent fields are null."""
-    columns = {**{name: name for name in types}, **others}
-    fields = records.where(_WELL_FORMED).selectExpr(
-        *kept,
-        *(
-            f"get(fields, int(array_position(header, {literal(name)})) - 1) AS {identifier(column)}"
-            for name, column in columns.items()
-        ),
-    )
-    tokens = ", ".join(map(literal, MISSING_VALUE_TOKENS))
-    values = {}
-    for column in columns.values():
-        text = F.expr(f"if({identifier(column)} IN ({tokens}), NULL, {identifier(column)})")
-        values[column] = parse_as(text, types.get(column, "string"))
-    return fields.withColumns(values)
+def _values(columns: Mapping[str, str], typed: Collection[str]) -> list[Column]:
+    return [F.col("typed" if name in typed else "others")[name].alias(column) for name, column in columns.items()]

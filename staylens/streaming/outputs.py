@@ -70,11 +70,10 @@ class KeyedTable:
         columns: str,
         snapshot_every: int = _SNAPSHOT_EVERY,
     ):
-        self.keys = list(keys)
+        self.keys, self.columns = list(keys), StructType.fromDDL(columns).names
         self._changes = AppendedTable(spark, f"{path}/changes", columns)
         self._snapshots = AppendedTable(spark, f"{path}/snapshots", columns)
         self._snapshot_every = snapshot_every
-        self.columns = StructType.fromDDL(columns).names
 
     def holds(self, batch: int) -> bool:
         """Whether a batch has stored its changes."""

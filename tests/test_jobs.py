@@ -45,8 +45,8 @@ def test_nothing_is_written_if_a_check_fails(spark, awkward_folder, tmp_path):
 
 
 def test_a_delivery_without_a_dataset_stops_a_strict_load(spark, tmp_path):
-    (tmp_path / "calendar.csv").write_text("listing_id,available\n")
-    (tmp_path / "reviews.csv").write_text("listing_id\n1\n")
+    (tmp_path / "calendar.csv.gz").write_bytes(gzip.compress(b"listing_id,available\n"))
+    (tmp_path / "reviews.csv.gz").write_bytes(gzip.compress(b"listing_id\n1\n"))
     with pytest.raises(FileNotFoundError, match="no usable file of listings, reviews"):
         etl.run_etl_from_csv(spark, str(tmp_path), str(tmp_path / "out"), options=etl.EtlOptions(strict=True))
     assert not (tmp_path / "out").exists()

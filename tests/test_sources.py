@@ -1,8 +1,10 @@
 """CSV deliveries, sinks, databases and scratch space. The broken files are made up for the tests."""
 
+import csv
 import gzip
 import math
 import os
+import random
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -11,8 +13,9 @@ from pyspark.sql import functions as F
 
 from staylens.sources import scratch
 from staylens.sources.archive import restore_delivery
+from staylens.sources.csv_records import MISSING_VALUE_TOKENS
 from staylens.sources.database import Database, DatabaseUnavailableError, embedded_database, scan_sql
-from staylens.sources.extracts import MISSING_VALUE_TOKENS, Delivery, scan_csv_gz
+from staylens.sources.extracts import Delivery, scan_csv_gz
 from staylens.sources.sinks import sink_csv
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.markets import AWKWARD_TEXTS, BIG_ID, csv_text
@@ -38,16 +41,26 @@ def by_folder(frame):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_text_arrives_unchanged_but_for_missing_value_tokens(deliver, line_end):
-    texts = [*AWKWARD_TEXTS, *MISSING_VALUE_TOKENS, " NA", "x" * 400_000]
+    texts = [*AWKWARD_TEXTS, *MISSING_VALUE_TOKENS, " NA", "x" * 400_000, '"' * 100_000]
     content = csv_text(["listing_id", "date", "comments"], [{"comments": text} for text in texts], line_end)
     rows = deliver({"reviews.csv.gz": "\N{BYTE ORDER MARK}" + content}).rows("reviews")
     expected = [None if text in MISSING_VALUE_TOKENS else text for text in texts]
     assert rows_of(rows, "record_no", "comments") == list(enumerate(expected, start=1))
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_random_texts_written_by_the_csv_module_read_back(spark, tmp_path, quoting):
+    draw = random.Random(1)
+    rows = [["".join(draw.choices('a,""\r\n\\ é😀', k=draw.randrange(6))) for _ in "xyz"] for _ in range(20_000)]
+    with gzip.open(tmp_path / "random.csv.gz", "wt", newline="", encoding="utf-8") as file:
+        csv.writer(file, quoting=quoting).writerows(["xyz", *rows])
+    expected = [(number, *(text or None for text in row)) for number, row in enumerate(rows, start=1)]
+    assert rows_of(scan_csv_gz(spark, str(tmp_path), {}), "record_no", *"xyz") == expected
+
+
 def test_records_are_numbered_padded_and_rejected(deliver):
     content = f'\n"available",listing_id,available\nt,{BIG_ID},x\n\r\nf\nt,3,x,surplus\na\rb, 4 ,x\n""\nf,five'
-    delivery = deliver({"calendar.csv": content})
+    delivery = deliver({"calendar.csv.gz": content})
     assert rows_of(delivery.rows("calendar"), "record_no", "listing_id", "available", "date") == [
         (1, BIG_ID, "t", None),
         (2, None, "f", None),
@@ -56,14 +69,16 @@ def test_records_are_numbered_padded_and_rejected(deliver):
         (6, None, "f", None),
     ]
     assert rows_of(delivery.files, "records", "surplus_records", "short_records") == [(6, 1, 3)]
-    rejected = rows_of(delivery.rejects(), "reason", "record_no", "fields")
-    assert rejected == [("surplus_fields", 3, ["t", "3", "x", "surplus"])]
+    rejected = rows_of(delivery.rejects(), "reason", "record_no", "record")
+    assert rejected == [("surplus_fields", 3, "t,3,x,surplus")]
 
 
-def test_record_numbers_run_on_through_a_large_file(deliver):
-    content = "listing_id,available\n" + "".join(f'{number},"t\n"\n' for number in range(1, 60_001))
+@pytest.mark.parametrize(("records", "is_spread"), [(30_000, False), (400_000, True)])
+def test_record_numbers_run_on_through_a_large_file(deliver, records, is_spread):
+    content = "listing_id,available\n" + "".join(f'{number},"t\n"\n' for number in range(1, records + 1))
     rows = deliver({"calendar.csv.gz": content}).rows("calendar")
-    assert rows.selectExpr("count(*)", "count_if(record_no = listing_id)").first() == (60_000, 60_000)
+    assert rows.selectExpr("count(*)", "count_if(record_no = listing_id)").first() == (records, records)
+    assert (len(rows.inputFiles()) > 2) == is_spread
 
 
 def test_every_file_gets_a_status_and_none_stops_the_job(deliver):
@@ -75,6 +90,7 @@ def test_every_file_gets_a_status_and_none_stops_the_job(deliver):
             "d/calendar-2025.csv.gz": "listing_id,available",
             "e/calendar.csv.gz": 'listing_id,available\n1,"never closed\n2,t\n',
             "f/calendar.csv.gz": b"listing_id,available\n1,\xff\xfe\n",
+            "g/calendar.csv": "listing_id,available\n1,t\n",
         }
     )
     assert rows_of(by_folder(delivery.files), "folder", "status", "missing_names", "records") == [
@@ -84,13 +100,21 @@ def test_every_file_gets_a_status_and_none_stops_the_job(deliver):
         ("d", "ok", None, 0),
         ("e", "ok", None, 1),
         ("f", "ok", None, 1),
+        ("g", "not_gzip", None, None),
     ]
-    assert rows_of(by_folder(delivery.rejects()), "folder") == [("a",), ("b",), ("c",)]
+    reasons = {"a": "empty", "b": "missing_columns", "c": "unknown_dataset", "e": "unclosed_quote", "g": "not_gzip"}
+    assert dict(rows_of(by_folder(delivery.rejects()), "folder", "reason")) == reasons
+
+
+def test_a_quote_inside_an_unquoted_field_is_plain_text(deliver):
+    content = 'comments,listing_id,date\na 5" screen,1,x\n"two\n""lines""",2,x\n'
+    rows = deliver({"reviews.csv.gz": content}).rows("reviews")
+    assert rows_of(rows, "listing_id", "comments") == [(1, 'a 5" screen'), (2, 'two\n"lines"')]
 
 
 def test_unknown_columns_are_kept_under_names_that_do_not_clash(deliver):
     wide, narrow = "listing_id,available,PRICE,,a.b\n1,t,p,q,r\n", "listing_id,available\n2,f"
-    raw = deliver({"a/calendar.csv": wide, "b/calendar.csv": narrow}).raw_table("calendar")
+    raw = deliver({"a/calendar.csv.gz": wide, "b/calendar.csv.gz": narrow}).raw_table("calendar")
     assert rows_of(raw, "listing_id", "price", "PRICE_", "unnamed", "a.b") == [
         (1, None, "p", "q", "r"),
         (2, None, None, None, None),
