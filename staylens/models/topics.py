@@ -29,6 +29,9 @@ _MIN_REVIEWS_PER_WORD = 5
 # A word has a tone if its reviews are off the mean by this many stars and this many standard errors.
 _MIN_TONE = 0.05
 _MIN_EVIDENCE = 3
+# Among a thousand words a few reach that by chance, so a topic needs one word that is beyond doubt.
+_MIN_TOPIC_EVIDENCE = 5
+_MIN_TOPIC_WORDS = 3
 # Clusters merge while the mean correlation between their words is at least this.
 _MIN_CORRELATION = 0.02
 _WORDS_SHOWN = 5
@@ -40,10 +43,11 @@ _TOPIC_SCHEMA = pa.schema(
 
 
 class Word(NamedTuple):
-    """A word of the vocabulary. ``tone`` is in stars, and 0 unless the evidence is clear."""
+    """A word of the vocabulary. ``tone`` is in stars and ``evidence`` in standard errors, or both are 0."""
 
     text: str
-    tone: float
+    tone: float = 0.0
+    evidence: float = 0.0
 
 
 def review_topics(places: DataFrame, reviews: DataFrame, vocabulary_size: int = 1000) -> DataFrame:
@@ -69,7 +73,11 @@ def discover_topics(sentences: DataFrame, vocabulary: list[Word]) -> list[list[W
     vectors = with_word_counts(sentences, [word.text for word in vocabulary], binary=True)
     correlations = np.nan_to_num(Correlation.corr(vectors, "counts").first()[0].toArray())
     clusters = ([vocabulary[index] for index in members] for members in _average_linkage(correlations))
-    return [words for words in clusters if len(words) > 1 and any(word.tone for word in words)]
+    return [
+        words
+        for words in clusters
+        if len(words) >= _MIN_TOPIC_WORDS and any(word.evidence >= _MIN_TOPIC_EVIDENCE for word in words)
+    ]
 
 
 def _vocabulary(comments: DataFrame, size: int) -> list[Word]:
@@ -85,8 +93,8 @@ def _vocabulary(comments: DataFrame, size: int) -> list[Word]:
     for row in common.take(size + len(stop_words)):
         if row.word not in stop_words:
             tone = row.rating - mean if row.rated else 0.0
-            is_clear = abs(tone) >= _MIN_TONE and abs(tone) * row.rated**0.5 >= _MIN_EVIDENCE * deviation
-            vocabulary.append(Word(row.word, tone if is_clear else 0.0))
+            evidence = abs(tone) * row.rated**0.5 / deviation if abs(tone) >= _MIN_TONE else 0.0
+            vocabulary.append(Word(row.word, tone, evidence) if evidence >= _MIN_EVIDENCE else Word(row.word))
     return vocabulary[:size]
 
 
