@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -100,7 +103,7 @@ def _mark_repeats(raw: DataFrame) -> DataFrame:
 
 def _offences(dataset: str, raw: DataFrame, marked: DataFrame, checks: dict[str, Column]) -> DataFrame:
     reasons = F.concat_ws(",", *(F.when(failed, reason) for reason, failed in checks.items()))
-    return marked.where(reasons != "").select(
+    return marked.where(reduce(operator.or_, checks.values())).select(
         F.lit(dataset).alias("dataset"),
         *([SOURCE_ROW] if SOURCE_ROW in raw.columns else []),
         F.col(LISTING_KEY[dataset]).alias("listing_id"),

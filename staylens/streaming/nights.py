@@ -54,6 +54,7 @@ class CurrentOccupancy(BatchwiseJob):
 
     A winning reading adds one night and takes back what it replaces: the night's earlier reading,
     or on its first reading all its rows in the calendar. Only listings in the batch are rewritten.
+    The calendar must therefore stay as it was when the job first started.
     """
 
     feed = "calendar_updates"

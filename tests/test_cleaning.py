@@ -1,5 +1,6 @@
 """The edges of cleaning and enrichment."""
 
+import json
 import logging
 
 import pytest
@@ -7,8 +8,9 @@ from pyspark.sql import functions as F
 
 from staylens.plans import cleaning, enrichment
 from staylens.plans.market import Market
+from staylens.quality.audit import offending_rows
 from tests.support.compare import rows_of
-from tests.support.markets import listing
+from tests.support.markets import listing, nights
 
 
 @pytest.mark.parametrize(
@@ -70,6 +72,14 @@ def test_malformed_dates_are_counted_or_fatal(make_market, caplog):
     assert cleaning.check_dates(raw.where("date IS NULL"), "calendar", strict=True) == 0
 
 
+def test_the_quarantine_keeps_raw_values_under_every_reason(make_market):
+    night = {"listing_id": 2, "date": "soon", "available": "T", "price": "12d"}
+    market = make_market(listings=[listing(1)], calendar=[night, *nights(1, "tf")])
+    found = rows_of(offending_rows(**market.extracts), "reason", "raw_values")
+    reasons = ["bad_date", "bad_flag", "bad_price", "unknown_listing"]
+    assert [(reason, json.loads(values)) for reason, values in found] == [(reason, night) for reason in reasons]
+
+
 @pytest.mark.parametrize(
     ("days", "rate"),
     [([], 0), ([None, "junk"], None), (["2024-01-01", "2024-01-20"], 2), (["2024-01-01", "2024-04-30"], 0.5)],

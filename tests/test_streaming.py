@@ -87,6 +87,20 @@ def test_an_ingest_batch_that_is_run_again_adds_no_rows(spark, market, tmp_path)
     assert rows_of(job.read()) == rows_of(market.calendar)
 
 
+def test_a_job_with_an_interval_keeps_up_without_restarts(spark, market, tmp_path):
+    job, inbox = ReviewStats(spark, str(tmp_path / "job")), tmp_path / "inbox"
+    inbox.mkdir()
+    query = job.start(read_inbox(spark, str(inbox), job.feed), interval="100 milliseconds")
+    try:
+        for number, batch in enumerate(["src_row <= 300", "src_row > 200"]):
+            market.raw(job.feed).where(batch).write.parquet(str(tmp_path / f"delivery_{number}"))
+            (tmp_path / f"delivery_{number}").rename(inbox / str(number))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(rows_of(job.read()), rows_of(run_sql(market.folder, "review_stats")))
+
+
 def test_alerts_compare_with_the_last_accepted_price(spark, make_market, tmp_path):
     readings = [(4, "100"), (5, "119"), (3, "999"), (5, "999"), (6, "junk"), (7, "100"), (8, "120"), (9, "96")]
     market = make_market(listing_updates=[read_on(day, listing(1, price)) for day, price in readings])
