@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.operators.skew import join_lookup
-from staylens.sources.scratch import materialize
+from staylens.sources.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,19 +19,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     logarithmic number of passes.
     """
     edges = materialize(_simplified(edges))
-    merges = []
-    while not edges.isEmpty():
-        merges.append(materialize(_choose_merges(edges, seed=len(merges))))
+    labels = merges = materialize(_choose_merges(edges, seed=0))
+    for seed in count(1):
         moved = edges
         for end in ("a", "b"):
-            moved = join_lookup(moved, merges[-1].toDF(end, f"new_{end}"), [end], sample_from=edges)
+            moved = join_lookup(moved, merges.toDF(end, f"new_{end}"), [end], sample_from=edges)
+        spent = {edges, merges} - {labels}
         edges = materialize(_simplified(moved.selectExpr("new_a AS a", "new_b AS b")))
-
-    labels = (merges.pop() if merges else edges).toDF("node", "component")
-    for merged in reversed(merges):
-        followed = join_lookup(merged, labels.toDF("into", "component"), ["into"], "left")
-        labels = followed.select("node", F.coalesce("component", "into").alias("component"))
-    return labels
+        release(*spent)
+        if edges.isEmpty():
+            break
+        merges = materialize(_choose_merges(edges, seed))
+        followed = join_lookup(labels, merges.toDF("into", "onward"), ["into"], "left")
+        earlier, labels = labels, materialize(followed.select("node", F.coalesce("onward", "into").alias("into")))
+        release(earlier)
+    release(edges)
+    return labels.toDF("node", "component")
 
 
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:

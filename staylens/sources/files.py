@@ -33,9 +33,13 @@ class SharedPath:
 
     def write_text(self, text: str) -> None:
         """Write a small UTF-8 file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Write a small file."""
         stream = self._system.create(self._path, True)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 

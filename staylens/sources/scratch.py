@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,14 +17,12 @@ from staylens.sources.files import TemporaryFolder
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, label: str, scope: ExitStack | None = None) -> str:
     """Make a new folder below ``spark.checkpoint.dir``, to last as long as its scope or the application."""
-    folder = TemporaryFolder(spark, _scratch_root(spark), f"staylens-{label}")
-    if scope := scope or _scope.get():
-        scope.callback(folder.discard)
-    return folder.path
+    return _new_folder(spark, label, scope).path
 
 
 @contextmanager
@@ -41,9 +40,24 @@ def materialize(frame: DataFrame) -> DataFrame:
     columns, and tells the optimizer its real size.
     """
     spark = frame.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = _new_folder(spark, "step")
+    frame.write.parquet(f"{folder.path}/rows")
+    table = spark.read.schema(frame.schema).parquet(f"{folder.path}/rows")
+    _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned, once nothing will read them again."""
+    for table in tables:
+        _table_folders.pop(table).discard()
+
+
+def _new_folder(spark: SparkSession, label: str, scope: ExitStack | None = None) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, _scratch_root(spark), f"staylens-{label}")
+    if scope := scope or _scope.get():
+        scope.callback(folder.discard)
+    return folder
 
 
 def _scratch_root(spark: SparkSession) -> str:
