@@ -10,7 +10,7 @@ never selected.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 
@@ -70,7 +70,10 @@ class _Page:
                 self._sums[box_of[node.parent]] += self.density[at] * self._eligible[at] / node.chars
 
     def densest(self) -> int:
-        return max(range(len(self.nodes)), key=self._sums.__getitem__)
+        """The node with the largest sum: within the titled articles or the main part, if the page declares any."""
+        scopes = self._outermost("article", self._has_title) or self._outermost("main", self._eligible.__getitem__)
+        candidates = (at for root in scopes or [0] for at in range(root, self.nodes[root].end))
+        return max(candidates, key=self._sums.__getitem__)
 
     def path(self, at: int) -> Iterator[int]:
         """A node and its ancestors, up to the body."""
@@ -114,13 +117,21 @@ class _Page:
         """Whether a sibling on the path to the heart is more of the same: a like box, or prose beside it."""
         node, model = self.nodes[other], self.nodes[step]
         wrapped = node.parent > 0 and self._eligible[step] <= 1.25 * self._eligible[heart]
-        if node.tag in _PROSE:
+        if node.tag in _PROSE and self.nodes[node.parent].tag not in _PROSE:
             return wrapped and 2 * node.link_chars <= node.chars or step == heart and self.density[other] >= threshold
         if (node.tag, node.style) != (model.tag, model.style) or 2 * node.link_chars > node.chars:
             return False
         named_alike = wrapped and (node.tag == "section" or bool(node.style))
         return named_alike or self.density[other] >= threshold and 4 * self._eligible[other] >= self._eligible[heart]
 
+    def _outermost(self, tag: str, qualifies: Callable[[int], object]) -> list[int]:
+        found, end = [], 0
+        for at, node in enumerate(self.nodes):
+            if node.tag == tag and at >= end:
+                found.append(at)
+                end = node.end
+        return list(filter(qualifies, found))
+
     def _children(self, parent: int) -> Iterator[int]:
         at = parent + 1
         while at < self.nodes[parent].end:

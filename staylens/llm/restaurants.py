@@ -77,7 +77,10 @@ def _draw_further_tables(
         too_many = odds * (1 - discount + appeal * (1 + odds) ** -discount) > others
         low, high = np.where(too_many, low, middle), np.where(too_many, middle, high)
     seated = appeal * odds * (1 + odds) ** -discount
-    mean = (-appeal * np.expm1(-discount * np.log1p(odds)) / discount).clip(1e-12, others)
-    spread = (1 - discount) * odds * (1 + odds) + seated * (1 + (1 - discount) * odds)
+    first_spread, growth = (1 - discount) * odds * (1 + odds), 1 + (1 - discount) * odds
+    spread = first_spread + seated * growth
+    skew = first_spread * (1 + 2 * odds) + seated * (growth**2 + first_spread)
+    mean = -appeal * np.expm1(-discount * np.log1p(odds)) / discount + seated * (skew / spread - growth) / (2 * spread)
+    mean = mean.clip(1e-12, others)
     trials = np.ceil(mean**2 * spread / (seated**2).clip(1e-100)).clip(np.ceil(mean), others).astype(np.int64)
     return random.binomial(trials, mean / trials)
