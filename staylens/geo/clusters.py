@@ -17,7 +17,7 @@ from staylens.geo.grid import AXES, CELL, cell_columns, squared_distance, within
 from staylens.operators.components import connected_components
 from staylens.operators.rows import first_rows, union_all
 from staylens.operators.skew import join_lookup
-from staylens.sources.scratch import materialize
+from staylens.sources.scratch import materialize, release
 
 # How many points of a cube are compared directly. A fuller cube is halved if they settle nothing.
 _WITNESSES = 24
@@ -35,12 +35,14 @@ def chain_groups(points: DataFrame, keys: Sequence[str], step_m: float) -> DataF
     side, cube = _cube_side(step), [*keys, *CELL]
     placed = materialize(points.withColumns(cartesian()).withColumns(cell_columns(side)))
     cubes = materialize(_summarise(placed, cube))
-    components = connected_components(_linked_cubes(placed, cubes, keys, side, step))
+    links = _linked_cubes(placed, cubes, keys, side, step)
+    components = connected_components(links.where("linked"))
     labelled = materialize(
         cubes.join(components.toDF("label", "component"), "label", "left").select(
             *cube, "label", "points", F.coalesce("component", "label").alias("component")
         )
     )
+    release(cubes, links, components)
     groups = labelled.groupBy("component").agg(
         F.min("label").alias("group_id"), F.sum("points").alias("group_size")
     )
@@ -77,6 +79,7 @@ def density_clusters(points: DataFrame, radius_m: float, min_points: int) -> Dat
             fringe.selectExpr("id", "if(cluster_id IS NULL, 'isolated', 'border')", "cluster_id")
         )
     )
+    release(placed, outer, cores)
     sizes = roles.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return join_lookup(roles, sizes, ["cluster_id"], "left").select(*roles.columns, "cluster_size")
 
@@ -95,7 +98,7 @@ def _summarise(points: DataFrame, cube: list[str]) -> DataFrame:
 
 
 def _linked_cubes(placed: DataFrame, cubes: DataFrame, keys: Sequence[str], side: float, step: float) -> DataFrame:
-    """The ``(a, b)`` labels of the cubes that hold two points at most ``step`` apart.
+    """A scratch table in which the ``(a, b)`` labels of cubes with two points at most ``step`` apart are ``linked``.
 
     A pair of cubes is settled if two witnesses are close enough, if the boxes are too far apart, or
     if every point is a witness. Otherwise both are halved and their parts are tried in turn, until
@@ -111,18 +114,21 @@ def _linked_cubes(placed: DataFrame, cubes: DataFrame, keys: Sequence[str], side
         .where("a < b")
     )
     members = join_lookup(placed, cubes.select(*keys, *CELL, "label"), [*keys, *CELL])
-    links = []
+    links, spent = [], []
     while True:
-        tried = materialize(_try_pairs(pairs, step))
-        links.append(tried.where("linked").select("a", "b"))
-        undecided = tried.where("NOT linked").join(links[-1], ["a", "b"], "left_anti")
+        tried = materialize(union_all([_try_pairs(pairs, step), *links]))
+        links = [tried.where("linked")]
+        undecided = tried.where("NOT linked").join(links[0].select("a", "b"), ["a", "b"], "left_anti")
         side /= 2
         if side < _SMALLEST_SIDE_M or undecided.isEmpty():
-            return union_all(links)
+            release(*spent)
+            return tried
         to_halve = undecided.selectExpr("explode(array(part_a, part_b)) AS label").distinct()
-        inside = join_lookup(materialize(members.select("label", "id", *AXES)), to_halve, ["label"], "left_semi")
-        inside = inside.withColumnRenamed("label", "whole").withColumns(cell_columns(side))
+        halved = materialize(join_lookup(members.select("label", "id", *AXES), to_halve, ["label"], "left_semi"))
+        inside = halved.withColumnRenamed("label", "whole").withColumns(cell_columns(side))
         parts = materialize(_summarise(inside, ["whole", *CELL]))
+        release(*spent)
+        spent = [tried, halved, parts]
         members = join_lookup(inside, parts.select("whole", *CELL, "label"), ["whole", *CELL])
         pairs = undecided
         for end in ("a", "b"):

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.operators.skew import SaltedRows, join_lookup
-from staylens.sources.scratch import materialize
+from staylens.sources.scratch import materialize, release
 
 log = logging.getLogger(__name__)
 
-_MAX_PASSES = 500
+_MAX_PASSES = 10_000
 
 
 class Side(NamedTuple):
@@ -28,17 +28,18 @@ class NotConvergedError(RuntimeError):
     """An iteration did not reach the accuracy asked of it."""
 
 
-def solve_bipartite(edges: DataFrame, left: Side, right: Side, allowance: float) -> DataFrame:
+def solve_bipartite(edges: DataFrame, left: Side, right: Side, allowance: float, relative: bool = False) -> DataFrame:
     """The ``value`` of each left node, such that at every node of either side
 
         diagonal * value - sum(weight * value at the other end of each edge) = target.
 
     ``edges`` holds each pair of keys once, with a positive ``weight``, and every diagonal exceeds
     the weights at its node. At each node the error is then provably no larger than the value that
-    the node would have if every target were ``allowance``.
+    the node would have if every target were ``allowance``. If that is ``relative``, each left equation is
+    met to within that share of its diagonal instead.
 
     The right values are eliminated, which halves the passes, and right nodes with a single edge
-    drop out of the iteration altogether.
+    drop out of the iteration altogether. The result is a scratch table, and the only one left behind.
     """
     rights = edges.groupBy(right.key).agg(
         right.diagonal.alias("far_diagonal"), right.target.alias("far_target"), F.count("*").alias("far_edges")
@@ -48,7 +49,7 @@ def solve_bipartite(edges: DataFrame, left: Side, right: Side, allowance: float)
     state = linked.groupBy(left.key).agg(
         (left.diagonal - F.expr(f"sum(if(far_edges = 1, {echo}, 0))")).alias("diagonal"),
         (left.diagonal - F.expr(f"sum({echo})")).alias("scale"),
-        (allowance * F.expr("1 + sum(weight / far_diagonal)")).alias("allowed"),
+        (allowance * (left.diagonal if relative else F.expr("1 + sum(weight / far_diagonal)"))).alias("allowed"),
         (left.target + F.expr("sum(weight * far_target / far_diagonal)")).alias("residual"),
         *(F.lit(0.0).alias(name) for name in ("value", "direction", "direction_image")),
     )
@@ -64,15 +65,20 @@ def solve_bipartite(edges: DataFrame, left: Side, right: Side, allowance: float)
             return materialize(nodes.join(back, left.key, "left").withColumn("image", image).drop("flow"))
 
         # Chronopoulos and Gear's ordering needs only one set of sums, and so one table, per pass.
-        state, last_energy, stride = materialize(state), None, 1.0
+        stored = state = materialize(state)
+        last_energy, stride = None, 1.0
         for passes in range(_MAX_PASSES):
             state = with_image(state)
+            release(stored)
+            stored = state
             worst, energy, curvature = state.selectExpr(
                 "max(abs(residual) / allowed)", "sum(residual * residual / scale)", "sum(image * residual / scale)"
             ).first()
             log.debug("After %s passes the worst residual is %s times its allowance", passes, worst)
             if worst is None or worst <= 1:
-                return state.select(left.key, "value")
+                solved = materialize(state.select(left.key, "value"))
+                release(stored, linked)
+                return solved
             carry = energy / last_energy if last_energy else 0.0
             last_energy, stride = energy, energy / (curvature - carry * energy / stride)
             state = _advance(state, carry, stride)

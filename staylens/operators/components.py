@@ -16,7 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after one of its nodes. Each pass merges every node into one nearby, and
     the graph shrinks by a steady factor whatever its shape. So even a long chain takes only a
-    logarithmic number of passes.
+    logarithmic number of passes. The result is a scratch table, and the only one that is left behind.
     """
     edges = materialize(_simplified(edges))
     labels = merges = materialize(_choose_merges(edges, seed=0))
@@ -30,19 +30,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if edges.isEmpty():
             break
         merges = materialize(_choose_merges(edges, seed))
-        followed = join_lookup(labels, merges.toDF("into", "onward"), ["into"], "left")
-        earlier, labels = labels, materialize(followed.select("node", F.coalesce("onward", "into").alias("into")))
+        followed = join_lookup(labels, merges.toDF("component", "onward"), ["component"], "left")
+        earlier, labels = labels, materialize(followed.selectExpr("node", "coalesce(onward, component) AS component"))
         release(earlier)
     release(edges)
-    return labels.toDF("node", "component")
+    return labels
 
 
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
-    """For each ``node``, the one it merges ``into``: that with the lowest hash within two steps of it."""
+    """For each ``node``, the ``component`` it merges into: that with the lowest hash within two steps of it."""
     around = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
 
     def lowest(choices: DataFrame, choice: str) -> DataFrame:
-        return choices.groupBy("node").agg(F.min_by(choice, F.xxhash64(choice, F.lit(seed))).alias("into"))
+        return choices.groupBy("node").agg(F.min_by(choice, F.xxhash64(choice, F.lit(seed))).alias("component"))
 
     one_step = lowest(around, "neighbour").toDF("neighbour", "beyond")
     return lowest(join_lookup(around, one_step, ["neighbour"]), "beyond")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staylens.operators.skew import fits_broadcast, join_lookup
 from staylens.sources.scratch import materialize
 
 # The session setting for the most 64-bit words that a sieve has. Each is one row of a broadcast table.
@@ -40,3 +43,18 @@ class KeySieve:
         """The rows whose ``key`` may be in the sieve, and those whose key surely is not."""
         marked = self.mark(rows, "_sieve_hit", *key)
         return marked.where("_sieve_hit").drop("_sieve_hit"), marked.where("NOT _sieve_hit").drop("_sieve_hit")
+
+
+def rows_among(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys are ``listed``. However long the list, the other rows are not shuffled."""
+    if not fits_broadcast(listed := listed.select(*keys)):
+        rows, _ = KeySieve(listed).split(rows, *keys)
+    return join_lookup(rows, listed, keys, "left_semi")
+
+
+def rows_outside(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys are not ``listed``. However long the list, only rows that may be on it are shuffled."""
+    if fits_broadcast(listed := listed.select(*keys)):
+        return join_lookup(rows, listed, keys, "left_anti")
+    doubtful, clear = KeySieve(listed).split(rows, *keys)
+    return clear.unionByName(join_lookup(doubtful, listed, keys, "left_anti"))

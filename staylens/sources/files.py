@@ -3,10 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def task_file_system(qualified_path: str) -> tuple[FileSystem, str]:
+    """For Python in a task, which cannot use Spark's file systems: PyArrow's for a path, and the path within it."""
+    return FileSystem.from_uri(quote(qualified_path, safe=":/@"))
+
+
 class SharedPath:
     """A path on HDFS, an object store or a local disk, resolved as Spark resolves it."""
 

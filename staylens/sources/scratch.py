@@ -33,7 +33,7 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``frame`` once into a scratch table and return that table.
 
     This cuts the lineage as a checkpoint does. Unlike a checkpoint, a table lets its readers prune
@@ -41,7 +41,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = _new_folder(spark, "step")
-    frame.write.parquet(f"{folder.path}/rows")
+    frame.write.parquet(f"{folder.path}/rows", partitionBy=list(partition_by) or None)
     table = spark.read.schema(frame.schema).parquet(f"{folder.path}/rows")
     _table_folders[table] = folder
     return table

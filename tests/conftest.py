@@ -67,3 +67,12 @@ def empty_folder(tmp_path_factory):
 def make_market(spark, tmp_path_factory):
     """Builds a market from lists of rows."""
     return lambda **tables: Market(spark, write_market(tmp_path_factory.mktemp("market"), **tables))
+
+
+@pytest.fixture
+def written(spark, monkeypatch):
+    """The frames that are written during a test."""
+    frames, frame_type = [], type(spark.range(0))
+    writer_of = frame_type.write.fget
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: frames.append(rows) or writer_of(rows)))
+    return frames

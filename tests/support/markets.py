@@ -20,6 +20,14 @@ TABLE_TYPES = {
     "extract_files": {"file_id": "bigint", "file_name": "string", "dataset": "string", "content": "string"},
     "neighbourhoods": {"neighbourhood_name": "string", "area": "string"},
     "holidays": {"holiday_date": "date", "holiday_name": "string"},
+    "price_trials": {
+        "src_row": "bigint",
+        "listing_id": "bigint",
+        "date": "string",
+        "lead_days": "int",
+        "price_factor": "double",
+        "booked": "boolean",
+    },
 }
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -57,7 +65,7 @@ AWKWARD_TEXTS = [
 
 
 def write_market(folder: Path, **tables: list[dict]) -> str:
-    """Write all eight tables; those not given are empty. ``src_row`` defaults to the row's position."""
+    """Write all tables; those not given are empty. ``src_row`` defaults to the row's position."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, types in TABLE_TYPES.items():
         rows = [{"src_row": number, **row} for number, row in enumerate(tables.get(name, []), start=1)]
@@ -163,6 +171,11 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         gone = draw.random() < 0.1
         return {**reading(), "delisted": gone, **({"id": some_id()} if gone else home())}
 
+    def offer():
+        factor = draw.choice([0.5, 1.0, 2.0])
+        booked = mostly(draw.random() < 0.8 / (1 + factor**3), None)
+        return {**night(), "price_factor": mostly(factor, None, math.nan, 0.0, -1.0, 125.0), "booked": booked}
+
     def delivered(dataset: str, make) -> list[tuple[str, str | None]]:
         header = list(COLUMN_TYPES[dataset])
         reordered = csv_text(header[::-1], [make() for _ in range(40)], "\r\n")
@@ -190,4 +203,5 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         ],
         "neighbourhoods": [{"neighbourhood_name": "North", "area": "Coast"}, {"neighbourhood_name": "South"}],
         "holidays": [{"holiday_date": date(2024, 12, day)} for day in (25, 25, 28)],
+        "price_trials": [offer() for _ in range(2000)],
     }

@@ -1,5 +1,6 @@
 """The general operators against brute force, with and without their hot-key handling."""
 
+import os
 import random
 import re
 
@@ -9,6 +10,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from staylens.operators import sieve
+from staylens.operators.bipartite import Side, solve_bipartite
 from staylens.operators.components import connected_components
 from staylens.operators.keys import assign_surrogate_keys
 from staylens.operators.ordered import OrderedGroups
@@ -16,6 +19,7 @@ from staylens.operators.quantiles import exact_quantile
 from staylens.operators.skew import HOT_KEY_SETTING, SaltedRows, hot_key_filter, join_lookup
 from staylens.operators.skyline import skyline
 from staylens.reports.nights import occupied_stretches
+from staylens.sources import scratch
 from tests.support.compare import physical_plan, rows_of
 from tests.support.markets import nights
 
@@ -134,3 +138,28 @@ def test_runs_of_days_cross_word_borders(make_market):
     stretches = occupied_stretches(make_market(calendar=calendar).calendar)
     lengths = [row[1:] for row in rows_of(stretches, "first_night", "nights", "nights_since_previous")]
     assert lengths == [(200, None), (62, 1), (1, 2), (1, 1)]
+
+
+@pytest.mark.parametrize("words", [1, 2**21], ids=["full sieve", "sparse sieve"])
+def test_sifted_joins_are_exact(crowded_spark, words):
+    session = crowded_spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(sieve.SIEVE_WORDS_SETTING, str(words))
+    rows = session.range(5000).selectExpr("nullif(id, 7) AS key")
+    listed = session.range(0, 6000, 7).selectExpr("int(nullif(id, 7)) AS key")
+    doubtful, _ = sieve.KeySieve(listed).split(rows, "key")
+    assert doubtful.count() == (5000 if words == 1 else 715)
+    assert rows_of(sieve.rows_among(rows, listed, ["key"])) == rows_of(rows.where("key % 7 = 0"))
+    assert rows_of(sieve.rows_outside(rows, listed, ["key"])) == rows_of(rows.where("NOT key % 7 <=> 0"))
+
+
+def test_loops_keep_a_fixed_number_of_scratch_tables(spark, tmp_path, monkeypatch):
+    most, make = [], scratch.TemporaryFolder
+    monkeypatch.setattr(scratch, "_scratch_root", lambda _: tmp_path.as_uri())
+    monkeypatch.setattr(scratch, "TemporaryFolder", lambda *at: most.append(len(os.listdir(tmp_path))) or make(*at))
+    chain = spark.range(200).selectExpr("id AS a", "id + 1 AS b")
+    scratch.release(connected_components(chain))
+    ladder = chain.selectExpr("a div 2 AS one", "b div 2 AS other", "1D AS weight")
+    sides = (Side(key, F.lit(2.5), F.max(key).cast("double")) for key in ("one", "other"))
+    scratch.release(solve_bipartite(ladder, *sides, allowance=0.1))
+    assert len(most) > 15 and max(most) <= 3 and not os.listdir(tmp_path)
