@@ -15,7 +15,8 @@ from staylens.reports.guests import place_reviews
 from staylens.sources.scratch import materialize
 
 _YEAR = 12
-_SEASON_YEARS = 4
+# A year's weight in the season halves in this many years.
+_SEASON_HALF_LIFE = 3
 # A month's weight in a neighbourhood's share halves in this many months.
 _SHARE_HALF_LIFE = 24
 # Growth is expected to slow: this much of last year's is carried forward, within these bounds.
@@ -46,11 +47,15 @@ def forecast_review_demand(places: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def market_forecast(history: np.ndarray) -> np.ndarray:
     """The market's next twelve monthly counts, from its consecutive earlier ones."""
-    years = min(len(history) // _YEAR, _SEASON_YEARS)
+    years = len(history) // _YEAR
     if not years:
         return np.full(_YEAR, history.mean() if len(history) else 0.0)
-    recent = history[-years * _YEAR :].reshape(years, _YEAR)
-    totals, season = recent.sum(axis=1), recent.sum(axis=0) + 1
+    by_year = np.pad(history, (-len(history) % _YEAR, 0), constant_values=np.nan).reshape(-1, _YEAR)
+    totals, weights = by_year[-years:].sum(axis=1), 0.5 ** (np.arange(len(by_year))[::-1] / _SEASON_HALF_LIFE)
+    # The months that the oldest year lacks are filled in at its own level, by the season of the whole years.
+    usual, oldest = by_year[-years:].sum(axis=0) + 1, by_year[0]
+    oldest[np.isnan(oldest)] = usual[np.isnan(oldest)] * np.nansum(oldest) / usual[~np.isnan(oldest)].sum()
+    season = weights @ by_year + 1
     growth = (totals[-1] + _GROWTH_PRIOR) / (totals[-2] + _GROWTH_PRIOR) if years > 1 else 1.0
     return totals[-1] * np.clip(growth**_GROWTH_DAMPING, *_GROWTH_BOUNDS) * season / season.sum()
 

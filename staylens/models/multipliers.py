@@ -2,136 +2,87 @@
 
 A listing's fitted price is its neighbourhood's multiplier times its home type's base price, such
 that fitted and actual prices add up alike in every neighbourhood and every home type. Given the
-base prices, the multipliers follow by one division, so only the base prices are iterated on.
+base prices, the multipliers follow by one division, so only the base prices are iterated on. Each
+Newton step on their logarithms is a linear system on the graph of home types and neighbourhoods,
+and is solved on tables at any size.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.operators.bipartite import NotConvergedError
+from staylens.operators.bipartite import NotConvergedError, Side, solve_bipartite
 from staylens.operators.components import connected_components
-from staylens.operators.keys import assign_surrogate_keys
 from staylens.operators.rows import filter_not_null
 from staylens.operators.skew import join_lookup
-from staylens.sources.scratch import materialize
+from staylens.session import run_together
+from staylens.sources.scratch import materialize, release
 
-_PLACE = ["neighbourhood_name"]
-_MAX_PASSES = 2000
-# Newton's error is about the square of its last step.
-_LAST_NEWTON_STEP = 1e-3
-_SCALING_ERROR = 1e-6
+_PLACE = "neighbourhood_name"
+_MAX_STEPS = 200
+# Weak links between home types magnify a misfit in their sums many times over, so it has to be tiny.
+_MISFIT = 1e-9
+# The scale of each connected set is free. This much more on the diagonal keeps its system solvable.
+_RIDGE = 1e-11
 
 
-def neighbourhood_price_multipliers(listings: DataFrame, max_dense_types: int = 1000) -> DataFrame:
-    """The multiplier of each neighbourhood, averaging 1 over the listings it can be compared with.
-
-    Markets have a few dozen home types, whose base prices Newton's method finds in a handful of
-    passes. Beyond ``max_dense_types`` its matrix is too large, and they are scaled as a table.
-    """
+def neighbourhood_price_multipliers(listings: DataFrame) -> DataFrame:
+    """The multiplier of each neighbourhood, averaging 1 over the listings it can be compared with."""
     used = filter_not_null(listings, "neighbourhood_cleansed", "room_type", "accommodates").where("price > 0")
-    home = F.struct("room_type", "accommodates").alias("home")
-    cells = materialize(
-        used.groupBy(F.col("neighbourhood_cleansed").alias("neighbourhood_name"), home).agg(
-            F.count("*").alias("listings"), F.sum("price").alias("paid")
-        )
+    home = F.concat_ws(" ", "accommodates", "room_type").alias("home")
+    cells = used.groupBy(F.col("neighbourhood_cleansed").alias(_PLACE), home)
+    cells = materialize(cells.agg(F.count("*").alias("listings"), F.sum("price").alias("paid")))
+    anchors = cells.groupBy(_PLACE).agg(F.min("home").alias("a"))
+    fitted, components = run_together(
+        cells.sparkSession,
+        lambda: _fit(cells),
+        lambda: connected_components(join_lookup(cells, anchors, [_PLACE]).selectExpr("a", "home AS b")),
     )
-    homes = cells.groupBy("home").agg(
-        F.sum("paid").alias("home_paid"), F.expr("sum(paid) / sum(listings) AS base")
+    places = fitted.groupBy(_PLACE).agg(
+        F.min("home").alias("node"), F.sum("listings").alias("listings"), F.max("multiplier").alias("multiplier")
     )
-    homes = materialize(assign_surrogate_keys(homes, "home", "home_no"))
-    cells = materialize(join_lookup(cells, homes.select("home", "home_no"), ["home"]).drop("home"))
-    solve = _bases_by_newton if 0 < homes.count() <= max_dense_types else _bases_by_scaling
-    places = materialize(_multipliers(cells, solve(cells, homes)))
+    places = join_lookup(places, components, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
+    places = materialize(places)
     means = places.groupBy("component").agg(F.expr("sum(listings * multiplier) / sum(listings) AS mean"))
     scaled = join_lookup(places, means, ["component"])
-    return scaled.selectExpr(*_PLACE, "listings", "multiplier / mean AS price_multiplier")
-
-
-def _multipliers(cells: DataFrame, bases: DataFrame) -> DataFrame:
-    """The multipliers that fit ``(home_no, base, component)`` exactly."""
-    return (
-        join_lookup(cells, bases, ["home_no"])
-        .groupBy(*_PLACE, "component")
-        .agg(F.sum("listings").alias("listings"), F.expr("sum(paid) / sum(listings * base) AS multiplier"))
-    )
-
-
-def _bases_by_newton(cells: DataFrame, homes: DataFrame) -> DataFrame:
-    paid, bases = np.array([(row.home_paid, row.base) for row in homes.orderBy("home_no").collect()]).T
-    mix = F.collect_list(F.struct("home_no", "listings")).alias("mix")
-    mixes = materialize(cells.groupBy(*_PLACE).agg(F.sum("paid").alias("paid"), mix).drop(*_PLACE))
-    for _ in range(_MAX_PASSES):
-        overlap = _overlap(mixes, bases)
-        components = _components(overlap > 0)
-        fitted = overlap.sum(axis=1)
-        np.fill_diagonal(overlap, 0)
-        hessian = np.diag(overlap.sum(axis=1)) - overlap
-        # Each component's scale is free, so its first home type is held still.
-        free = components != np.arange(len(bases))
-        step = np.zeros(len(bases))
-        step[free] = np.linalg.solve(hessian[np.ix_(free, free)], (paid - fitted)[free])
-        # Shortening a step by this factor guarantees progress, and hardly touches a small one.
-        length = np.ptp(step)
-        bases = bases * np.exp(step * (math.log1p(length) / length if length else 1))
-        if length < _LAST_NEWTON_STEP:
-            solved = {"home_no": np.arange(1, len(bases) + 1), "base": bases, "component": components}
-            return cells.sparkSession.createDataFrame(pa.table(solved))
-    raise NotConvergedError(f"The base prices did not settle within {_MAX_PASSES} passes")
-
-
-def _overlap(mixes: DataFrame, bases: np.ndarray) -> np.ndarray:
-    """The Gram matrix of the home types' shares of fitted revenue, over neighbourhoods by revenue."""
-
-    def partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gram = np.zeros((len(bases), len(bases)))
-        for batch in batches:
-            home_no, listings = (column.to_numpy() for column in batch["mix"].flatten().flatten())
-            fitted = np.zeros((batch.num_rows, len(bases)))
-            fitted[batch["mix"].value_parent_indices().to_numpy(), home_no - 1] = listings * bases[home_no - 1]
-            shares = fitted / fitted.sum(axis=1, keepdims=True)
-            gram += (shares.T * batch["paid"].to_numpy()) @ shares
-        entries = np.flatnonzero(gram)
-        yield pa.record_batch([entries, gram.flat[entries]], names=["entry", "value"])
-
-    sums = mixes.mapInArrow(partial_sums, "entry bigint, value double").groupBy("entry").sum("value")
-    overlap = np.zeros((len(bases), len(bases)))
-    for entry, value in sums.collect():
-        overlap.flat[entry] = value
-    return overlap
-
-
-def _components(adjacent: np.ndarray) -> np.ndarray:
-    """The smallest index that each index is connected to."""
-    labels = np.arange(len(adjacent))
-    while True:
-        lowered = np.where(adjacent, labels, labels[:, None]).min(axis=1)
-        if (lowered == labels).all():
-            return labels
-        labels = lowered[lowered]
-
-
-def _bases_by_scaling(cells: DataFrame, homes: DataFrame) -> DataFrame:
-    """Iterative proportional fitting, until its rate of progress shows that little is left to do."""
-    anchors = cells.groupBy(*_PLACE).agg(F.min("home_no").alias("a"))
-    components = connected_components(join_lookup(cells, anchors, _PLACE).selectExpr("a", "home_no AS b"))
-    labelled = homes.join(components.toDF("home_no", "component"), "home_no", "left")
-    bases = materialize(labelled.selectExpr("home_no", "base", "coalesce(component, home_no) AS component"))
-    last_change = 0.0
-    for _ in range(_MAX_PASSES):
-        fitted = join_lookup(cells, _multipliers(cells, bases).select(*_PLACE, "multiplier"), _PLACE)
-        refitted = fitted.groupBy("home_no").agg(F.expr("sum(paid) / sum(listings * multiplier) AS refit"))
-        moved = materialize(bases.join(refitted, "home_no"))
-        bases = moved.selectExpr("home_no", "refit AS base", "component")
-        change = moved.selectExpr("max(abs(ln(refit / base)))").first()[0] or 0.0
-        # Changes shrink geometrically, so those still to come add up to about change² / shrinkage.
-        if change < _SCALING_ERROR**2 or change * change <= _SCALING_ERROR * min(last_change - change, 1e-3):
-            return bases
-        last_change = change
-    raise NotConvergedError(f"The base prices did not settle within {_MAX_PASSES} passes")
+    return scaled.selectExpr(_PLACE, "listings", "multiplier / mean AS price_multiplier")
+
+
+def _fit(cells: DataFrame) -> DataFrame:
+    """The cells with their ``base``, ``multiplier`` and ``fitted`` sum. It starts from a fit of the logarithms."""
+    start = _solve(cells, weight="paid", surplus="paid * ln(paid / listings)", allowance=1e-6)
+    fitted = _moved(cells.withColumn("base", F.lit(1.0)), start, share=1.0)
+    for _ in range(_MAX_STEPS):
+        misfits = fitted.groupBy("home").agg(F.expr("abs(sum(paid) / sum(fitted) - 1) AS misfit"))
+        misfit = misfits.agg(F.max("misfit")).first()[0] or 0.0
+        if misfit <= _MISFIT:
+            return fitted
+        allowance = max(min(misfit, 1) ** 2 / 100, _MISFIT / 2)
+        step = _solve(fitted, weight="fitted", surplus="paid - fitted", allowance=allowance)
+        # Shortening a step by this share guarantees progress, and hardly touches a small one.
+        length = step.selectExpr("max(value) - min(value)").first()[0]
+        spent, fitted = fitted, _moved(fitted, step, math.log1p(length) / length if length > 0.5 else 1.0)
+        release(spent)
+    raise NotConvergedError(f"The base prices did not settle within {_MAX_STEPS} steps")
+
+
+def _solve(cells: DataFrame, weight: str, surplus: str, allowance: float) -> DataFrame:
+    """The change in each home type's log base price that takes up the cells' ``surplus``."""
+    edges = cells.selectExpr(_PLACE, "home", f"{weight} AS weight", f"{surplus} AS surplus")
+    home = Side("home", F.sum("weight") * (1 + _RIDGE), F.sum("surplus"))
+    place = Side(_PLACE, F.sum("weight"), -F.sum("surplus"))
+    return solve_bipartite(edges, home, place, allowance, relative=True)
+
+
+def _moved(cells: DataFrame, step: DataFrame, share: float) -> DataFrame:
+    """Move the base prices by a ``share`` of the step, which is then released, and fit the multipliers to them."""
+    based = join_lookup(cells, step, ["home"])
+    based = based.selectExpr(_PLACE, "home", "listings", "paid", f"base * exp({share}D * value) AS base")
+    multipliers = based.groupBy(_PLACE).agg(F.expr("sum(paid) / sum(listings * base) AS multiplier"))
+    refitted = join_lookup(based, multipliers, [_PLACE], sample_from=cells)
+    refitted = materialize(refitted.selectExpr("*", "listings * base * multiplier AS fitted"))
+    release(step)
+    return refitted

@@ -1,115 +1,167 @@
 """Advice on the nightly price that would earn a listing the most.
 
-Dear nights sell better than cheap ones, because hosts raise prices in high season, and dear homes
-are simply better homes. So the response to price is learned from neither, but from a listing's
-premium: how far its prices over the whole year lie above those of like homes in the same place.
-This is still observational. Quality that no column shows makes demand look less sensitive than it
-is, which is why advice stays close to the present price and within the premiums seen in the market.
+A calendar cannot show how bookings respond to price, because hosts raise prices when demand is
+high. So the response is learned from a price experiment, in which each offer's price was drawn by
+lot. That makes it independent of the listing, the date and the lead time alike.
+
+The market gives the shape of the demand curve. Like homes in the same place say how much a listing's
+guests are likely to pay, and its own offers correct that. A listing without offers goes by its peers.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.scoring import monthly_revenue
-from staylens.models.features import home_features, rating_features
-from staylens.models.regression import is_held_out, logistic, predict_by_place, smoothed_log_odds
-from staylens.plans.enrichment import count_occupied
-from staylens.session import run_together
+from staylens.models import demand
+from staylens.models.features import home_features, price_features, rating_features
+from staylens.models.regression import is_held_out, predict_by_place
+from staylens.operators.rows import filter_not_null
+from staylens.session import shuffle_partitions
 from staylens.sources.scratch import materialize
+from staylens.sources.shipping import ship_package
 
-# A calendar teaches something only if it is this long, and neither blocked nor empty throughout.
-_MIN_NIGHTS = 30
-# Premiums outside these quantiles are too rare to learn from or to advise.
-_USUAL_PREMIUMS = [0.05, 0.95]
-# The response must lie this many standard errors below zero to be acted on.
-_MIN_EVIDENCE = 2
+# Bookings must fall with the price by this many standard errors for any advice to be given.
+_MIN_EVIDENCE = 3
+_CEILING_SPREADS = np.geomspace(0.03, 0.8, 9)
+_INTEREST_SPREADS = np.array([0.06, 0.13, 0.25])
+_DESCRIPTION = (
+    *("price", "room_type", "accommodates", "bedrooms", "bathrooms", "review_scores_rating"),
+    *("neighbourhood_cleansed", "latitude", "longitude"),
+)
+_ADVICE = "best_factor double, list_price_chance double, advised_chance double, predicted_bookings double"
 
 
-def price_evidence(listings: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per cleaned listing: its price and demand, and how both differ from those of like homes.
+def optimal_nightly_price(listings: DataFrame, trials: DataFrame, max_step_percent: int = 20) -> DataFrame:
+    """One row for each cleaned listing with an id.
 
-    ``premium`` is the logarithm of its price over theirs, ``demand`` the log-odds of its occupancy,
-    and ``expected_demand`` theirs. Only listings marked ``teaches`` and not ``held_out`` are learned from.
+    ``advised_price`` maximises the expected revenue of an offered night, and is ``extrapolated`` if the
+    experiment tried no such multiple of the list price. ``next_price`` is a cautious step towards it.
+    Without advice, ``reason`` is ``no_price``, ``no_price_response`` (the experiment shows none) or
+    ``no_maximum`` (revenue still rises at a tenth or at ten times the list price).
+
+    A fifth of all nights is kept out of the fit. ``predicted_bookings`` can be held against their real ones.
     """
-    booked = calendar.groupBy(F.col("listing_id").alias("id")).agg(
-        F.count("*").alias("nights"),
-        count_occupied().alias("occupied"),
-        F.expr("exp(avg(ln(price))) AS quoted_price"),
+    factor = F.col("price_factor")
+    offers = filter_not_null(trials, "listing_id", "booked").where(
+        factor.between(demand.LOWEST_FACTOR, demand.HIGHEST_FACTOR)
     )
-    nights, occupied = F.col("nights"), F.col("occupied")
-    derived = {
-        "current_price": F.coalesce("quoted_price", "price"),
-        "demand": smoothed_log_odds(occupied, nights),
-        "teaches": ((nights >= _MIN_NIGHTS) & occupied.between(1, nights - 1)).eqNullSafe(True),
-        "held_out": is_held_out("id"),
-    }
-    features = {**home_features(), **rating_features()}
-    place = ["neighbourhood_cleansed", "latitude", "longitude"]
-    joined = listings.drop(*booked.columns[1:]).join(booked, "id", "left")
-    rows = joined.withColumns({**derived, **features}).select("id", *place, *derived, *features)
-    rows = materialize(rows.where("current_price > 0"))
-
-    def of_like_homes(measure: Column, name: str) -> DataFrame:
-        label = F.when(F.expr("teaches AND NOT held_out"), measure)
-        return predict_by_place(rows, label, {name: F.col(name) for name in features}, ["id"]).toDF("id", name)
-
-    prices, demands = run_together(
-        listings.sparkSession,
-        lambda: of_like_homes(F.ln("current_price"), "expected_log_price"),
-        lambda: of_like_homes(F.col("demand"), "expected_demand"),
+    tried = offers.agg(F.min(factor), F.max(factor), F.expr(_falls_with_price()))
+    lowest, highest, responds = tried.first()
+    rows = materialize(_with_outcomes(filter_not_null(listings, "id"), offers))
+    responds = responds and not rows.where("size(training) > 1").isEmpty()
+    advised = _with_advice(rows) if responds else rows.withColumn("fit", F.lit(None).cast(f"struct<{_ADVICE}>"))
+
+    reason = (
+        F.when(~(F.col("price") > 0).eqNullSafe(True), "no_price")
+        .when(F.lit(not responds), "no_price_response")
+        .when(F.isnull("fit.best_factor"), "no_maximum")
+    )
+    price, best, step = F.col("price"), F.when(reason.isNull(), F.col("fit.best_factor")), max_step_percent / 100
+    return advised.select(
+        "id",
+        F.when(best > 1.005, "raise").when(best < 0.995, "lower").when(best > 0, "hold").alias("advice"),
+        reason.alias("reason"),
+        price.alias("current_price"),
+        (price * best).alias("advised_price"),
+        F.when(best > 0, price * F.least(F.greatest(best, F.lit(1 - step)), F.lit(1 + step))).alias("next_price"),
+        (~best.between(F.lit(lowest), F.lit(highest))).alias("extrapolated"),
+        F.when(best > 0, price * F.col("fit.list_price_chance")).alias("current_revenue_per_offer"),
+        (price * best * F.col("fit.advised_chance")).alias("expected_revenue_per_offer"),
+        F.expr("aggregate(training.offers, 0L, (sum, more) -> sum + more) AS training_offers"),
+        F.expr("aggregate(held_out.offers, 0L, (sum, more) -> sum + more) AS held_out_offers"),
+        F.expr("aggregate(held_out.taken, 0L, (sum, more) -> sum + more) AS held_out_bookings"),
+        "fit.predicted_bookings",
     )
-    compared = rows.join(prices, "id").join(demands, "id")
-    premium = "ln(current_price) - expected_log_price AS premium"
-    return materialize(compared.selectExpr("id", *derived, premium, "expected_demand"))
 
 
-def optimal_nightly_price(listings: DataFrame, calendar: DataFrame, max_change_percent: int = 20) -> DataFrame:
-    """For each priced listing, the price within ``max_change_percent`` that is expected to earn most.
+def _falls_with_price() -> str:
+    pair = "double(booked), ln(price_factor)"
+    fit = f"regr_r2({pair})"
+    return f"regr_slope({pair}) < 0 AND {fit} * count(*) >= {_MIN_EVIDENCE**2}"
 
-    The log-odds of a night being taken change by ``price_response`` for each whole multiple of the
-    going price that is added. Every listing's curve passes through its own price and occupancy.
-    ``at_limit`` marks advice that a bound cut short. Without clear evidence that higher prices
-    cost bookings, the advice is to hold and the response is null.
-    """
-    evidence = price_evidence(listings, calendar)
-    training = evidence.where("teaches AND NOT held_out")
-    low, high = training.approxQuantile("premium", _USUAL_PREMIUMS, 1e-4) or (0.0, 0.0)
-    response = _price_response(training.where(F.col("premium").between(low, high)))
-
-    # The allowed changes in whole percent. A listing with an unusual premium may only move inwards.
-    reach = max_change_percent if response else 0
-    floor = f"int(ceil(greatest(-{reach}, least(0, 100 * expm1({low}D - premium)))))"
-    ceiling = f"int(floor(least({reach}, greatest(0, 100 * expm1({high}D - premium)))))"
-    allowed = evidence.withColumn("changes", F.expr(f"sequence({floor}, {ceiling})"))
-
-    def occupancy(change: Column) -> Column:
-        shift = F.exp("premium") * (change / 100) * response if response else 0
-        return 100 * logistic(F.coalesce("demand", "expected_demand") + shift)
-
-    options = F.transform("changes", lambda c: F.struct((100 + c) * occupancy(c), c.alias("change")))
-    change, price = F.col("change"), F.col("current_price")
-    advised = price * (1 + change / 100)
-    return allowed.withColumn("change", F.array_max(options).change).select(
-        "id",
-        F.when(change > 0, "raise").when(change < 0, "lower").otherwise("hold").alias("advice"),
-        price,
-        advised.alias("advised_price"),
-        (price / F.exp("premium")).alias("going_price"),
-        occupancy(F.lit(0)).alias("current_occupancy"),
-        occupancy(change).alias("expected_occupancy"),
-        monthly_revenue(price, occupancy(F.lit(0))).alias("current_monthly_revenue"),
-        monthly_revenue(advised, occupancy(change)).alias("expected_monthly_revenue"),
-        F.lit(response).cast("double").alias("price_response"),
-        F.expr("change IN (array_min(changes), array_max(changes)) AS at_limit"),
+
+def _with_outcomes(listings: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each listing with its ``training`` and ``held_out`` offers, counted by factor in whole percent."""
+    factor = F.round("price_factor", 2).alias("factor")
+    keys = [F.col("listing_id").alias("id"), factor, is_held_out("listing_id", "date").alias("held")]
+    counted = offers.groupBy(*keys).agg(F.count("*").alias("offers"), F.count_if("booked").alias("taken"))
+    listed = "sort_array(collect_list(struct(factor, offers, taken)) FILTER (WHERE {})) AS {}"
+    outcomes = counted.groupBy("id").agg(
+        F.expr(listed.format("NOT held", "training")), F.expr(listed.format("held", "held_out"))
     )
+    rows = _spread_out(listings.select("id", *_DESCRIPTION).join(outcomes, "id", "left"))
+    return rows.withColumns({name: F.coalesce(name, F.array()) for name in ("training", "held_out")})
+
+
+def _spread_out(rows: DataFrame) -> DataFrame:
+    """The rows are small but dear to evaluate, so they are not left to be packed into few tasks."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), "id")
+
+
+def _features() -> dict[str, Column]:
+    return {**home_features(), **rating_features(), **price_features()}
+
+
+def _with_advice(rows: DataFrame) -> DataFrame:
+    ship_package(rows.sparkSession)
+    rows = rows.withColumn("centre", F.lit(0.0))
+    market = _fit_prior(rows, np.linspace(-2, 2, 21), np.ones(1), np.linspace(0.1, 0.9, 5))
+    rows, near = _centred_on_peers(rows, market), np.linspace(-0.09, 0.09, 7)
+    prior = _fit_prior(rows, near, 0.9 + 2 * near, market.interest + near[::2])
+
+    @F.pandas_udf(_ADVICE)
+    def advise(training: pd.Series, held_out: pd.Series, centre: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(partial(_advise, prior), training, held_out, centre), dtype=float)
+
+    return rows.withColumn("fit", advise("training", "held_out", "centre"))
+
+
+def _centred_on_peers(rows: DataFrame, prior: demand.Prior) -> DataFrame:
+    """Replace each ``centre`` with the log ceiling that like homes in the same place point to."""
+
+    @F.pandas_udf("double")
+    def own_ceiling(training: pd.Series, centre: pd.Series) -> pd.Series:
+        beliefs = (demand.Demand(_tuples(outcomes), prior, expected) for outcomes, expected in zip(training, centre))
+        return pd.Series([belief.own_log_ceiling() for belief in beliefs], dtype=float)
+
+    label = F.when(F.size("training") > 1, own_ceiling("training", "centre"))
+    predicted = predict_by_place(rows, label, _features(), rows.drop("centre").columns)
+    return materialize(_spread_out(predicted.withColumnRenamed("prediction", "centre")))
+
+
+def _fit_prior(rows: DataFrame, shifts: np.ndarray, stretches: np.ndarray, interests: np.ndarray) -> demand.Prior:
+    """Of the priors with these values, that under which all training offers together are likeliest."""
+    choices = (np.arange(len(demand.STEEPNESSES)), shifts, stretches, _CEILING_SPREADS, interests, _INTEREST_SPREADS)
+    shape = tuple(map(len, choices))
+    over_interests = np.vstack(demand.normal_weights(demand.INTERESTS, interests[:, None], _INTEREST_SPREADS)).T
+
+    def add_up(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(np.prod(shape))
+        for centre, outcomes in (row for batch in batches for row in zip(batch.centre, batch.training)):
+            expected = np.add.outer(shifts, stretches * centre).reshape(-1, 1)
+            over_ceilings = demand.normal_weights(demand.LOG_CEILINGS, expected, _CEILING_SPREADS)
+            total += np.log(np.vstack(over_ceilings) @ demand.likelihoods(_tuples(outcomes)) @ over_interests).ravel()
+        yield pd.DataFrame({"choice": np.arange(len(total)), "evidence": total})
+
+    evidence = rows.where("size(training) > 0").select("centre", "training")
+    evidence = evidence.mapInPandas(add_up, "choice long, evidence double").groupBy("choice").sum("evidence")
+    best = np.unravel_index(evidence.orderBy(F.desc("sum(evidence)"), "choice").first().choice, shape)
+    return demand.Prior(*(values[at].item() for values, at in zip(choices, best)))
+
+
+def _advise(prior: demand.Prior, training: Iterable[dict], held_out: Iterable[dict], centre: float) -> tuple:
+    chances = demand.Demand(_tuples(training), prior, centre).chances()
+    best = (demand.FACTORS * chances).argmax()
+    predicted = sum(offers * np.interp(factor, demand.FACTORS, chances) for factor, offers, _ in _tuples(held_out))
+    inside = 0 < best < len(chances) - 1
+    return demand.FACTORS[best] if inside else None, np.interp(1, demand.FACTORS, chances), chances[best], predicted
 
 
-def _price_response(training: DataFrame) -> float | None:
-    """The slope of unexplained demand on relative price, if it is clearly negative."""
-    pair = "demand - expected_demand, exp(premium)"
-    count, slope, fit = training.selectExpr("count(*)", f"regr_slope({pair})", f"regr_r2({pair})").first()
-    if count < 3 or slope is None or fit is None or slope >= 0:
-        return None
-    return slope if fit * (count - 2) >= _MIN_EVIDENCE**2 * (1 - fit) else None
+def _tuples(outcomes: Iterable[dict]) -> demand.Outcomes:
+    return [(outcome["factor"], outcome["offers"], outcome["taken"]) for outcome in outcomes]

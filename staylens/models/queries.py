@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.changes.merge import refreshed_calendar
 from staylens.models import bookings, forecast, listings, multipliers, pricing, reputation, segments, text, topics
 from staylens.plans.market import Market
 
@@ -54,10 +53,9 @@ def predict_booking_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def optimal_nightly_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nightly price expected to earn each listing the most, going by the latest reading of every night."""
+    """The nightly price expected to earn each listing the most, going by the market's price experiment."""
     market = Market(spark, data_dir)
-    calendar = refreshed_calendar(market.calendar, market.raw("calendar_updates"))
-    return pricing.optimal_nightly_price(market.listings, calendar)
+    return pricing.optimal_nightly_price(market.listings, market.raw("price_trials"))
 
 
 def forecast_review_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,9 +23,9 @@ _STREET_DEGREES = 0.005
 _PLACE_PRIORS = {"district": 3, "neighbourhood": 2, "street": 20}
 
 
-def is_held_out(key: str) -> Column:
+def is_held_out(*key: str) -> Column:
     """True for a fixed fifth of all ids. Their labels are kept out of training, to measure a model by."""
-    return F.pmod(F.xxhash64(key), F.lit(_HELD_OUT_ONE_IN)) == 0
+    return F.pmod(F.xxhash64(*key), F.lit(_HELD_OUT_ONE_IN)) == 0
 
 
 def clamp(number: Column, low: float, high: float) -> Column:

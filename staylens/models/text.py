@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.ml.feature import CountVectorizerModel, Normalizer, RegexTokenizer
+from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, RegexTokenizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +15,11 @@ from staylens.sources.scratch import materialize
 # Scripts that are written without spaces are split into single characters.
 _UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
 _WORD = rf"[a-z]++(?![^\x00-\x7f])|(?=[^\x00-\x60])(?:[{_UNSPACED}]|[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++)"
-_MIN_REVIEWS_PER_WORD = 3
-_RIDGE = 0.01
+# The penalty on the words' weights is worth this many reviews, so it fades as evidence mounts. It is mostly
+# on their absolute size, which silences chance words and hardly shrinks a rare word that matters.
+_PENALTY_REVIEWS = 1.0
+_ABSOLUTE_SHARE = 0.95
+_PASSES = 30
 
 
 def star_rating() -> Column:
@@ -32,29 +33,28 @@ def with_words(rows: DataFrame, text: str) -> DataFrame:
     return RegexTokenizer(inputCol=text, outputCol="words", pattern=_WORD, gaps=False).transform(rows)
 
 
-def with_word_counts(rows: DataFrame, vocabulary: Sequence[str], binary: bool = False) -> DataFrame:
-    """Add the sparse vector ``counts`` of those ``words`` that are in the vocabulary."""
-    counter = CountVectorizerModel.from_vocabulary(list(vocabulary), "words", "counts", binary=binary)
-    return counter.transform(rows)
-
-
-def predict_review_rating(reviews: DataFrame, vocabulary_size: int = 2000) -> DataFrame:
+def predict_review_rating(reviews: DataFrame, hash_bits: int = 20) -> DataFrame:
     """A rating for every cleaned review, learned from the comments of those that carry one.
 
-    This is ridge regression on the most widespread words. Its normal equations take one pass over
-    the reviews, where a gradient method would take dozens and need them cached.
+    This is an elastic net on the TF-IDF of every word, however rare, hashed into ``2 ** hash_bits`` weights.
     """
     kept = ["id", "rating", "held_out"]
     split = filter_not_null(reviews, "id").withColumns({"rating": star_rating(), "held_out": is_held_out("id")})
-    rows = materialize(with_words(split, "comments").select(*kept, "words"))
-    teaches = F.expr("rating IS NOT NULL AND NOT held_out")
-    spread = rows.where(teaches).select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    common = spread.where(F.col("count") >= _MIN_REVIEWS_PER_WORD).orderBy(F.desc("count"), "word")
-    vocabulary = [row.word for row in common.take(vocabulary_size)]
-    if not vocabulary:
-        mean = rows.where(teaches).agg(F.avg("rating")).first()[0] or (rules.MIN_STARS + rules.MAX_STARS) / 2
-        return rows.select(*kept, F.lit(mean).alias("predicted_rating"))
-    vectors = Normalizer(inputCol="counts", outputCol="features").transform(with_word_counts(rows, vocabulary))
-    model = LinearRegression(labelCol="rating", solver="normal", regParam=_RIDGE).fit(vectors.where(teaches))
-    stars = clamp(F.col("prediction"), rules.MIN_STARS, rules.MAX_STARS)
-    return model.transform(vectors).select(*kept, stars.alias("predicted_rating"))
+    hashed = F.expr(f"transform(words, word -> string(pmod(hash(word), {1 << hash_bits}))) AS hashes")
+    rows = materialize(with_words(split, "comments").select(*kept, hashed))
+    training = rows.where("rating IS NOT NULL AND NOT held_out")
+    examples, mean, worded = training.selectExpr("count(*)", "avg(rating)", "any(size(hashes) > 0)").first()
+    if not worded:
+        return rows.select(*kept, F.lit(mean or (rules.MIN_STARS + rules.MAX_STARS) / 2).alias("predicted_rating"))
+    # There is room for every hash value. Numbering those that occur spares the solver the empty ones.
+    counter = CountVectorizer(inputCol="hashes", outputCol="counts", vocabSize=1 << hash_bits).fit(training)
+    rarity = IDF(inputCol="counts", outputCol="weighted").fit(counter.transform(training))
+
+    def with_features(some: DataFrame) -> DataFrame:
+        scaler = Normalizer(inputCol="weighted", outputCol="features")
+        return scaler.transform(rarity.transform(counter.transform(some)))
+
+    penalty = {"regParam": _PENALTY_REVIEWS / examples, "elasticNetParam": _ABSOLUTE_SHARE, "standardization": False}
+    model = LinearRegression(labelCol="rating", solver="l-bfgs", maxIter=_PASSES, tol=1e-4, **penalty)
+    stars = clamp(F.col("prediction"), rules.MIN_STARS, rules.MAX_STARS).alias("predicted_rating")
+    return model.fit(with_features(training)).transform(with_features(rows)).select(*kept, stars)

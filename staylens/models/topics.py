@@ -1,56 +1,49 @@
 """What guests praise and complain about, discovered from their comments without any word list.
 
 A word's tone is how far the ratings of the reviews that use it lie from the mean. A topic is a
-cluster of words that tend to share sentences, and that holds words of tone. Each sentence then
-mentions the topics of its words, each in the tone that those words add up to.
+cluster of words that tend to stand close in a sentence, and that holds words of tone. Each sentence
+then mentions the topics of its words, each in the tone that those words add up to.
+
+Every word takes part, however many there are: words, their ties and the clusters are all tables.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from itertools import islice
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.scoring import percent
-from staylens.models.text import star_rating, with_word_counts, with_words
-from staylens.operators.rows import with_totals
+from staylens.models.text import star_rating, with_words
+from staylens.operators.components import connected_components
+from staylens.operators.keys import assign_surrogate_keys
+from staylens.operators.rows import first_rows
+from staylens.operators.skew import join_lookup
 from staylens.rules import REVIEW_DEFAULTS
-from staylens.sources.scratch import materialize
+from staylens.session import run_together
+from staylens.sources.scratch import materialize, release
 
 _SENTENCE_END = r"[.!?;\n。！？]+|<br\s*/?>"
-_MIN_REVIEWS_PER_WORD = 5
+# Fewer sightings than this prove nothing, whatever a test of significance makes of them.
+_MIN_SIGHTINGS = 5
 # A word has a tone if its reviews are off the mean by this many stars and this many standard errors.
 _MIN_TONE = 0.05
 _MIN_EVIDENCE = 3
-# Among a thousand words a few reach that by chance, so a topic needs one word that is beyond doubt.
-_MIN_TOPIC_EVIDENCE = 5
+# Among thousands of words a few reach that by chance, so topics and ties need evidence beyond doubt.
+_STRONG_EVIDENCE = 5
+# A topic has several words, or one that alone moves a rating by a whole star.
 _MIN_TOPIC_WORDS = 3
+_STRIKING_TONE = 1
+# Two words are close if at most this many content words apart. So a sentence has linearly many pairs.
+_CLOSE_WORDS = 8
 # Clusters merge while the mean correlation between their words is at least this.
 _MIN_CORRELATION = 0.02
+# A cluster waits while the one that it would join has a partner this many times closer.
+_MUCH_CLOSER = 1.5
 _WORDS_SHOWN = 5
 
-_LEXICON_SCHEMA = pa.schema({"word": pa.string(), "topic_id": pa.int32(), "tone": pa.float64()})
-_TOPIC_SCHEMA = pa.schema(
-    {"topic_id": pa.int32(), "topic": pa.string(), "praise_words": pa.string(), "complaint_words": pa.string()}
-)
-
-
-class Word(NamedTuple):
-    """A word of the vocabulary. ``tone`` is in stars and ``evidence`` in standard errors, or both are 0."""
 
-    text: str
-    tone: float = 0.0
-    evidence: float = 0.0
-
-
-def review_topics(places: DataFrame, reviews: DataFrame, vocabulary_size: int = 1000) -> DataFrame:
+def review_topics(places: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per neighbourhood and topic: mentions, praise and complaints, and how they compare with the market.
 
     ``mention_lift`` is the topic's share of the neighbourhood's mentions over its share of the
@@ -58,72 +51,92 @@ def review_topics(places: DataFrame, reviews: DataFrame, vocabulary_size: int =
     """
     written = reviews.where(F.col("comments") != REVIEW_DEFAULTS["comments"])
     comments = materialize(written.select("listing_id", star_rating().alias("rating"), "comments"))
-    split = comments.withColumn("comments", F.explode(F.split("comments", _SENTENCE_END)))
-    worded = with_words(split.where("trim(comments) <> ''"), "comments")
-    numbered = {"sentence_id": F.monotonically_increasing_id(), "words": F.array_distinct("words")}
-    sentences = materialize(worded.withColumns(numbered).drop("comments"))
-    topics = discover_topics(sentences, _vocabulary(with_words(comments, "comments"), vocabulary_size))
-    return _compare_with_market(_count_mentions(sentences, places, topics), topics)
-
-
-def discover_topics(sentences: DataFrame, vocabulary: list[Word]) -> list[list[Word]]:
-    """Cluster the vocabulary by how its words share sentences, keeping the clusters that have a tone."""
-    if len(vocabulary) < 2:
-        return []
-    vectors = with_word_counts(sentences, [word.text for word in vocabulary], binary=True)
-    correlations = np.nan_to_num(Correlation.corr(vectors, "counts").first()[0].toArray())
-    clusters = ([vocabulary[index] for index in members] for members in _average_linkage(correlations))
-    return [
-        words
-        for words in clusters
-        if len(words) >= _MIN_TOPIC_WORDS and any(word.evidence >= _MIN_TOPIC_EVIDENCE for word in words)
-    ]
-
-
-def _vocabulary(comments: DataFrame, size: int) -> list[Word]:
-    """The content words that most reviews use, most widespread first."""
-    mean, deviation = comments.agg(F.avg("rating"), F.stddev_pop("rating")).first()
-    used = comments.select("rating", F.explode(F.array_distinct("words")).alias("word"))
-    figures = used.groupBy("word").agg(
-        F.count("*").alias("reviews"), F.count("rating").alias("rated"), F.avg("rating").alias("rating")
+    split = _with_content_words(comments.withColumn("comments", F.explode(F.split("comments", _SENTENCE_END))))
+    sentences, tones = run_together(
+        reviews.sparkSession,
+        lambda: materialize(split.withColumn("sentence_id", F.monotonically_increasing_id())),
+        lambda: materialize(_word_tones(_with_content_words(comments))),
+    )
+    lexicon = materialize(discover_topics(sentences, tones))
+    return _compare_with_market(materialize(_count_mentions(sentences, places, lexicon)), _describe(lexicon))
+
+
+def discover_topics(sentences: DataFrame, tones: DataFrame) -> DataFrame:
+    """The rows of ``tones`` whose words belong to a topic, each with its ``topic_id``."""
+    clustered = tones.join(_cluster_words(tones.select("word"), _word_ties(sentences)), "word")
+    strong = f"evidence >= {_STRONG_EVIDENCE}"
+    is_topic = f"any({strong}) AND count(*) >= {_MIN_TOPIC_WORDS} OR any({strong} AND abs(tone) >= {_STRIKING_TONE})"
+    topics = materialize(clustered.groupBy("cluster").agg(F.expr(is_topic).alias("is_topic")).where("is_topic"))
+    numbered = assign_surrogate_keys(topics.select("cluster"), "cluster", "topic_id")
+    return join_lookup(clustered, numbered, ["cluster"]).drop("cluster")
+
+
+def _with_content_words(comments: DataFrame) -> DataFrame:
+    remover = StopWordsRemover(inputCol="words", outputCol="content", caseSensitive=True)
+    worded = remover.transform(with_words(comments, "comments"))
+    return worded.select("listing_id", "rating", F.array_distinct("content").alias("words"))
+
+
+def _word_tones(comments: DataFrame) -> DataFrame:
+    """Each word's ``reviews``, its ``tone`` in stars, which is 0 unless clear, and the ``evidence`` for it."""
+    mean, deviation = map(F.lit, comments.agg(F.avg("rating"), F.stddev_pop("rating")).first())
+    tone, rated = F.avg("rating") - mean, F.count("rating")
+    noticeable = (F.abs(tone) >= _MIN_TONE) & (rated >= _MIN_SIGHTINGS)
+    evidence = F.when(noticeable, F.try_divide(F.abs(tone) * F.sqrt(rated), deviation)).otherwise(0.0)
+    return comments.select("rating", F.explode("words").alias("word")).groupBy("word").agg(
+        F.count("*").alias("reviews"),
+        F.when(evidence >= _MIN_EVIDENCE, tone).otherwise(0.0).alias("tone"),
+        evidence.alias("evidence"),
     )
-    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
-    common = figures.where(F.col("reviews") >= _MIN_REVIEWS_PER_WORD).orderBy(F.desc("reviews"), "word")
-    vocabulary = []
-    for row in common.take(size + len(stop_words)):
-        if row.word not in stop_words:
-            tone = row.rating - mean if row.rated else 0.0
-            evidence = abs(tone) * row.rated**0.5 / deviation if abs(tone) >= _MIN_TONE else 0.0
-            vocabulary.append(Word(row.word, tone, evidence) if evidence >= _MIN_EVIDENCE else Word(row.word))
-    return vocabulary[:size]
-
-
-def _average_linkage(similarity: np.ndarray) -> list[list[int]]:
-    """Merge the two most similar clusters of indices for as long as they are similar enough."""
-    similarity = similarity.copy()
-    np.fill_diagonal(similarity, -np.inf)
-    clusters = {index: [index] for index in range(len(similarity))}
-    while similarity.max() >= _MIN_CORRELATION:
-        kept, merged = sorted(np.unravel_index(similarity.argmax(), similarity.shape))
-        sizes = [len(clusters[kept]), len(clusters[merged])]
-        similarity[kept] = similarity[:, kept] = np.average(similarity[[kept, merged]], axis=0, weights=sizes)
-        similarity[merged] = similarity[:, merged] = -np.inf
-        clusters[kept] += clusters.pop(merged)
-    return [sorted(members) for members in clusters.values()]
-
-
-def _count_mentions(sentences: DataFrame, places: DataFrame, topics: list[list[Word]]) -> DataFrame:
+
+
+def _word_ties(sentences: DataFrame) -> DataFrame:
+    """``(a, b, tie)``: the correlation over sentences of the words that are close more often than by chance."""
+    total = sentences.count()
+    later = F.expr(f"slice(words, at + 2, {_CLOSE_WORDS})")
+    placed = sentences.select("words", F.posexplode("words").alias("at", "word"))
+    shares = materialize(placed.groupBy("word").agg((F.count("*") / total).alias("share")))
+    pairs = placed.select("word", F.explode(later).alias("other"))
+    pairs = pairs.groupBy(F.least("word", "other").alias("a"), F.greatest("word", "other").alias("b")).count()
+    pairs = _at_both_ends(materialize(pairs.where(F.col("count") >= _MIN_SIGHTINGS)), shares)
+    tie = f"try_divide(count / {total} - of_a * of_b, sqrt(of_a * (1 - of_a) * of_b * (1 - of_b))) AS tie"
+    return pairs.selectExpr("a", "b", tie).where(F.col("tie") * total**0.5 >= _STRONG_EVIDENCE)
+
+
+def _cluster_words(words: DataFrame, ties: DataFrame) -> DataFrame:
+    """``(word, cluster)`` by average linkage: in each pass, every cluster joins the one most like it."""
+    members, ties = materialize(words.withColumn("cluster", F.col("word"))), materialize(ties)
+    while True:
+        sized = _at_both_ends(ties, members.groupBy("cluster").count())
+        alike = sized.selectExpr("stack(2, a, b, b, a) AS (one, other)", "tie / (of_a * of_b) AS likeness")
+        alike = alike.where(F.col("likeness") >= _MIN_CORRELATION)
+        best = alike.groupBy("one").agg(F.max(F.struct("likeness", "other")).alias("best")).select("one", "best.*")
+        choices = join_lookup(best, best.selectExpr("one AS other", "likeness AS rival"), ["other"])
+        choices = materialize(choices.where(f"likeness * {_MUCH_CLOSER} >= rival").selectExpr("one AS a", "other AS b"))
+        if choices.isEmpty():
+            release(ties, choices)
+            return members
+        merged, spent = connected_components(choices), (members, ties, choices)
+        moved = join_lookup(members, merged.toDF("cluster", "into"), ["cluster"], "left")
+        ends = [F.coalesce(f"of_{end}", end) for end in "ab"]
+        between = _at_both_ends(ties, merged).groupBy(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+        members = materialize(moved.select("word", F.coalesce("into", "cluster").alias("cluster")))
+        ties = materialize(between.agg(F.sum("tie").alias("tie")).where("a <> b"))
+        release(merged, *spent)
+
+
+def _at_both_ends(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """Add ``of_a`` and ``of_b`` from a table of keys and their values."""
+    joined = pairs
+    for end in "ab":
+        joined = join_lookup(joined, values.toDF(end, f"of_{end}"), [end], "left", sample_from=pairs)
+    return joined
+
+
+def _count_mentions(sentences: DataFrame, places: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per neighbourhood and topic, how many sentences mention it and in which tone."""
-    entries = [
-        {"word": word.text, "topic_id": number, "tone": word.tone}
-        for number, words in enumerate(topics, start=1)
-        for word in words
-    ]
-    # The lexicon is no larger than the vocabulary, whose size is fixed.
-    lexicon = F.broadcast(sentences.sparkSession.createDataFrame(pa.Table.from_pylist(entries, _LEXICON_SCHEMA)))
     mentions = (
-        sentences.withColumn("word", F.explode("words"))
-        .join(lexicon, "word")
+        join_lookup(sentences.withColumn("word", F.explode("words")), lexicon, ["word"])
         .groupBy("sentence_id", "listing_id", "rating", "topic_id")
         .agg(F.sum("tone").alias("tone"))
     )
@@ -143,27 +156,29 @@ def _count_mentions(sentences: DataFrame, places: DataFrame, topics: list[list[W
     )
 
 
-def _compare_with_market(mentions: DataFrame, topics: list[list[Word]]) -> DataFrame:
-    def listed(words: Iterable[Word]) -> str:
-        return ", ".join(word.text for word in islice(words, _WORDS_SHOWN))
-
-    described = [
-        {
-            "topic_id": number,
-            "topic": listed(word for word in words if not word.tone) or listed(words),
-            "praise_words": listed(word for word in words if word.tone > 0),
-            "complaint_words": listed(word for word in words if word.tone < 0),
-        }
-        for number, words in enumerate(topics, start=1)
-    ]
-    labels = mentions.sparkSession.createDataFrame(pa.Table.from_pylist(described, _TOPIC_SCHEMA))
-    mentions = materialize(mentions)
+def _describe(lexicon: DataFrame) -> DataFrame:
+    """Each topic's most widespread words: neutral ones if it has any, those of praise and those of complaint."""
+
+    def listed(condition: str) -> str:
+        ranked = f"sort_array(collect_list(struct(-reviews, word)) FILTER (WHERE {condition}))"
+        return f"array_join(slice({ranked}.word, 1, {_WORDS_SHOWN}), ', ')"
+
+    leading = first_rows(lexicon, ["topic_id", F.signum("tone")], [F.desc("reviews"), "word"], _WORDS_SHOWN, "place")
+    return leading.groupBy("topic_id").agg(
+        F.expr(f"if(any(tone = 0), {listed('tone = 0')}, {listed('true')}) AS topic"),
+        F.expr(f"{listed('tone > 0')} AS praise_words"),
+        F.expr(f"{listed('tone < 0')} AS complaint_words"),
+    )
+
+
+def _compare_with_market(mentions: DataFrame, labels: DataFrame) -> DataFrame:
     market = mentions.groupBy("topic_id").agg(
         F.sum("mentions").alias("market_mentions"), F.sum("complaints").alias("market_complaints")
     )
-    market = with_totals(market, all_mentions=F.sum("market_mentions")).join(labels, "topic_id")
-    local_share = F.col("mentions") / F.sum("mentions").over(Window.partitionBy("neighbourhood_name"))
-    return mentions.join(F.broadcast(market), "topic_id").select(
+    local = mentions.groupBy("neighbourhood_name").agg(F.sum("mentions").alias("local_mentions"))
+    compared = join_lookup(mentions, materialize(market.join(labels, "topic_id")), ["topic_id"])
+    market_share = F.col("market_mentions") / mentions.agg(F.sum("mentions")).scalar()
+    return compared.join(local, "neighbourhood_name").select(
         "neighbourhood_name",
         *labels.columns,
         "mentions",
@@ -171,6 +186,6 @@ def _compare_with_market(mentions: DataFrame, topics: list[list[Word]]) -> DataF
         "complaints",
         percent("complaints", "mentions").alias("complaint_percent"),
         F.try_divide("stars", "rated").alias("avg_rating"),
-        (local_share / F.expr("market_mentions / all_mentions")).alias("mention_lift"),
+        (F.col("mentions") / F.col("local_mentions") / market_share).alias("mention_lift"),
         F.expr("try_divide(complaints / mentions, market_complaints / market_mentions) AS complaint_lift"),
     )

@@ -41,12 +41,12 @@ def test_bias_adjusted_ratings(any_spark, awkward_folder):
     assert adjusted == pytest.approx(mean + effects[: len(listings)], abs=5e-5)
 
 
-@pytest.mark.parametrize("max_dense_types", [1000, 0], ids=["Newton", "scaling"])
-def test_multipliers_match_proportional_fitting_in_each_connected_set(spark, max_dense_types):
+@pytest.mark.parametrize(("sizes", "homes_each"), [(5, 200), (700, 5000)], ids=["few home types", "1400 home types"])
+def test_multipliers_match_proportional_fitting_in_each_connected_set(spark, sizes, homes_each):
     draw, homes, expected = np.random.default_rng(4), [("lone", "Tent", 1, 70.0)], {"lone": 1}
     for room_type in ("Flat", "Villa"):
-        place, size = draw.integers(0, 5, (2, 200))
-        prices = draw.lognormal(5 + 0.4 * place + 0.3 * size, 0.3)
+        place, size = draw.integers(0, 5, homes_each), np.arange(homes_each) % sizes
+        prices = draw.lognormal(5 + 0.4 * place + 1.5 * size / sizes, 0.3)
         homes += [(f"{room_type} {p}", room_type, int(s), float(price)) for p, s, price in zip(place, size, prices)]
         factor = np.ones(5)
         for _ in range(500):
@@ -54,7 +54,7 @@ def test_multipliers_match_proportional_fitting_in_each_connected_set(spark, max
             factor = np.bincount(place, prices) / np.bincount(place, base[size])
         expected |= {f"{room_type} {p}": value / factor[place].mean() for p, value in enumerate(factor)}
     unusable = [("lone", "Flat", 1, 0.0), ("lone", None, 1, 5.0), ("lone", "Flat", None, 5.0), (None, "Flat", 1, 5.0)]
-    found = multipliers.neighbourhood_price_multipliers(spark.createDataFrame(homes + unusable, HOMES), max_dense_types)
+    found = multipliers.neighbourhood_price_multipliers(spark.createDataFrame(homes + unusable, HOMES))
     assert dict(rows_of(found, "neighbourhood_name", "price_multiplier")) == pytest.approx(expected, rel=1e-4)
 
 

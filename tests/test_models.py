@@ -4,13 +4,14 @@ import random
 from collections import Counter
 from datetime import date
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from staylens.models import forecast, listings, pricing, queries, segments, text, topics
+from staylens.models import bookings, forecast, listings, pricing, queries, segments, text, topics
 from staylens.models.regression import is_held_out
 from staylens.plans.market import Market
 from staylens.session import run_together
@@ -60,9 +61,9 @@ def one_row_folder(make_market):
 @pytest.mark.parametrize("folder", ["awkward_folder", "one_row_folder", "empty_folder"])
 def test_outputs_stay_within_bounds_on_any_input(spark, folder, request):
     def check(path, query, column, low, high):
-        values = query(spark, path).toArrow()[column].to_pylist()
-        assert all(low <= value <= high for value in values), query.__name__
-        assert values or folder == "empty_folder" or query is queries.review_topics
+        rows = query(spark, path).toArrow().to_pylist()
+        assert all(row.get("reason") or low <= row[column] <= high for row in rows), query.__name__
+        assert rows or folder == "empty_folder" or query is queries.review_topics
 
     path = request.getfixturevalue(folder)
     run_together(spark, *(partial(check, path, query, *bounds) for query, bounds in OUTPUTS.items()))
@@ -118,18 +119,25 @@ def test_review_rating_reads_whole_comments_in_any_script_and_case(spark):
     assert stars[0] == stars[1] > 4.5 and stars[2] > 4.5 and stars[3] < 1.5 and stars[4] < stars[5]
 
 
-def test_held_out_labels_never_reach_a_model(spark, sample_folder):
+@pytest.mark.parametrize("model", ["list price", "occupancy", "potential", "pickup", "rating"])
+def test_held_out_labels_never_reach_a_model(spark, sample_folder, model):
     market = Market(spark, sample_folder)
 
     def predictions(tampered):
-        def label(key, name):
-            return F.when(is_held_out(key) & tampered, 1.0).otherwise(F.col(name))
-
-        occupancy = market.occupancy.withColumn("occupancy_rate", label("listing_id", "occupancy_rate"))
-        reviews = market.reviews.withColumn("review_scores_rating", label("id", "review_scores_rating"))
-        estimated = listings.estimate_missing_occupancy(market.listings, occupancy)
-        rated = text.predict_review_rating(reviews)
-        return rows_of(estimated, "id", "predicted_occupancy") + rows_of(rated, "id", "predicted_rating")
+        def with_label(rows, key, name, value=1):
+            return rows.withColumn(name, F.when(is_held_out(key) & tampered, value).otherwise(F.col(name)))
+
+        prices = with_label(market.untrimmed_listings, "id", "price")
+        occupancy = with_label(market.occupancy, "listing_id", "occupancy_rate")
+        readings = with_label(market.raw("calendar_updates"), "listing_id", "available", "f")
+        fits = {
+            "list price": lambda: listings.predict_list_price(prices, market.price_cap),
+            "occupancy": lambda: listings.estimate_missing_occupancy(market.listings, occupancy),
+            "potential": lambda: listings.predict_high_potential(with_label(market.scored, "id", "investment_score")),
+            "pickup": lambda: bookings.predict_booking_pickup(market.untrimmed_listings, market.calendar, readings),
+            "rating": lambda: text.predict_review_rating(with_label(market.reviews, "id", "review_scores_rating")),
+        }
+        return rows_of(fits[model]().drop("price", "occupancy_rate", "high_potential", "taken", "rating"))
 
     assert_same_rows(*run_together(spark, partial(predictions, True), partial(predictions, False)))
 
@@ -197,31 +205,67 @@ def test_planted_topics_are_found_with_their_tone_and_place(spark):
     assert "bed" in worst["Bad beds"] and "host" in worst["Bad hosts"]
 
 
-def market_with_price_response(spark, response):
-    """Alike homes with a going price of 1000, whose log-odds of a booking follow ``response``."""
-    prices = 1000 * np.exp(np.random.default_rng(6).uniform(-0.4, 0.4, 600))
-    homes = spark.createDataFrame(pa.table({"id": np.arange(600), "price": prices}))
-    alike = {"neighbourhood_cleansed": "North", "room_type": "Entire", "latitude": 1.0, "longitude": 1.0}
-    alike |= dict.fromkeys(["accommodates", "bedrooms", "bathrooms", "review_scores_rating"], 2)
-    chance = f"1 / (1 + exp(-({response}) * (price / 1000 - 1)))"
-    calendar = homes.selectExpr("id AS listing_id", "price", "explode(sequence(1, 400)) AS night")
-    return (
-        homes.withColumns({name: F.lit(value) for name, value in alike.items()}),
-        calendar.selectExpr("*", f"night / 401 > {chance} AS is_available"),
-    )
-
-
-def test_price_advice_recovers_a_known_demand_curve(spark):
-    advice = pricing.optimal_nightly_price(*market_with_price_response(spark, -3)).toPandas()
-    candidates = np.arange(500, 1500)
-    best = candidates[np.argmax(candidates / (1 + np.exp(3 * (candidates / 1000 - 1))))]
-    assert advice.price_response[0] == pytest.approx(-3, rel=0.05)
-    assert advice[~advice.at_limit].advised_price.to_numpy() == pytest.approx(best, rel=0.03)
-    assert (~advice.at_limit).mean() > 0.3 and {"raise", "lower"} <= set(advice.advice)
-    assert (advice.expected_monthly_revenue >= advice.current_monthly_revenue).all()
-    assert (advice.advised_price / advice.current_price).between(0.7999, 1.2001).all()
-
-
-def test_price_advice_is_to_hold_without_evidence(spark):
-    advice = pricing.optimal_nightly_price(*market_with_price_response(spark, 1))
-    assert set(rows_of(advice, "advice", "price_response")) == {("hold", None)}
+def test_a_rare_complaint_among_thousands_of_words_is_rated_low_and_is_a_topic(spark):
+    draw, rows = random.Random(7), []
+    fillers = ["q" + "".join(letters) for letters in product("abcdefghijklmnopqr", repeat=3)]
+    for number in range(12_000):
+        complains = number % 100 == 0
+        comment = ". ".join(" ".join(draw.choices(fillers, k=6)) for _ in range(12)) + " bedbugs" * complains
+        rows.append((number, 1, comment, 1.0 if complains else draw.choice([4.0, 5.0, 5.0, 5.0])))
+    reviews = spark.createDataFrame(rows, "id long, listing_id long, comments string, review_scores_rating double")
+    stars = text.predict_review_rating(reviews).where("held_out").groupBy(F.col("rating") == 1).avg("predicted_rating")
+    assert dict(stars.collect())[True] < 2 and dict(stars.collect())[False] > 4.5
+    places = spark.createDataFrame([(1, "North")], "listing_id long, neighbourhood_name string")
+    assert rows_of(topics.review_topics(places, reviews), "complaint_words", "complaints") == [("bedbugs", 120)]
+
+
+def test_the_season_is_learned_from_the_whole_history():
+    history = np.full(9 * 12 + 5, 100.0)
+    flat = forecast.market_forecast(history)
+    history[0] = 5000
+    assert flat == pytest.approx(100) and forecast.market_forecast(history).argmax() == 7
+
+
+def price_experiment(spark, steepness):
+    """Homes listed at 1000, of which half the guests would pay 1.9 times that, and rooms where it is 0.8 times.
+
+    Listings from 300 on made no offers, and listing 0 is free of charge.
+    """
+    alike = ["'North' AS neighbourhood_cleansed", "1D AS latitude", "1D AS longitude"]
+    alike += [f"2 AS {name}" for name in ("accommodates", "bedrooms", "bathrooms", "review_scores_rating")]
+    kind = "if(id % 2 = 0, 'Entire home', 'Private room') AS room_type"
+    homes = spark.range(320).selectExpr("id", "if(id = 0, 0D, 1000D) AS price", kind, *alike)
+    draw, offers = np.random.default_rng(6), np.arange(300 * 150)
+    factors, ids = draw.choice([0.5, 0.65, 0.8, 1, 1.25, 1.6, 2], len(offers)), offers % 300
+    interest, ceiling = 0.4 + ids % 5 / 10, np.where(ids % 2, 0.8, 1.9)
+    booked = draw.random(len(offers)) < interest / (1 + (factors / ceiling) ** steepness)
+    trials = {"listing_id": ids, "date": (offers // 300).astype(str), "price_factor": factors, "booked": booked}
+    return homes, spark.createDataFrame(pa.table(trials))
+
+
+def test_price_advice_recovers_optima_far_from_the_list_price(spark):
+    advice = pricing.optimal_nightly_price(*price_experiment(spark, 4)).toPandas().set_index("id").sort_index()
+    assert advice.reason.dropna().to_dict() == {0: "no_price"} and len(advice) == 320
+    advice = advice.drop(0)
+    rooms = advice.index % 2 == 1
+    # A listing's advice also follows its own 120 or so training offers, and with them their luck.
+    of_optimum = advice.advised_price / np.where(rooms, 800, 1900) * 3**0.25
+    assert of_optimum.groupby(rooms).median().between(0.96, 1.04).all() and of_optimum.between(0.87, 1.13).all()
+    assert advice.next_price.to_numpy() == pytest.approx(np.where(rooms, 800, 1200))
+    assert (advice.advice == np.where(rooms, "lower", "raise")).all() and not advice.extrapolated.any()
+    assert (advice.expected_revenue_per_offer > advice.current_revenue_per_offer).all()
+
+
+@pytest.mark.parametrize(("steepness", "reason"), [(0, "no_price_response"), (0.7, "no_maximum")])
+def test_price_advice_says_why_there_is_none(spark, steepness, reason):
+    advice = pricing.optimal_nightly_price(*price_experiment(spark, steepness))
+    assert set(rows_of(advice, "reason", "advised_price")) == {("no_price", None), (reason, None)}
+
+
+def test_price_advice_predicts_the_held_out_bookings_of_the_sample(spark, sample_folder):
+    advice = queries.optimal_nightly_price(spark, sample_folder).toPandas()
+    assert sorted(advice.id) == [key for (key,) in rows_of(run_sql(sample_folder, "clean_listings"), "id") if key]
+    tried = advice[advice.held_out_offers > 0]
+    at_one_rate = tried.held_out_offers * tried.held_out_bookings.sum() / tried.held_out_offers.sum()
+    errors = [(guess - tried.held_out_bookings).abs().sum() for guess in (tried.predicted_bookings, at_one_rate)]
+    assert errors[0] < 0.7 * errors[1] and advice.extrapolated.dropna().mean() < 0.1
