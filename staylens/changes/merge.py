@@ -15,15 +15,14 @@ from pyspark.sql import functions as F
 from staylens.functions.parsing import parse_date
 from staylens.functions.quoting import identifier
 from staylens.operators.rows import dedup_keep_first, filter_not_null, union_all
-from staylens.operators.skew import join_lookup
+from staylens.operators.sieve import rows_among, rows_outside
 from staylens.plans.cleaning import clean_calendar
 from staylens.schemas import SOURCE_ROW
-from staylens.sources.partitioned import PartitionedTable
+from staylens.sources.layered import LayeredTable
 from staylens.sources.scratch import materialize
 from staylens.sources.sinks import sink_parquet
 
 NIGHT = ["listing_id", "date"]
-_LISTING_BUCKETS = 16
 
 
 def recency(*payload: Column | str) -> Column:
@@ -44,13 +43,13 @@ def first_listing_state(raw: DataFrame) -> DataFrame:
 
 
 def merge_listings(state: DataFrame, updates: DataFrame) -> DataFrame:
-    """The listing state after raw ``updates``. Updates without an id are ignored."""
-    winners = latest_readings(filter_not_null(updates, "id"), ["id"])
+    """The listing state after raw ``updates``. Those without an id are ignored, and other listings bypass it."""
+    winners = _winning_listings(updates)
     # With the updates reduced first, no id has more than two rows here.
-    rivals = union_all([state, winners.withColumn("in_first_load", F.lit(False))])
+    rivals = union_all([rows_among(state, winners, ["id"]), winners.withColumn("in_first_load", F.lit(False))])
     in_first_load = F.max("in_first_load").over(Window.partitionBy("id"))
     merged = latest_readings(rivals.withColumn("in_first_load", in_first_load), ["id"])
-    return merged.select(*map(identifier, state.columns))
+    return union_all([rows_outside(state, winners, ["id"]), merged]).select(*map(identifier, state.columns))
 
 
 def current_listings(state: DataFrame) -> DataFrame:
@@ -90,11 +89,11 @@ def first_calendar_state(calendar: DataFrame) -> DataFrame:
 
 
 def merge_calendar(state: DataFrame, nights: DataFrame) -> DataFrame:
-    """The calendar state in which each of ``latest_nights`` has replaced all older rows of its night.
+    """The calendar state in which the latest of the cleaned ``nights`` has replaced all older rows of its night.
 
-    Rows of the first load are only filtered, which needs no shuffle while the batch is small.
+    Rows of the first load are only filtered, and those of other nights are never shuffled.
     """
-    untouched = join_lookup(state.where("scraped_at IS NULL"), nights.select(*NIGHT), NIGHT, "left_anti")
+    untouched = rows_outside(state.where("scraped_at IS NULL"), nights, NIGHT)
     reread = latest_readings(union_all([state.where("scraped_at IS NOT NULL"), nights]), NIGHT)
     return union_all([untouched, reread]).select(*map(identifier, state.columns))
 
@@ -106,10 +105,10 @@ def refreshed_calendar(calendar: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 class StoredListings:
-    """Raw listings in a table at ``path`` that batches of updates are merged into."""
+    """Raw listings in a table at ``path`` that batches of updates are merged into. A merge stores only its winners."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = PartitionedTable(spark, path, "id_bucket", F.pmod(F.hash("id"), F.lit(_LISTING_BUCKETS)))
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = 16):
+        self._table = LayeredTable(spark, path, merge_listings, compact_every)
 
     def create(self, raw: DataFrame) -> None:
         """Store the first load."""
@@ -117,7 +116,7 @@ class StoredListings:
 
     def merge(self, updates: DataFrame) -> None:
         """Insert, replace and remove listings as the raw ``updates`` say."""
-        self._table.merge(filter_not_null(updates, "id"), merge_listings)
+        self._table.merge(_winning_listings(updates))
 
     def read(self) -> DataFrame:
         """The listings now on the market."""
@@ -125,11 +124,10 @@ class StoredListings:
 
 
 class StoredCalendar:
-    """The cleaned calendar in a table at ``path``. A merge rewrites only the months that it touches."""
+    """The cleaned calendar in a table at ``path``. A merge stores only its winning nights."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        month = F.expr("coalesce(year(date) * 100 + month(date), 0)")
-        self._table = PartitionedTable(spark, path, "stay_month", month)
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = 16):
+        self._table = LayeredTable(spark, path, merge_calendar, compact_every)
 
     def create(self, calendar: DataFrame) -> None:
         """Store the first load."""
@@ -138,12 +136,16 @@ class StoredCalendar:
     def merge(self, updates: DataFrame, quarantine: str) -> None:
         """Merge raw ``updates``, and overwrite ``quarantine`` with those that cannot be placed."""
         sink_parquet(unusable_night_readings(updates), quarantine)
-        self._table.merge(materialize(latest_nights(updates)), merge_calendar)
+        self._table.merge(latest_nights(updates))
 
     def read(self) -> DataFrame:
         """The merged calendar; ``scraped_at`` is null on rows of the first load."""
         return self._table.read().drop(SOURCE_ROW)
 
 
+def _winning_listings(updates: DataFrame) -> DataFrame:
+    return latest_readings(filter_not_null(updates, "id"), ["id"])
+
+
 def _no_time() -> Column:
     return F.lit(None).cast("timestamp_ntz")

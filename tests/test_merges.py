@@ -6,6 +6,7 @@ import pytest
 
 from staylens.changes.merge import StoredCalendar, StoredListings
 from staylens.plans.market import Market
+from staylens.sources.files import SharedPath
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.markets import listing, nights, read_on
 
@@ -13,15 +14,16 @@ SHUFFLED_AND_REPEATED = ["src_row % 3 = 2", "src_row % 3 = 0", "false", "src_row
 
 
 def test_listing_batches_in_any_order_and_twice(spark, awkward_folder, tmp_path):
-    market, stored = Market(spark, awkward_folder), StoredListings(spark, str(tmp_path))
+    market, stored = Market(spark, awkward_folder), StoredListings(spark, str(tmp_path), compact_every=3)
     stored.create(market.raw("listings"))
     for batch in SHUFFLED_AND_REPEATED:
         stored.merge(market.raw("listing_updates").where(batch))
     assert_same_rows(rows_of(stored.read()), rows_of(run_sql(awkward_folder, "upserted_listings")))
 
 
-def test_calendar_batches_in_any_order_and_twice(spark, awkward_folder, tmp_path):
-    market, stored = Market(spark, awkward_folder), StoredCalendar(spark, str(tmp_path / "calendar"))
+def test_calendar_batches_in_any_order_and_twice(any_spark, awkward_folder, tmp_path):
+    market = Market(any_spark, awkward_folder)
+    stored = StoredCalendar(any_spark, str(tmp_path / "calendar"), compact_every=3)
     stored.create(market.calendar)
     for batch in SHUFFLED_AND_REPEATED:
         stored.merge(market.raw("calendar_updates").where(batch), str(tmp_path / "quarantine"))
@@ -38,14 +40,34 @@ def test_only_a_newer_reading_revives_a_delisted_listing(spark, make_market, tmp
     assert rows_of(stored.read(), "id", "price", "outcome") == expected
 
 
-def test_a_merge_leaves_other_months_alone_and_quarantines_what_it_cannot_place(spark, make_market, tmp_path):
+def test_a_merge_stores_only_its_winners_and_quarantines_what_it_cannot_place(spark, make_market, tmp_path):
     updates = [*nights(1, "f", date(2025, 2, 1)), *nights(None, "f"), {"listing_id": 1, "date": "soon"}]
     market = make_market(calendar=nights(1, "t" * 40), calendar_updates=[read_on(4, row) for row in updates])
     stored = StoredCalendar(spark, str(tmp_path / "calendar"))
     stored.create(market.calendar)
     before = set(tmp_path.glob("calendar/*/*.parquet"))
     stored.merge(market.raw("calendar_updates"), str(tmp_path / "quarantine"))
-    assert {path.parent.name for path in before if path.exists()} == {"stay_month=202501"}
+    after = set(tmp_path.glob("calendar/*/*.parquet"))
+    assert before < after and spark.read.parquet(*map(str, after - before)).count() == 1
     assert rows_of(stored.read().where("NOT is_available"), "date") == [(date(2025, 2, 1),)]
     quarantined = spark.read.parquet(str(tmp_path / "quarantine"))
     assert rows_of(quarantined, "date", "reason") == [("2025-01-01", "missing_listing"), ("soon", "bad_date")]
+
+
+@pytest.mark.parametrize(("stop_at", "price"), [("changes", "$5"), ("base", "$7")], ids=["merging", "compacting"])
+def test_a_stop_just_before_a_commit_loses_nothing(spark, make_market, tmp_path, monkeypatch, stop_at, price):
+    market = make_market(listings=[listing(1, "$5"), listing(2, "$6")], listing_updates=[read_on(4, listing(1, "$7"))])
+    stored, commit = StoredListings(spark, str(tmp_path), compact_every=1), SharedPath.write_text
+    stored.create(market.raw("listings"))
+
+    def commit_or_stop(marker, text):
+        if marker.qualified().endswith(stop_at):
+            raise InterruptedError
+        commit(marker, text)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(SharedPath, "write_text", commit_or_stop)
+        stored.merge(market.raw("listing_updates"))
+    assert rows_of(stored.read(), "id", "price") == [(1, price), (2, "$6")]
+    stored.merge(market.raw("listing_updates"))
+    assert rows_of(stored.read(), "id", "price") == [(1, "$7"), (2, "$6")]
