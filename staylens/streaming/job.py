@@ -63,7 +63,7 @@ class BatchwiseJob(StreamJob):
 def supersede(table: KeyedTable, readings: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
     """Store the readings that beat the stored one of their key. Return them, and those they beat."""
     winners = materialize(latest_readings(readings.select(*table.columns), table.keys))
-    stored = table.read(before=batch, matching=winners)
+    stored = materialize(table.read(before=batch, matching=winners))
     compared = winners.join(stored.select(*table.keys, recency().alias("_stored")), table.keys, "left")
     newer = table.write(compared.where(F.isnull("_stored") | (recency() > F.col("_stored"))), batch)
-    return newer, table.read(before=batch, matching=newer)
+    return newer, stored.join(newer, table.keys, "left_semi")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staylens.changes.merge import latest_readings, recency
 from staylens.functions.rounding import round_numeric
-from staylens.functions.scoring import is_high_potential
+from staylens.functions.scoring import is_high_potential, monthly_revenue
 from staylens.operators.ordered import OrderedGroups
 from staylens.operators.rows import filter_not_null, union_all
 from staylens.operators.skew import join_lookup
@@ -33,10 +33,9 @@ class ListingScores(BatchwiseJob):
         self._cap = market.price_cap
         rates = market.occupancy.selectExpr("listing_id AS id", "occupancy_rate")
         scores = market.scored.selectExpr("id", "investment_score AS first_load_score")
-        known = AppendedTable(
-            spark, f"{folder}/first_load", "id BIGINT, occupancy_rate DOUBLE, first_load_score INT"
-        )
-        self._first_load = known.write(rates.join(scores, "id", "full"), FIRST_LOAD)
+        columns = "id BIGINT, occupancy_rate DOUBLE, first_load_score INT"
+        self._first_load = AppendedTable(spark, f"{folder}/first_load", columns, "id")
+        self._first_load.write(rates.join(scores, "id", "full"), FIRST_LOAD)
         self._scores = AppendedTable(
             spark,
             f"{folder}/scores",
@@ -45,7 +44,9 @@ class ListingScores(BatchwiseJob):
         )
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        known = join_lookup(_on_market(_priced(rows), self._cap), self._first_load, ["id"], "left")
+        readings = _on_market(_priced(rows), self._cap)
+        first_load = materialize(self._first_load.read(matching=rows.select("id").distinct()))
+        known = join_lookup(readings, first_load, ["id"], "left")
         new_strong_buy = F.expr(
             f"investment_score >= {STRONG_BUY_SCORE} AND coalesce(first_load_score, 0) < {STRONG_BUY_SCORE}"
         )
@@ -100,11 +101,13 @@ class NeighbourhoodPerformance(BatchwiseJob):
 
     The price cap and occupancy stay those of the market's first load. A winning reading is added to
     its neighbourhood's sums and the one it beats is taken out. The sums are decimals, so no error
-    builds up however often that happens.
+    builds up however often that happens. Prices too large for a decimal are summed apart, in units of
+    a power of ten that is their ``magnitude``.
     """
 
     feed = "listing_updates"
     _SUM_TYPE = "DECIMAL(38, 12)"
+    _MONEY = ("price", "estimated_monthly_revenue")
     # The report's means: the measure behind each, and its decimal places.
     _MEANS = {
         "avg_daily_rate": ("price", 0),
@@ -116,8 +119,9 @@ class NeighbourhoodPerformance(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str, market: Market):
         super().__init__(spark, folder)
         self._cap = market.price_cap
-        rates = AppendedTable(spark, f"{folder}/occupancy", "listing_id BIGINT, occupancy_rate DOUBLE")
-        self._occupancy = rates.write(market.occupancy, FIRST_LOAD)
+        rates = "listing_id BIGINT, occupancy_rate DOUBLE"
+        self._occupancy = AppendedTable(spark, f"{folder}/occupancy", rates, "listing_id")
+        self._occupancy.write(market.occupancy, FIRST_LOAD)
         self._listings = KeyedTable(
             spark,
             f"{folder}/listings",
@@ -129,37 +133,47 @@ class NeighbourhoodPerformance(BatchwiseJob):
         self._report = KeyedTable(
             spark,
             f"{folder}/report",
-            ["neighbourhood_name"],
-            f"neighbourhood_name STRING, members BIGINT, total_listings BIGINT, high_potential BIGINT, {sums}",
+            ["neighbourhood_name", "magnitude"],
+            "neighbourhood_name STRING, magnitude INT, members BIGINT, total_listings BIGINT, "
+            f"high_potential BIGINT, {sums}",
         )
         unread = {"scraped_at": F.lit(None), SOURCE_ROW: F.lit(None), "delisted": F.lit(False)}
         first_load = self._listings.write(market.listings.withColumns(unread), FIRST_LOAD)
         if not self._report.holds(FIRST_LOAD):
-            self._report.accumulate(self._contributions(first_load.withColumn("weight", F.lit(1))), FIRST_LOAD)
+            everything = self._contributions(first_load.withColumn("weight", F.lit(1)), self._occupancy.read())
+            self._report.accumulate(everything, FIRST_LOAD)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         newer, beaten = supersede(self._listings, _priced(rows), batch)
         changes = union_all([newer.withColumn("weight", F.lit(1)), beaten.withColumn("weight", F.lit(-1))])
-        self._report.accumulate(self._contributions(changes), batch)
+        occupancy = self._occupancy.read(matching=newer.selectExpr("id AS listing_id"))
+        self._report.accumulate(self._contributions(changes, occupancy), batch)
 
     def read(self) -> DataFrame:
         def mean(measure: str, places: int) -> Column:
-            return round_numeric(F.col(measure).cast("double") / F.col("members"), places)
+            unit = F.pow(10.0, "magnitude") if measure in self._MONEY else 1
+            return round_numeric(F.sum(F.col(measure).cast("double") * unit) / F.sum("members"), places)
 
         means = (mean(*source).alias(name) for name, source in self._MEANS.items())
-        inhabited = self._report.read().where("members > 0")
-        return inhabited.select("neighbourhood_name", "total_listings", *means, "high_potential")
+        listings, promising = (F.sum(name).alias(name) for name in ("total_listings", "high_potential"))
+        return self._report.read().where("members > 0").groupBy("neighbourhood_name").agg(listings, *means, promising)
 
-    def _contributions(self, readings: DataFrame) -> DataFrame:
+    def _contributions(self, readings: DataFrame, occupancy: DataFrame) -> DataFrame:
         """What each reading adds to its neighbourhood's sums, times its ``weight``."""
         weight = F.col("weight")
         placed = filter_not_null(_on_market(readings, self._cap), "neighbourhood_cleansed")
-        return with_score(attach_occupancy(placed, self._occupancy)).select(
+        # Under 1e12 it is 0. A larger price is left with 6 to 12 digits before the point, and loses none after it.
+        magnitude = F.expr("int(6 * greatest(floor(log10(abs(price)) / 6) - 1, 0))")
+        price = F.col("price") / F.pow(10.0, magnitude)
+        in_units = dict(zip(self._MONEY, (price, monthly_revenue(price, F.col("occupancy_rate")))))
+        scored = with_score(attach_occupancy(placed, occupancy)).withColumns({"magnitude": magnitude, **in_units})
+        return scored.select(
             F.col("neighbourhood_cleansed").alias("neighbourhood_name"),
+            "magnitude",
             weight.alias("members"),
             (F.isnotnull("id").cast("int") * weight).alias("total_listings"),
             (is_high_potential(F.col("investment_score")).cast("int") * weight).alias("high_potential"),
-            *((F.col(name) * weight).try_cast(self._SUM_TYPE).alias(name) for name, _ in self._MEANS.values()),
+            *((F.col(name) * weight).cast(self._SUM_TYPE).alias(name) for name, _ in self._MEANS.values()),
         )
 
 

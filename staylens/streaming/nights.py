@@ -8,15 +8,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from staylens.changes.merge import NIGHT, usable_night_readings
 from staylens.functions.scoring import percent
-from staylens.operators.rows import union_all
-from staylens.operators.skew import join_lookup
+from staylens.operators.rows import filter_not_null, union_all
 from staylens.plans.cleaning import clean_calendar
 from staylens.plans.enrichment import count_occupied
 from staylens.plans.market import Market
 from staylens.sources.files import SharedPath
+from staylens.sources.scratch import materialize
 from staylens.streaming.job import BatchwiseJob, StreamJob, supersede
 from staylens.streaming.outputs import FIRST_LOAD, AppendedTable, KeyedTable
 
+_COUNTS = ("calendar_rows", "occupied_rows")
+
 
 class CalendarIngest(StreamJob):
     """Cleans raw calendar rows and appends them to ``stg_calendar``, through the file sink's commit log."""
@@ -54,14 +56,15 @@ class CurrentOccupancy(BatchwiseJob):
 
     A winning reading adds one night and takes back what it replaces: the night's earlier reading,
     or on its first reading all its rows in the calendar. Only listings in the batch are rewritten.
-    The calendar must therefore stay as it was when the job first started.
+    The calendar is counted by night once, when the job first starts, and never read again.
     """
 
     feed = "calendar_updates"
 
     def __init__(self, spark: SparkSession, folder: str, market: Market):
         super().__init__(spark, folder)
-        self._calendar = market.raw("calendar")
+        counts = "listing_id BIGINT, date DATE, calendar_rows BIGINT, occupied_rows BIGINT"
+        self._first_nights = AppendedTable(spark, f"{folder}/first_nights", counts, "listing_id")
         self._nights = KeyedTable(
             spark,
             f"{folder}/nights",
@@ -74,18 +77,20 @@ class CurrentOccupancy(BatchwiseJob):
             ["listing_id"],
             "listing_id BIGINT, calendar_rows BIGINT, occupied_rows BIGINT, last_scraped_at TIMESTAMP_NTZ",
         )
-        self._occupancy.write(market.occupancy.withColumn("last_scraped_at", F.lit(None)), FIRST_LOAD)
+        if not self._occupancy.holds(FIRST_LOAD):
+            nights = filter_not_null(market.calendar, "listing_id").groupBy(*NIGHT)
+            nights = nights.agg(F.count("*").alias("calendar_rows"), count_occupied().alias("occupied_rows"))
+            sums = (F.sum(name).alias(name) for name in _COUNTS)
+            totals = self._first_nights.write(nights, FIRST_LOAD).groupBy("listing_id").agg(*sums)
+            self._occupancy.write(totals.withColumn("last_scraped_at", F.lit(None)), FIRST_LOAD)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         newer, beaten = supersede(self._nights, usable_night_readings(rows), batch)
-        # A valid date has one spelling, so the calendar's dates can be matched without parsing them.
-        as_delivered = F.col("date").cast(self._calendar.schema["date"].dataType)
-        first_read = newer.join(beaten, NIGHT, "left_anti").select("listing_id", as_delivered)
-        displaced = clean_calendar(join_lookup(self._calendar, first_read, NIGHT, "left_semi"))
+        displaced = self._first_nights.read(matching=newer.join(beaten, NIGHT, "left_anti").select(*NIGHT))
         increments = [
             _weigh_nights(newer, 1, "scraped_at AS last_scraped_at"),
             _weigh_nights(beaten, -1),
-            _weigh_nights(displaced, -1),
+            displaced.select("listing_id", *((-F.col(name)).alias(name) for name in _COUNTS)),
         ]
         self._occupancy.accumulate(union_all(increments), batch, last_scraped_at=F.max)
 
@@ -108,8 +113,9 @@ class MarketWindows(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str, market: Market, window_days: int = 7):
         super().__init__(spark, folder)
         self._window_days = window_days
-        places = AppendedTable(spark, f"{folder}/places", "listing_id BIGINT, neighbourhood_name STRING")
-        self._places = places.write(market.places, FIRST_LOAD)
+        columns = "listing_id BIGINT, neighbourhood_name STRING"
+        self._places = AppendedTable(spark, f"{folder}/places", columns, "listing_id")
+        self._places.write(market.places, FIRST_LOAD)
         self._windows = KeyedTable(
             spark,
             f"{folder}/windows",
@@ -125,14 +131,10 @@ class MarketWindows(BatchwiseJob):
             "price_sum": F.sum("price"),
             "priced": F.count("price"),
         }
-        days = (
-            clean_calendar(rows)
-            .groupBy("listing_id", F.to_date("scraped_at").alias("day"))
-            .agg(*(total.alias(name) for name, total in sums.items()))
-            .join(self._places, "listing_id")
-            .groupBy("neighbourhood_name", "day")
-            .agg(*(F.sum(name).alias(name) for name in sums))
-        )
+        by_day = clean_calendar(rows).groupBy("listing_id", F.to_date("scraped_at").alias("day"))
+        by_day = materialize(by_day.agg(*(total.alias(name) for name, total in sums.items())))
+        placed = by_day.join(self._places.read(matching=by_day.select("listing_id").distinct()), "listing_id")
+        days = placed.groupBy("neighbourhood_name", "day").agg(*(F.sum(name).alias(name) for name in sums))
         windows = f"explode(sequence(day - {self._window_days - 1}, day)) AS window_start"
         self._windows.accumulate(days.selectExpr("neighbourhood_name", windows, *sums), batch)
 

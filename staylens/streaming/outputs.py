@@ -14,19 +14,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staylens.operators.rows import dedup_keep_first, union_all
+from staylens.operators.sieve import rows_among
 from staylens.sources.files import SharedPath
 from staylens.sources.scratch import materialize
 
 # The batch number of the rows that a table holds before its stream starts.
 FIRST_LOAD = -1
 _SNAPSHOT_EVERY = 16
+_SLOT, _SLOTS = "_slot", 4096
 
 
 class AppendedTable:
-    """A table with the ``columns`` of a DDL string, to which each batch adds rows."""
+    """A table with the ``columns`` of a DDL string, to which each batch adds rows.
 
-    def __init__(self, spark: SparkSession, path: str, columns: str):
-        self._spark, self.path = spark, path
+    If it has a ``key`` column, its files are sorted by a hash slot of that, so that a reader who wants a
+    few keys skips nearly all of their pages.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, columns: str, key: str | None = None):
+        self._spark, self.path, self._key = spark, path, key
         self._schema = StructType.fromDDL(columns)
 
     def batches(self) -> list[int]:
@@ -38,22 +44,40 @@ class AppendedTable:
         """Store a batch's rows unless it has done so before, and return them as stored."""
         marker = SharedPath(self._spark, f"{self.path}/_committed/{batch}")
         if not marker.exists():
-            columns = (f"cast({field.name} AS {field.dataType.simpleString()})" for field in self._schema)
-            rows.selectExpr(*columns).write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+            self.stage(rows, batch)
             marker.write_text("")
         return self.read_batches([batch]).drop("batch")
 
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self.read_batches(self.batches()).drop("batch")
+    def stage(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Overwrite a batch's folder without counting it as written, and return the rows as stored."""
+        rows = rows.selectExpr(*(f"cast({field.name} AS {field.dataType.simpleString()})" for field in self._schema))
+        if self._key:
+            rows = rows.withColumn(_SLOT, self._slot()).sortWithinPartitions(_SLOT)
+        rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+        return self.read_batches([batch]).drop("batch")
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """All rows, or those that agree with one of the distinct rows ``matching`` in all of its columns."""
+        if matching is None:
+            return self.read_batches(self.batches()).drop("batch")
+        nearby = self.read_batches(self.batches(), self.slot_filter(matching)).drop("batch")
+        return rows_among(nearby, matching, matching.columns)
 
-    def read_batches(self, batches: Sequence[int]) -> DataFrame:
+    def read_batches(self, batches: Sequence[int], slot_filter: str = "true") -> DataFrame:
         """The rows of some batches, each with its ``batch``."""
         schema = StructType(list(self._schema)).add("batch", "long")
         if not batches:
             return self._spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        reader = self._spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/batch={batch}" for batch in batches))
+        reader = self._spark.read.schema(schema.add(_SLOT, "integer")).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/batch={batch}" for batch in batches)).where(slot_filter).drop(_SLOT)
+
+    def slot_filter(self, wanted: DataFrame) -> str:
+        """A condition for the scan that all keys of ``wanted`` meet. With many slots there is nothing to skip."""
+        slots = [str(slot) for (slot,) in wanted.select(self._slot()).distinct().collect()]
+        return f"{_SLOT} IN ({', '.join(slots) or 'NULL'})" if len(slots) <= _SLOTS // 4 else "true"
+
+    def _slot(self) -> Column:
+        return F.pmod(F.hash(F.col(self._key).cast(self._schema[self._key].dataType)), F.lit(_SLOTS))
 
 
 class KeyedTable:
@@ -71,8 +95,8 @@ class KeyedTable:
         snapshot_every: int = _SNAPSHOT_EVERY,
     ):
         self.keys, self.columns = list(keys), StructType.fromDDL(columns).names
-        self._changes = AppendedTable(spark, f"{path}/changes", columns)
-        self._snapshots = AppendedTable(spark, f"{path}/snapshots", columns)
+        self._changes = AppendedTable(spark, f"{path}/changes", columns, keys[0])
+        self._snapshots = AppendedTable(spark, f"{path}/snapshots", columns, keys[0])
         self._snapshot_every = snapshot_every
 
     def holds(self, batch: int) -> bool:
@@ -102,11 +126,12 @@ class KeyedTable:
 
         snapshot = usable(self._snapshots)[-1:]
         since = [batch for batch in usable(self._changes) if not snapshot or batch > snapshot[0]]
-        versions = self._changes.read_batches(since)
+        slots = self._changes.slot_filter(matching) if matching is not None and (since or snapshot) else "true"
+        versions = self._changes.read_batches(since, slots)
         if snapshot:
-            versions = versions.union(self._snapshots.read_batches(snapshot))
+            versions = versions.union(self._snapshots.read_batches(snapshot, slots))
         if matching is not None:
-            versions = versions.join(matching, self.keys, "left_semi")
+            versions = rows_among(versions, matching, self.keys)
         if len(snapshot) + len(since) > 1:
             versions = dedup_keep_first(versions, self.keys, [F.desc("batch")])
         return versions.select(*self.columns)

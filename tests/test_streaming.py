@@ -1,5 +1,6 @@
 """Streaming jobs lose and double nothing when they fail or are restarted."""
 
+import re
 from functools import partial
 
 import pytest
@@ -12,8 +13,8 @@ from staylens.streaming.listings import ListingScores, NeighbourhoodPerformance,
 from staylens.streaming.nights import CalendarIngest, CurrentOccupancy, MarketWindows
 from staylens.streaming.outputs import AppendedTable, KeyedTable
 from staylens.streaming.reviews import ReviewStats
-from tests.support.compare import assert_same_rows, rows_of, run_sql
-from tests.support.markets import listing, read_on
+from tests.support.compare import assert_same_rows, physical_plan, rows_of, run_sql
+from tests.support.markets import listing, nights, read_on
 
 
 @pytest.fixture(scope="module")
@@ -108,6 +109,35 @@ def test_alerts_compare_with_the_last_accepted_price(spark, make_market, tmp_pat
     assert rows_of(alerts, "src_row", "previous_price", "direction") == [(7, 100, "up"), (8, 120, "down")]
 
 
+def test_the_stored_report_equals_the_view_with_prices_of_any_size(spark, make_market, tmp_path):
+    in_the_east = partial(listing, 5, neighbourhood_cleansed="East")
+    market = make_market(
+        listings=[listing(1, "-1e30"), *(listing(key, "100") for key in (2, 3, 4)), in_the_east("100")],
+        listing_updates=[read_on(4, in_the_east("-3.3e300")), read_on(5, in_the_east("7"))],
+    )
+    report = NeighbourhoodPerformance(spark, str(tmp_path), market)
+    found = rows_of(report.backfill(market, batches=2), "neighbourhood_name", "total_listings", "avg_daily_rate")
+    assert_same_rows(found, [("East", 1, 7), ("North", 4, -2.5e29)])
+
+
+@pytest.mark.parametrize("job_type", [CurrentOccupancy, ListingScores, NeighbourhoodPerformance, MarketWindows])
+def test_a_batch_of_one_listing_looks_up_only_its_slot(crowded_spark, make_market, tmp_path, written, job_type):
+    folder = make_market(
+        listings=[listing(1), listing(2)],
+        calendar=nights(1, "tt") + nights(2, "f"),
+        listing_updates=[read_on(4, listing(1))],
+        calendar_updates=[read_on(4, *nights(1, "f"))],
+    ).folder
+    market = Market(crowded_spark, folder)
+    job = job_type(crowded_spark, str(tmp_path), market)
+    written.clear()
+    job.process(market.raw(job.feed), 0)
+    files = [(path, rows) for rows in written for path in rows.inputFiles()]
+    assert not any(path.endswith(("/calendar.parquet", "/listings.parquet")) for path, _ in files)
+    lookups = [physical_plan(rows) for path, rows in files if "batch=-1" in path]
+    assert lookups and all(re.search(r"_slot#\d+ = \d+", plan) and "_sieve_word" in plan for plan in lookups)
+
+
 def test_a_keyed_table_reads_back_no_further_than_its_last_snapshot(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], "key INT, total BIGINT", snapshot_every=2)
     for batch in range(4):
