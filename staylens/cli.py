@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens.jobs.database import load_staging_database, publish_warehouse
 from staylens.jobs.etl import EtlOptions, run_etl, run_etl_from_csv
+from staylens.jobs.ingest import DeliveryStore
 from staylens.jobs.refresh import refresh_warehouse
 from staylens.jobs.resumable import run_resumable
 from staylens.plans.market import Market
@@ -93,6 +94,12 @@ def _etl_csv(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return market_means(run_etl_from_csv(spark, options.csv, options.output, warehouse, _etl_options(options)))
 
 
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Add the files of a delivery that are whole, valid and new to the stored raw tables."""
+    outcomes = DeliveryStore(spark, options.store).ingest(options.csv)
+    return outcomes.groupBy("dataset", "outcome").count()
+
+
 def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Build the star schema and its views from the staged listings."""
     return build_warehouse(_warehouse(spark, options))
@@ -182,6 +189,9 @@ def _parser() -> argparse.ArgumentParser:
     command("etl", _etl, market, files, warehouse, checks)
     etl_csv = command("etl-csv", _etl_csv, files, warehouse, checks)
     etl_csv.add_argument("--csv", required=True, help="folder of files such as listings.csv.gz")
+    ingest = command("ingest", _ingest)
+    ingest.add_argument("--csv", required=True, help="folder of the delivery's gzip CSV files")
+    ingest.add_argument("--store", required=True, help="folder of the raw tables, the quarantine and the outcomes")
     command("build", _build, warehouse)
     command("dates", _dates, warehouse).add_argument("--holidays", help="Parquet table with a holiday_date column")
     load = command("load", _load, market, warehouse, checks)

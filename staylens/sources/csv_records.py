@@ -1,26 +1,28 @@
 """Splitting CSV files into records and fields, each record with the header of its own file.
 
 Spark's CSV source binds all files by position to one header, cannot tell a short record from one
-with empty fields, and does not number records. So files are streamed as lines instead. The one step
-that has to go through a file in order, joining the lines of a quoted text, runs on Arrow batches.
-Fields are split in the JVM, and for a large file only after its records are spread over all tasks.
+with empty fields, does not number records, and either fails on a damaged file or silently loads part
+of it. So tasks unpack the files into whole records themselves. Fields are split in the JVM, and for a
+large file only after its records are spread over all tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import groupby, pairwise
-from operator import itemgetter
+import zlib
+from collections.abc import Iterable, Iterator, Mapping
+from gzip import BadGzipFile
 
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.parsing import parse_as
 from staylens.functions.quoting import literal
 from staylens.operators.skew import estimated_bytes
 from staylens.session import shuffle_partitions
+from staylens.sources.csv_text import read_records
+from staylens.sources.files import task_file_system
+from staylens.sources.shipping import ship_package
 
 # The spellings of a missing value that pandas recognises by default.
 MISSING_VALUE_TOKENS = (
@@ -47,39 +49,44 @@ MISSING_VALUE_TOKENS = (
 
 # A field and the comma after it. A quote has meaning only at the start of a field.
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+),'
-# A line that ends inside a quoted field.
-_ENDS_IN_QUOTES = r'^(?:(?:"(?:[^"]|"")*")?(?:[^",][^,]*)?,)*"(?:[^"]|"")*$'
 
-_CHUNK_SCHEMA = "file_path string, header string, first_record_no bigint, records array<string>"
+# The record number of the extra row that marks a file as damaged.
+DAMAGE_MARK = -1
+
+_CHUNK_SCHEMA = (
+    "file_path string, header string, first_record_no bigint, records array<struct<record: string, unclosed: boolean>>"
+)
 _BYTES_PER_TASK = 16 * 1024 * 1024
 _NEVER_SPREAD_BYTES = 512 * 1024
-# Only an unclosed quote makes a record this long.
-_RUNAWAY_CHARACTERS = 2**27
+# Spark hands a file of up to this size to a task whole. A larger one the task streams through PyArrow.
+_STREAMED_ABOVE_BYTES = 64 * 1024 * 1024
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_path`` of every CSV file at or below ``path``, gzipped or not."""
-    return _reader(spark, "*.{gz,csv}").format("binaryFile").load(path).select("_metadata.file_path")
+    """The ``file_path``, ``length`` and ``content`` of every CSV file at or below ``path``, gzipped or not."""
+    files = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{gz,csv}").format("binaryFile").load(path)
+    return files.selectExpr("path AS file_path", "length", "content")
 
 
-def read_chunks(spark: SparkSession, path: str) -> DataFrame:
-    """Runs of consecutive records as text, with the names in their file's ``header``, which is record 0.
+def read_chunks(files: DataFrame) -> DataFrame:
+    """Runs of consecutive records of the gzip ``files``, with the names in their ``header``, which is record 0.
 
-    Blank lines and a byte-order mark are skipped, and a record with an unclosed quote is null. Only
-    gzip files are read: Spark would cut a plain file at any line break, even one inside quotes.
+    A file that cannot be unpacked to its end gets one more record, numbered ``DAMAGE_MARK``.
     """
-    files = _reader(spark, "*.gz").text(path, lineSep="\n")
+    ship_package(files.sparkSession)
     total = estimated_bytes(files)
-    tasks = max(shuffle_partitions(spark), total // _BYTES_PER_TASK)
-    is_large = F.col("_metadata.file_size") > max(total // tasks, _NEVER_SPREAD_BYTES)
-    small, large = (
-        files.where(size).selectExpr("_metadata.file_path", "make_valid_utf8(value) AS line")
-        for size in (~is_large, is_large)
+    tasks = max(shuffle_partitions(files.sparkSession), total // _BYTES_PER_TASK)
+    spread_above = min(max(total // tasks, _NEVER_SPREAD_BYTES), _STREAMED_ABOVE_BYTES)
+    packed, length = files.where(F.col("file_path").endswith(".gz")), F.col("length")
+    small = packed.where(length <= spread_above)
+    large = packed.where(length.between(spread_above + 1, _STREAMED_ABOVE_BYTES)).union(
+        packed.where(length > _STREAMED_ABOVE_BYTES).withColumn("content", F.lit(None))
     )
     # Left alone, Spark would give each task only a few dozen files, however small they are.
-    packed = small.coalesce(tasks).mapInArrow(_chunker(), _CHUNK_SCHEMA)
-    spread = large.mapInArrow(_chunker(), _CHUNK_SCHEMA).repartition(tasks, "file_path", "first_record_no")
-    return packed.union(spread).withColumn("header", F.transform(_split_fields("header"), _unquote))
+    together = small.coalesce(tasks).mapInArrow(_unpack, _CHUNK_SCHEMA)
+    spread = large.mapInArrow(_unpack, _CHUNK_SCHEMA).repartition(tasks, "file_path", "first_record_no")
+    chunks = together if packed.where(length > spread_above).isEmpty() else together.union(spread)
+    return chunks.withColumn("header", F.transform(_split_fields("header"), _unquote))
 
 
 def explode_records(chunks: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -87,15 +94,15 @@ def explode_records(chunks: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
     The struct ``typed`` holds the fields named in ``types``, converted, and the map ``others`` the
     rest as text. ``surplus`` is how many more fields the record has than the header, and null if it
-    has an unclosed quote. Only record 0 keeps the ``header``, and only one with a surplus its text.
+    has an unclosed quote. Only record 0 keeps the ``header``, and only a malformed one its text.
     """
     names = f"cast(array({', '.join(map(literal, types))}) AS array<string>)"
     places = "transform({}, name -> int(array_position(header, name)) - 1)"
     records = (
         chunks.selectExpr("*", f"array_except(header, {names}) AS other_names")
         .selectExpr("*", f"{places.format(names)} AS places", f"{places.format('other_names')} AS other_places")
-        .selectExpr("* EXCEPT (records)", "posexplode(records) AS (place, record)")
-        .withColumn("fields", F.transform(_split_fields("record"), _value_of))
+        .selectExpr("* EXCEPT (records)", "posexplode(records) AS (place, found)")
+        .withColumn("fields", F.when(~F.col("found.unclosed"), F.transform(_split_fields("found.record"), _value_of)))
     )
     typed = (
         parse_as(F.expr(f"get(fields, places[{number}])"), kind).alias(name)
@@ -107,7 +114,7 @@ def explode_records(chunks: DataFrame, types: Mapping[str, str]) -> DataFrame:
         F.expr("first_record_no + place AS record_no"),
         F.expr("array_size(fields) - array_size(header) AS surplus"),
         F.expr("if(first_record_no + place = 0, header, NULL) AS header"),
-        F.expr("if(array_size(fields) > array_size(header), record, NULL) AS record"),
+        F.expr("if(array_size(fields) <= array_size(header), NULL, found.record) AS record"),
         F.expr(f"if(array_size(other_names) > 0, {others}, NULL) AS others"),
         *([F.struct(*typed).alias("typed")] if types else []),
     )
@@ -128,48 +135,26 @@ def _split_fields(record: str) -> Column:
     return F.regexp_extract_all(ended, F.lit(_FIELD))
 
 
-def _reader(spark: SparkSession, names: str) -> DataFrameReader:
-    return spark.read.options(recursiveFileLookup=True, pathGlobFilter=names)
-
-
-def _chunker() -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task function. Being a closure, it travels by value and executors need not import it."""
-
-    def by_file(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
-        for batch in batches:
-            ends = pc.run_end_encode(batch["file_path"]).run_ends.to_pylist()
-            for start, end in pairwise([0, *ends]):
-                yield batch["file_path"][start].as_py(), batch["line"][start:end]
-
-    def whole_records(pieces: Iterable[pa.Array]) -> Iterator[pa.Array]:
-        begun, characters = [], 0
-        for lines in pieces:
-            opens = pc.match_substring_regex(lines, _ENDS_IN_QUOTES)
-            if not begun and not opens.true_count:
-                yield lines
-                continue
-            stays_open = pc.match_substring_regex(pc.utf8_replace_slice(lines, 0, 0, '"'), _ENDS_IN_QUOTES)
-            records = []
-            for line, if_first, if_later in zip(*(c.to_numpy(False) for c in (lines, opens, stays_open))):
-                goes_on = if_later if begun else if_first
-                begun.append(line)
-                characters += len(line) + 1
-                if not goes_on or characters > _RUNAWAY_CHARACTERS:
-                    records.append(None if goes_on else "\n".join(begun))
-                    begun, characters = [], 0
-            yield pa.array(records, pa.string())
-        if begun:
-            yield pa.array([None], pa.string())
-
-    def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path, pieces in groupby(by_file(batches), key=itemgetter(0)):
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
             header, record_no = None, 0
-            for found in whole_records(lines for _, lines in pieces):
-                records = found.filter(pc.invert(pc.is_in(found, pa.array(["", "\r"]))))
-                if len(records):
-                    header = header if record_no else records[:1]
-                    columns = [[path], header, [record_no], pa.ListArray.from_arrays([0, len(records)], records)]
-                    yield pa.record_batch(columns, names=["file_path", "header", "first_record_no", "records"])
-                    record_no += len(records)
-
-    return chunks
+            try:
+                with pa.BufferReader(content.as_buffer()) if content.is_valid else _stream(path) as packed:
+                    for records in read_records(packed):
+                        header = header if record_no else records[0]["record"].as_py()
+                        yield _chunk(path, header, record_no, records)
+                        record_no += len(records)
+            except (EOFError, BadGzipFile, zlib.error) as damage:
+                yield _chunk(path, None, DAMAGE_MARK, pa.array([{"record": str(damage), "unclosed": True}]))
+
+
+def _stream(path: str) -> pa.NativeFile:
+    system, inside = task_file_system(path)
+    return system.open_input_stream(inside, compression=None, buffer_size=_BYTES_PER_TASK)
+
+
+def _chunk(path: str, header: str | None, first_record_no: int, records: pa.StructArray) -> pa.RecordBatch:
+    listed = pa.ListArray.from_arrays([0, len(records)], records)
+    columns = [[path], pa.array([header], pa.string()), [first_record_no], listed]
+    return pa.record_batch(columns, names=["file_path", "header", "first_record_no", "records"])

@@ -8,19 +8,23 @@ folder if they have one, and otherwise in the order of their paths.
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
-from functools import cached_property
+from copy import copy
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.quoting import literal
 from staylens.operators.rows import union_all
+from staylens.operators.sieve import rows_outside
 from staylens.schemas import COLUMN_TYPES, DATASETS, REQUIRED_COLUMNS, SOURCE_ROW, SOURCE_UNKEYED
-from staylens.sources.csv_records import explode_records, list_files, read_chunks
+from staylens.sources.csv_records import DAMAGE_MARK, explode_records, list_files, read_chunks
+from staylens.sources.files import SharedPath
 from staylens.sources.scratch import materialize
 
+# So many unknown names get columns of their own. The fields of any rarer ones go into one JSON column.
 _MAX_COLUMNS = 2000
-_OWN_COLUMNS = ("file_path", "file_id", "record_no", SOURCE_ROW, SOURCE_UNKEYED)
+_OVERFLOW = "further_fields"
+_OWN_COLUMNS = ("file_path", "file_id", "record_no", _OVERFLOW, SOURCE_ROW, SOURCE_UNKEYED)
 # A name has the same type in every dataset, so all files are converted in one pass.
 _ALL_TYPES = {name: kind for types in COLUMN_TYPES.values() for name, kind in types.items()}
 _WELL_FORMED = "record_no > 0 AND surplus <= 0"
@@ -30,26 +34,45 @@ _MALFORMED = "record_no > 0 AND (surplus > 0 OR surplus IS NULL)"
 def scan_csv_gz(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
     """Read any gzip CSV files by header name, with each row's ``file_path`` and ``record_no``.
 
-    Columns in ``types`` are converted and all others stay text. A record with more fields than its
-    header is an error; a ``Delivery`` sets such records aside instead.
+    Columns in ``types`` are converted and all others stay text. A damaged file, or a record with an
+    unclosed quote or more fields than its header, is an error; a ``Delivery`` sets those aside instead.
     """
-    records = materialize(explode_records(read_chunks(spark, path), types))
-    if bad := records.where(_MALFORMED).first():
+    records = materialize(explode_records(read_chunks(list_files(spark, path)), types))
+    if bad := records.where(f"record_no = {DAMAGE_MARK} OR {_MALFORMED}").first():
+        if bad.record_no == DAMAGE_MARK:
+            raise ValueError(f"{bad.file_path} is damaged: {bad.record}")
         raise ValueError(f"Record {bad.record_no} of {bad.file_path} does not fit its header")
-    values = _values(_column_names(records, types), typed=types)
-    return records.where(_WELL_FORMED).select("file_path", "record_no", *values)
+    return records.where(_WELL_FORMED).select("file_path", "record_no", *_values(records, types, typed=types))
 
 
 class Delivery:
-    """The CSV files below a folder. They are decompressed and split once, into a scratch table."""
+    """The CSV files below a folder. They are decompressed and split once, into a scratch table.
+
+    A file that cannot be unpacked to its end is ``damaged``, and gives no rows even from its readable part.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._paths = list_files(spark, folder)
-        chunks = _with_file_status(read_chunks(spark, folder))
+        files = list_files(spark, folder)
+        self._folder, self._paths = SharedPath(spark, folder).qualified(), files.select("file_path")
+        chunks = _with_file_status(read_chunks(files))
         chunks = chunks.withColumn(SOURCE_UNKEYED, ~F.array_contains("header", "id")).drop("missing_names")
-        self._records = materialize(explode_records(chunks, _ALL_TYPES))
-
-    @cached_property
+        self._records = materialize(explode_records(chunks, _ALL_TYPES), "dataset")
+        self._damaged = materialize(self._records.where(f"record_no = {DAMAGE_MARK}").select("file_path"))
+        if not self._damaged.isEmpty():
+            self._records = rows_outside(self._records, self._damaged, ["file_path"])
+
+    def without(self, files: DataFrame) -> Delivery:
+        """The delivery less the files whose ``file_path`` is listed."""
+        rest = copy(self)
+        rest._paths, rest._records = (rows_outside(rows, files, ["file_path"]) for rows in (self._paths, self._records))
+        return rest
+
+    def file_key(self) -> Column:
+        """The part of a ``file_path`` that stays the same when the file is delivered again."""
+        below_folder = F.expr(f"substring(file_path, {len(self._folder) + 2})")
+        return F.coalesce(_path_part(r".*/(file_id=-?\d+/.*)"), below_folder)
+
+    @property
     def files(self) -> DataFrame:
         """One row per file: its status and, if accepted, how many of its records are malformed."""
         counts = {"records": "record_no > 0", "surplus_records": "surplus > 0", "short_records": "surplus < 0"}
@@ -72,18 +95,17 @@ class Delivery:
         accepted = self._records.where("status = 'ok' AND record_no = 0").select("dataset").distinct()
         return sorted(set(DATASETS) - {dataset for (dataset,) in accepted.collect()})
 
-    def rows(self, dataset: str) -> DataFrame:
-        """A dataset's accepted records in its known columns, with ``file_id`` and ``record_no``."""
+    def rows(self, dataset: str, *origin: str) -> DataFrame:
+        """A dataset's accepted records in its known columns, with ``origin``, ``file_id`` and ``record_no``."""
         values = (f"typed.{name}" for name in COLUMN_TYPES[dataset])
-        return self._accepted(dataset).where(_WELL_FORMED).select("file_id", "record_no", *values)
+        return self._accepted(dataset).where(_WELL_FORMED).select(*origin, "file_id", "record_no", *values)
 
     def raw_table(self, dataset: str) -> DataFrame:
         """A dataset ready for cleaning: unknown columns are kept, and ``src_row`` orders the rows."""
         records, types = self._accepted(dataset), COLUMN_TYPES[dataset]
-        order = F.expr(f"struct(file_id, if(file_id IS NULL, file_path, NULL) AS path, record_no) AS {SOURCE_ROW}")
+        order = F.expr(f"struct(file_id, file_path, record_no) AS {SOURCE_ROW}")
         origin = {"listings": [order], "calendar": [], "reviews": [order, SOURCE_UNKEYED]}[dataset]
-        values = _values(_column_names(records, types), typed=_ALL_TYPES)
-        return records.where(_WELL_FORMED).select(*origin, *values)
+        return records.where(_WELL_FORMED).select(*origin, *_values(records, types, typed=_ALL_TYPES))
 
     def _accepted(self, dataset: str) -> DataFrame:
         return self._records.where(f"status = 'ok' AND dataset = {literal(dataset)}")
@@ -91,7 +113,9 @@ class Delivery:
     def _statuses(self) -> DataFrame:
         headers = self._records.where("record_no = 0").select("file_path", "header")
         files = _with_file_status(self._paths.join(headers, "file_path", "left"))
-        return files.select("file_path", "file_id", "dataset", "status", "missing_names")
+        files = files.join(self._damaged.withColumn("damage", F.lit("damaged")), "file_path", "left")
+        findings = ["coalesce(damage, status) AS status", "if(damage IS NULL, missing_names, NULL) AS missing_names"]
+        return files.selectExpr("file_path", "file_id", "dataset", *findings)
 
 
 def _with_file_status(files: DataFrame) -> DataFrame:
@@ -127,22 +151,21 @@ def _path_part(pattern: str) -> Column:
     return F.nullif(F.regexp_extract("file_path", pattern, 1), F.lit(""))
 
 
-def _column_names(records: DataFrame, known: Mapping[str, str]) -> dict[str, str]:
-    """A column name for each ``known`` name and each other one in a header. Clashes get a suffix."""
-    headers = records.where("record_no = 0").select(F.explode("header")).distinct()
-    names = {name for (name,) in headers.take(_MAX_COLUMNS + 1)}
-    if len(names) > _MAX_COLUMNS:
-        raise ValueError(f"The headers name more than {_MAX_COLUMNS} different columns")
+def _values(records: DataFrame, known: Collection[str], typed: Collection[str]) -> list[Column]:
+    """A column for each ``known`` name and each other one in a header. Clashing names get a suffix."""
+    headers = records.where("record_no = 0").select(F.explode("header").alias("name"))
+    unknown = headers.where(~F.col("name").isin(*known)).groupBy("name").count()
+    in_order = unknown.orderBy(~F.col("name").isin(*typed), F.desc("count"), "name")
+    names = [row.name for row in in_order.take(_MAX_COLUMNS + 1)]
     taken = {name.lower() for name in (*known, *_OWN_COLUMNS)}
     columns = {name: name for name in known}
-    for name in sorted(names - set(known)):
+    for name in sorted(names[:_MAX_COLUMNS]):
         column = name or "unnamed"
         while column.lower() in taken:
             column += "_"
         taken.add(column.lower())
         columns[name] = column
-    return columns
-
-
-def _values(columns: Mapping[str, str], typed: Collection[str]) -> list[Column]:
-    return [F.col("typed" if name in typed else "others")[name].alias(column) for name, column in columns.items()]
+    values = [F.col("typed" if name in typed else "others")[name].alias(column) for name, column in columns.items()]
+    if len(names) > _MAX_COLUMNS:
+        values.append(F.to_json(F.map_filter("others", lambda name, _: ~name.isin(*columns))).alias(_OVERFLOW))
+    return values

@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import io
 import math
 import os
 import random
@@ -11,12 +12,15 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from staylens.sources import scratch
+from staylens.jobs.ingest import DeliveryStore
+from staylens.plans.cleaning import clean_reviews
+from staylens.sources import csv_records, csv_text as csv_reading, scratch, steps
 from staylens.sources.archive import restore_delivery
 from staylens.sources.csv_records import MISSING_VALUE_TOKENS
 from staylens.sources.database import Database, DatabaseUnavailableError, embedded_database, scan_sql
 from staylens.sources.extracts import Delivery, scan_csv_gz
 from staylens.sources.sinks import sink_csv
+from staylens.streaming.outputs import AppendedTable
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.markets import AWKWARD_TEXTS, BIG_ID, csv_text
 
@@ -29,7 +33,7 @@ def deliver(spark, tmp_path):
         for name, content in files.items():
             data = content.encode() if isinstance(content, str) else content
             (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
-            (tmp_path / name).write_bytes(gzip.compress(data) if name.endswith(".gz") else data)
+            (tmp_path / name).write_bytes(gzip.compress(data) if name.endswith(".gz") and "cut" not in name else data)
         return Delivery(spark, str(tmp_path))
 
     return deliver
@@ -98,7 +102,7 @@ def test_every_file_gets_a_status_and_none_stops_the_job(deliver):
         ("b", "missing_columns", "available,listing_id", None),
         ("c", "unknown_dataset", None, None),
         ("d", "ok", None, 0),
-        ("e", "ok", None, 1),
+        ("e", "ok", None, 2),
         ("f", "ok", None, 1),
         ("g", "not_gzip", None, None),
     ]
@@ -106,6 +110,88 @@ def test_every_file_gets_a_status_and_none_stops_the_job(deliver):
     assert dict(rows_of(by_folder(delivery.rejects()), "folder", "reason")) == reasons
 
 
+def halved(content):
+    packed = gzip.compress(content.encode())
+    return packed[: len(packed) // 2]
+
+
+def test_a_damaged_file_is_set_aside_whole_while_the_others_load(deliver):
+    content = "listing_id,available\n" + "".join(f"{number},t\n" for number in range(200_000))
+    packed = gzip.compress(b"listing_id,available\n1,t\n")
+    damaged = {"cut": halved(content), "cut checksum": packed[:-8] + bytes(8), "cut plain": b"listing_id,available\n"}
+    files = {f"{folder}/calendar.csv.gz": data for folder, data in damaged.items()}
+    delivery = deliver({**files, "whole/calendar.csv.gz": "listing_id,available\n-1,f\n"})
+    assert dict(rows_of(by_folder(delivery.rejects()), "folder", "reason")) == dict.fromkeys(damaged, "damaged")
+    assert rows_of(delivery.raw_table("calendar"), "listing_id") == [(-1,)]
+
+
+def test_a_very_large_file_is_streamed_to_the_same_result(deliver, monkeypatch):
+    monkeypatch.setattr(csv_records, "_STREAMED_ABOVE_BYTES", 10)
+    content = "listing_id,available\n1,t\n2,f\n"
+    delivery = deliver({"a b%/calendar.csv.gz": content, "cut/calendar.csv.gz": halved(content)})
+    assert rows_of(delivery.files, "status", "records") == [("damaged", None), ("ok", 2)]
+
+
+@pytest.mark.parametrize("last", ["1000,t", '1000,"t"'], ids=["no later quote", "a later quoted field"])
+def test_a_stray_quote_costs_only_its_own_line(deliver, last):
+    lines = ["listing_id,available", '0,"stray', *(f"{number},t" for number in range(1, 1000)), last]
+    delivery = deliver({"calendar.csv.gz": "\n".join(lines)})
+    assert rows_of(delivery.rows("calendar"), "listing_id", "available") == [(key, "t") for key in range(1, 1001)]
+    assert rows_of(delivery.rejects(), "reason", "record_no", "record") == [("unclosed_quote", 1, '0,"stray')]
+
+
+def test_no_text_is_lost_whatever_the_quotes_and_size_limits(monkeypatch):
+    monkeypatch.setattr(csv_reading, "_BLOCK_CHARACTERS", 7)
+    monkeypatch.setattr(csv_reading, "_LONGEST_RECORD_BYTES", 60)
+    draw = random.Random(2)
+    for _ in range(150):
+        text = "\n".join("".join(draw.choices('aaaa,,"', k=draw.randint(1, 5))) for _ in range(30))
+        runs = csv_reading.read_records(io.BytesIO(gzip.compress(text.encode())))
+        assert "\n".join(record for run in runs for record in run.field("record").to_pylist()) == text
+
+
+def test_two_files_of_one_id_do_not_multiply_reviews(deliver):
+    files = {f"file_id=1/reviews-{key}.csv.gz": f"id,reviewer_id,listing_id,date\n{key},5,1,x\n" for key in (1, 2)}
+    assert rows_of(clean_reviews(deliver(files).raw_table("reviews")), "id", "reviews_by_reviewer") == [(1, 2), (2, 2)]
+
+
+def test_columns_beyond_the_limit_are_kept_in_one(deliver, monkeypatch):
+    monkeypatch.setattr("staylens.sources.extracts._MAX_COLUMNS", 1)
+    raw = deliver({"calendar.csv.gz": "listing_id,available,a,b,c\n1,t,x,y,z\n"}).raw_table("calendar")
+    assert rows_of(raw, "a", "further_fields") == [("x", '{"b":"y","c":"z"}')]
+
+
+def test_deliveries_load_each_file_once_even_after_an_interruption(spark, deliver, tmp_path, monkeypatch):
+    def ingest(folder):
+        outcomes = DeliveryStore(spark, str(tmp_path / "store")).ingest(str(tmp_path / folder))
+        return rows_of(outcomes, "file_id", "outcome", "stored_rows")
+
+    def interrupt(*_):
+        raise InterruptedError
+
+    good = "listing_id,available\n1,t\n2,f\n3,t,surplus\n"
+    first = {"first/file_id=1": good, "first/cut/file_id=2": halved(good), "first/file_id=3": "listing_id\n1\n"}
+    second = {"second/file_id=1": good, "second/file_id=2": good}
+    deliver({f"{folder}/calendar.csv.gz": content for folder, content in (first | second).items()})
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(AppendedTable, "write", interrupt)
+        ingest("second")
+    assert ingest("first") == [(1, "loaded", 2), (2, "damaged", 0), (3, "rejected", 0)]
+    assert ingest("second") == [(1, "skipped", 2), (2, "loaded", 2)]
+    store = DeliveryStore(spark, str(tmp_path / "store"))
+    stored = rows_of(store.rows("calendar"), "delivery", "file_id", "listing_id")
+    assert stored == [(1, 1, 1), (1, 1, 2), (2, 2, 1), (2, 2, 2)]
+    set_aside = [(1, 1, "surplus_fields"), (1, 2, "damaged"), (1, 3, "missing_columns"), (2, 2, "surplus_fields")]
+    assert rows_of(store.quarantine(), "delivery", "file_id", "reason") == set_aside
+
+
+def test_the_sample_listings_come_back_from_gzip_csv(spark, sample_folder):
+    raw = rows_of(spark.read.parquet(f"{sample_folder}/listings.parquet"), "id", "latitude", "description")
+    expected = [(key, north, None if text in MISSING_VALUE_TOKENS else text) for key, north, text in raw]
+    found = rows_of(steps.scan_csv_gz(spark, sample_folder), "id", "latitude", "description")
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
+
+
 def test_a_quote_inside_an_unquoted_field_is_plain_text(deliver):
     content = 'comments,listing_id,date\na 5" screen,1,x\n"two\n""lines""",2,x\n'
     rows = deliver({"reviews.csv.gz": content}).rows("reviews")
@@ -162,6 +248,12 @@ def test_values_reach_a_database_unchanged(spark):
         assert rows_of(scan_sql(spark, "SELECT * FROM texts", database)) == rows_of(frame)
 
 
+def test_numbers_that_a_database_cannot_store_are_logged(spark, caplog):
+    with embedded_database(spark) as database:
+        database.replace_table(spark.createDataFrame([(math.nan,), (math.inf,), (1.0,), (None,)], "x double"), "odd")
+    assert "odd.x: 2 NaN or infinite values" in caplog.text
+
+
 def test_a_connection_file_is_read_and_its_password_never_shown(tmp_path):
     # These credentials are made up for the test.
     (tmp_path / "connection").write_text("# a=b\nurl = jdbc:none:db?x=1\n\npassword=not-a-secret\n")
