@@ -40,3 +40,13 @@ def cartesian() -> dict[str, Column]:
 def chord_m(distance_m: float) -> float:
     """The length of the straight line between two points that are ``distance_m`` apart on the surface."""
     return 2 * EARTH_RADIUS_M * math.sin(min(distance_m / (2 * EARTH_RADIUS_M), math.pi / 2))
+
+
+def arc_m(chord: Column) -> Column:
+    """The distance on the surface between the ends of a straight line of that length."""
+    return 2 * EARTH_RADIUS_M * F.asin(F.least(chord / (2 * EARTH_RADIUS_M), F.lit(1.0)))
+
+
+def whole_millimetres(distance_m: Column) -> Column:
+    """A distance as it is ranked. Those that round to the same millimetre are tied."""
+    return F.floor(distance_m * 1000 + 0.5)

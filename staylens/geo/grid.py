@@ -14,6 +14,8 @@ from staylens.operators.skew import SaltedRows, fits_broadcast
 
 AXES = ("x", "y", "z")
 CELL = [f"cell_{axis}" for axis in AXES]
+# No distance that is worked out from coordinates of the Earth's size is off by more than this.
+ROUNDING_M = 1e-8
 _CUBES_PER_PROBE = 3 ** len(AXES)
 
 
@@ -27,6 +29,14 @@ def squared_distance(a: str, b: str) -> str:
     return " + ".join(f"({a}{axis} - {b}{axis}) * ({a}{axis} - {b}{axis})" for axis in AXES)
 
 
+def cubes_in_reach(points: DataFrame, prefix: str, reach: str, side: str) -> DataFrame:
+    """Each point, whose column names start with ``prefix``, once for every cube that its ``reach`` touches."""
+    for axis in AXES:
+        low, high = (f"floor(({prefix}{axis} {sign} {reach}) / {side})" for sign in "-+")
+        points = points.selectExpr("*", f"explode(sequence({low}, {high})) AS cell_{axis}")
+    return points
+
+
 def within_reach(probes: DataFrame, points: DataFrame, keys: Sequence[str], sides: Sequence[float]) -> DataFrame:
     """Each point, once for every probe with the same keys whose ``reach`` it lies in.
 
@@ -35,9 +45,7 @@ def within_reach(probes: DataFrame, points: DataFrame, keys: Sequence[str], side
     by many probes; the points may crowd as they like.
     """
     searched = probes.select(*keys, "side", F.struct("*").alias("probe"))
-    for axis in AXES:
-        low, high = (f"floor((probe.{axis} {sign} probe.reach) / side)" for sign in "-+")
-        searched = searched.selectExpr("*", f"explode(sequence({low}, {high})) AS cell_{axis}")
+    searched = cubes_in_reach(searched, "probe.", "probe.reach", "side")
     grids = F.lit([float(side) for side in sides]).cast("array<double>")
     placed = points.withColumn("side", F.explode(grids)).withColumns(cell_columns("side"))
     cube = [*keys, "side", *CELL]

@@ -7,16 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.geo import cartesian, chord_m, great_circle_m
+from staylens.functions.geo import arc_m, cartesian, chord_m, great_circle_m, whole_millimetres
 from staylens.functions.zorder import z_order
-from staylens.geo.grid import AXES, CELL, cell_columns, squared_distance, within_reach
+from staylens.geo.grid import AXES, CELL, ROUNDING_M, cell_columns, squared_distance, within_reach
 from staylens.operators.ordered import OrderedGroups
 from staylens.operators.rows import first_rows
 from staylens.operators.skew import join_lookup
-from staylens.sources.scratch import materialize
+from staylens.sources.scratch import materialize, release
 
-# Distances that round to the same millimetre are tied, so every search goes this much further.
-_TIE_MARGIN_M = 0.002
+_MILLIMETRE = 0.001
+# The side of a speck: a cube whose diagonal is under half a millimetre, so that all its points tie at distance 0.
+_SPECK_M = 0.28 * _MILLIMETRE
 _GRID_RATIO = 4
 _Z_ORDER_STEPS = 2**20
 
@@ -29,24 +30,25 @@ def nearest_neighbours(points: DataFrame, keys: Sequence[str], count: int, radiu
     The order is by whole millimetres, then by id.
 
     Points with equal coordinates form a site, which searches once for all of them and offers only
-    its lowest ids. Each site searches just far enough to be sure, on a grid of fitting size.
+    its lowest ids. Each site searches just far enough to be sure, on a grid of fitting size. The sites
+    of a crowded speck share one search too.
     """
     site, wanted = [*keys, "latitude", "longitude"], count + 1
-    widest = 2 * (chord_m(radius_m) + _TIE_MARGIN_M)
+    widest = 2 * (radius_m + 2 * _MILLIMETRE)
     points = materialize(points)
-    offered = first_rows(points, site, ["id"], wanted, "place").withColumns(cartesian())
-    bounded = _with_reach(materialize(offered), keys, wanted, chord_m(radius_m), widest)
+    offered = materialize(first_rows(points, site, ["id"], wanted, "place").withColumns(cartesian()))
     level = F.floor(F.log(float(_GRID_RATIO), widest / F.col("reach")))
-    candidates = materialize(bounded.withColumn("side", widest / F.pow(float(_GRID_RATIO), level)))
+    speck = F.struct(*(cell.alias(name) for name, cell in cell_columns(_SPECK_M).items()))
+    searches = {"side": widest / F.pow(float(_GRID_RATIO), level), "speck": speck}
+    candidates = materialize(_with_reach(offered, keys, wanted, chord_m(radius_m), widest).withColumns(searches))
+    release(offered)
 
-    probes = candidates.where("place = 1").select(*site, *AXES, "reach", "side")
-    sides = [side for (side,) in probes.select("side").distinct().collect()]
     ends = map(F.col, ("probe.latitude", "probe.longitude", "latitude", "longitude"))
     pairs = (
-        within_reach(probes, candidates.select(*points.columns, *AXES), keys, sides)
+        _candidate_pairs(candidates, points.columns, keys, wanted)
         .withColumns({"distance_m": great_circle_m(*ends), "neighbour": F.struct(*points.columns)})
         .where(F.col("distance_m") <= radius_m)
-        .withColumn("millimetres", F.expr("floor(distance_m * 1000 + 0.5)"))
+        .withColumn("millimetres", whole_millimetres(F.col("distance_m")))
         .select(*(f"probe.{name}" for name in site), "millimetres", "distance_m", "neighbour")
     )
     nearest = first_rows(pairs, site, ["millimetres", "neighbour.id"], wanted, "place")
@@ -59,6 +61,25 @@ def nearest_neighbours(points: DataFrame, keys: Sequence[str], count: int, radiu
     )
 
 
+def _candidate_pairs(candidates: DataFrame, columns: Sequence[str], keys: Sequence[str], wanted: int) -> DataFrame:
+    """The ``columns`` of every point that may be among the nearest to a site, which comes as the struct ``probe``.
+
+    In a speck of ``wanted`` points or more, each has enough others at distance 0. So only points within
+    half a millimetre can win, and only with an id up to the ``wanted``-th lowest of the speck.
+    """
+    speck, others = [*keys, "speck"], candidates.select(*columns, *AXES)
+    crowded = materialize(first_rows(candidates, speck, ["id"], wanted, "rank").where(f"rank = {wanted}"))
+    sites = candidates.where("place = 1").select(*speck, "latitude", "longitude", *AXES, "reach", "side")
+    sides = [side for (side,) in sites.select("side").distinct().collect()]
+    pairs = within_reach(join_lookup(sites, crowded, speck, "left_anti"), others, keys, sides).select("probe", *columns)
+    if crowded.isEmpty():
+        return pairs
+    searches = crowded.selectExpr(*speck, *AXES, "id", f"{_MILLIMETRE}D AS reach", f"{_MILLIMETRE}D AS side")
+    rivals = within_reach(searches, others, keys, [_MILLIMETRE]).where("id <= probe.id").select("probe.speck", *columns)
+    in_crowds = join_lookup(sites.select(*speck, F.struct("*").alias("probe")), materialize(rivals), speck)
+    return pairs.union(in_crowds.select("probe", *columns))
+
+
 def _with_reach(points: DataFrame, keys: Sequence[str], wanted: int, limit: float, tile: float) -> DataFrame:
     """Add a ``reach`` within which ``wanted`` points lie, the point itself included, or else ``limit``.
 
@@ -68,5 +89,7 @@ def _with_reach(points: DataFrame, keys: Sequence[str], wanted: int, limit: floa
     tiled = points.withColumns({**cell_columns(tile), "curve": z_order(*steps)})
     along = OrderedGroups(tiled, [*keys, *CELL], ["curve", "id"]).nearby(tiled, "near", F.struct(*AXES), wanted)
     distances = f"sort_array(transform(near, other -> sqrt({squared_distance('', 'other.')})))"
-    reach = f"least(try_element_at({distances}, {wanted}), {limit}) + {_TIE_MARGIN_M} AS reach"
-    return along.selectExpr(*points.columns, reach)
+    enough = arc_m(F.expr(f"least(try_element_at({distances}, {wanted}), {limit}D)")) + ROUNDING_M
+    # Whatever rounds to the same millimetre is tied, and may win by its id.
+    reach = (whole_millimetres(enough) + 0.5) * _MILLIMETRE + ROUNDING_M
+    return along.select(*points.columns, reach.alias("reach"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.plans.market import Market
-from staylens.quality import audit, constraints, coverage, profile
+from staylens.quality import audit, constraints, coverage, places, profile
 from staylens.sources.scratch import scratch_folder
 from staylens.sources.sinks import sink_parquet
 from staylens.warehouse.build import load_star, trial_warehouse
@@ -35,6 +35,12 @@ def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.calendar_coverage(market.listings, market.calendar)
 
 
+def repair_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's entry in the list of neighbourhoods, found by name, by spelling or by position."""
+    market = Market(spark, data_dir)
+    return places.repair_neighbourhoods(market.listings, market.raw("neighbourhoods"))
+
+
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the key and range rules in the raw tables and in a warehouse loaded from them."""
     market = Market(spark, data_dir)

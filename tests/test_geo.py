@@ -7,8 +7,8 @@ import pyarrow as pa
 import pytest
 
 from staylens.functions.geo import EARTH_RADIUS_M
+from staylens.geo import anchors, neighbours
 from staylens.geo.clusters import chain_groups, density_clusters
-from staylens.geo.grid import within_reach
 from staylens.geo.neighbours import nearest_neighbours
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -63,21 +63,48 @@ def test_nearest_neighbours(any_spark):
     assert [row[3] for row in found] == pytest.approx([row[3] for row in expected], abs=1e-7)
 
 
-def test_a_crowd_yields_few_candidates_per_point(spark, monkeypatch):
-    candidates = []
+@pytest.fixture
+def candidates(monkeypatch):
+    """The numbers of candidate pairs that the searches form."""
+    counts, pair_up = [], neighbours._candidate_pairs
 
     def counted(*arguments):
-        pairs = within_reach(*arguments)
-        candidates.append(pairs.count())
+        pairs = pair_up(*arguments)
+        counts.append(pairs.count())
         return pairs
 
-    monkeypatch.setattr("staylens.geo.neighbours.within_reach", counted)
+    monkeypatch.setattr(neighbours, "_candidate_pairs", counted)
+    return counts
+
+
+def test_a_crowd_yields_few_candidates_per_point(spark, candidates):
     crowd = (10, 20) + np.random.default_rng(7).normal(0, 20 * METRE, (10_000, 2))
     positions = np.vstack([crowd, np.tile((10.0, 20.0), (5000, 1))])
     assert nearest_neighbours(as_points(spark, positions), [], 5, 1000).count() == 5 * len(positions)
     assert sum(candidates) < 20 * len(positions)
 
 
+def test_a_crowd_within_millimetres_is_searched_exactly_in_linear_work(spark, candidates):
+    positions = (10, 20) + np.random.default_rng(8).uniform(-1e-8, 1e-8, (20_000, 2))
+    ranked = np.floor(all_distances(positions[:5000]) * 1000 + 0.5) + 1e9 * np.eye(5000)
+    expected = ranked.argsort(axis=1, kind="stable")[:, :5].ravel().tolist()
+    found = nearest_neighbours(as_points(spark, positions[:5000]), [], 5, 1000)
+    assert [other for *_, other in rows_of(found.selectExpr("id", "position", "neighbour.id AS other"))] == expected
+    nearest_neighbours(as_points(spark, positions), [], 5, 1000)
+    assert candidates[0] < 400 * 5000 and candidates[1] < 4.5 * candidates[0]
+
+
+def test_nearest_anchors(any_spark):
+    jittered = (10, 20.002) + np.random.default_rng(9).uniform(-2e-8, 2e-8, (300, 2))
+    positions = np.vstack([hard_layout(), jittered])
+    distances = all_distances(positions)[::2, 1::2]
+    nearest = np.floor(distances * 1000 + 0.5).argmin(axis=1)
+    expected = {(*at, 2 * best + 1) for at, best, row in zip(positions[::2], nearest, distances) if row[best] <= 1000}
+    points = as_points(any_spark, positions)
+    found = anchors.nearest_anchors(points.where("kind = 0"), points.where("kind = 1"), 1000)
+    assert sorted(rows_of(found)) == sorted(expected)
+
+
 def test_chain_groups(crowded_spark):
     positions = hard_layout()
     kinds = np.arange(len(positions)) % 2
