@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from staylens.changes.merge import refreshed_calendar, refreshed_listings
+from staylens.operators.rows import side_by_side
 from staylens.plans.cleaning import clean_listings, clean_reviews
 from staylens.plans.enrichment import enrich_listings
 from staylens.plans.market import Market
 from staylens.schemas import require_columns
 from staylens.session import run_together
+from staylens.streaming.outputs import FIRST_LOAD, AppendedTable
 from staylens.warehouse.build import load_star
 from staylens.warehouse.catalog import Warehouse
 from staylens.warehouse.facts import star_join
@@ -22,18 +24,18 @@ def refresh_warehouse(market: Market, warehouse: Warehouse) -> DataFrame:
 
     The price cap, and with it every listing, can change with any update, so the tables are replaced
     rather than patched. Dimension members keep their keys. Returns the fact with each listing's
-    neighbourhood and room type, and whether this call added them.
+    neighbourhood and room type, and whether they came after the first load. Repeating a refresh
+    returns the same rows.
     """
     require_columns(**market.extracts)
     warehouse.create()
     raw = market.raw
-    listings, calendar, reviews, last_neighbourhood, last_room_type = run_together(
+    listings, calendar, reviews, (last_neighbourhood, last_room_type) = run_together(
         market.spark,
         lambda: clean_listings(refreshed_listings(raw("listings"), raw("listing_updates"))),
         lambda: warehouse.replace("stg_calendar", refreshed_calendar(market.calendar, raw("calendar_updates"))),
         lambda: warehouse.replace("stg_reviews", clean_reviews(raw("reviews"))),
-        lambda: _last_key(warehouse.read("dim_neighbourhood")),
-        lambda: _last_key(warehouse.read("dim_property_type")),
+        lambda: _last_keys_of_first_load(warehouse),
     )
     warehouse.replace("stg_listings", enrich_listings(listings, calendar, reviews))
     fact = load_star(warehouse)
@@ -47,5 +49,11 @@ def refresh_warehouse(market: Market, warehouse: Warehouse) -> DataFrame:
     return star_join(fact, neighbourhoods, room_types, how="left")
 
 
-def _last_key(dimension: DataFrame) -> int:
-    return dimension.agg(F.max(dimension.columns[0])).first()[0] or 0
+def _last_keys_of_first_load(warehouse: Warehouse) -> Row:
+    """The largest key of both dimensions before any refresh. The first refresh stores them with the warehouse."""
+    stored = AppendedTable(
+        warehouse.spark, f"{warehouse.location}/first_load_keys", "neighbourhood_id INT, property_type_id INT"
+    )
+    dimensions = map(warehouse.read, ("dim_neighbourhood", "dim_property_type"))
+    largest = side_by_side(*(rows.agg(F.max(rows.columns[0]).alias(rows.columns[0])) for rows in dimensions))
+    return stored.write(largest.fillna(0), FIRST_LOAD).first()

@@ -67,9 +67,10 @@ def test_a_refresh_keeps_old_keys_adds_new_members_and_repeats(make_market):
     warehouse = trial_warehouse(market)
     build_warehouse(warehouse)
     old_members = rows_of(warehouse.read("dim_neighbourhood"))
-    for is_first in (True, False):
-        fact = refresh.refresh_warehouse(market, warehouse)
-        assert rows_of(fact, "listing_id", "occupancy_rate", "new_neighbourhood") == [(1, 25, False), (3, 0, is_first)]
+    for catalog in (warehouse, warehouse, replace(warehouse, prefix=f"{warehouse.prefix}new_")):
+        fact = refresh.refresh_warehouse(market, warehouse := catalog)
+        flags = rows_of(fact, "listing_id", "occupancy_rate", "new_neighbourhood", "new_room_type")
+        assert flags == [(1, 25, False, False), (3, 0, True, False)]
         *kept, added = rows_of(warehouse.read("dim_neighbourhood"))
         assert kept == old_members and added[:2] == (3, "East")
         assert rows_of(warehouse.read("vw_neighborhood_performance"), "neighbourhood_name") == [("East",), ("North",)]
