@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from staylens.functions.quoting import literal
 from staylens.operators.rows import union_all
@@ -111,18 +112,19 @@ def write_files(extracts: Mapping[str, DataFrame], files: OutputFiles, options:
     """Check the raw tables, then overwrite the cleaned Parquet, the CSV export and the summary."""
     require_columns(**extracts)
     spark, pattern = extracts["listings"].sparkSession, options.date_pattern
+    # The calendar is large, so it is read for its dates alone only if they can stop the load.
+    checked = ["calendar", "reviews"] if options.strict else ["reviews"]
     listings, reviews, *_ = run_together(
         spark,
         partial(cleaning.clean_listings, extracts["listings"]),
         partial(cleaning.clean_reviews, extracts["reviews"], pattern),
-        partial(cleaning.check_dates, extracts["calendar"], "calendar", options.strict, pattern),
-        partial(cleaning.check_dates, extracts["reviews"], "reviews", options.strict, pattern),
+        *(partial(cleaning.check_dates, extracts[dataset], dataset, options.strict, pattern) for dataset in checked),
         partial(_log_extracts, extracts),
     )
     # Each later step reads what the one before it wrote, so nothing is cleaned twice.
     calendar, reviews = run_together(
         spark,
-        lambda: sink_parquet(cleaning.clean_calendar(extracts["calendar"], pattern), files.cleaned("calendar")),
+        partial(_write_calendar, extracts["calendar"], files.cleaned("calendar"), pattern),
         partial(sink_parquet, reviews, files.cleaned("reviews")),
     )
     staged = sink_parquet(enrich_listings(listings, calendar, reviews), files.cleaned("listings"))
@@ -154,6 +156,17 @@ def reconcile(files: OutputFiles, warehouse: Warehouse) -> DataFrame:
     return union_all(figures)
 
 
+def _write_calendar(raw: DataFrame, path: str, date_pattern: str | None) -> DataFrame:
+    """Write the cleaned calendar, counting its malformed dates on the way."""
+    dates, had_date = Observation(), F.isnotnull("date") if "date" in raw.columns else F.lit(False)
+    cleaned = cleaning.clean_calendar(raw.withColumn("_had_date", had_date), date_pattern)
+    observed = cleaned.observe(dates, F.count_if(F.col("_had_date") & ~had_date).alias("malformed"))
+    written = sink_parquet(observed.drop("_had_date"), path)
+    if malformed := dates.get.get("malformed"):
+        log.info("calendar has %s malformed dates", f"{malformed:,}")
+    return written
+
+
 def _measure(output: str, rows: DataFrame, listing_key: str) -> DataFrame:
     figures = []
     for name, (aggregate, column, kind) in _FIGURES.items():

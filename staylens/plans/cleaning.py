@@ -18,6 +18,7 @@ from staylens.operators.quantiles import exact_quantile
 from staylens.operators.rows import dedup_keep_first, filter_not_null
 from staylens.operators.skew import join_lookup
 from staylens.schemas import SOURCE_ROW, SOURCE_UNKEYED
+from staylens.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -132,10 +133,10 @@ def reviewer_counts(reviews: DataFrame) -> DataFrame:
     return known.groupBy("reviewer_id").agg(F.count("*").alias("reviews_by_reviewer"))
 
 
-def attach_reviewer_counts(reviews: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
+def attach_reviewer_counts(reviews: DataFrame) -> DataFrame:
     """Add to each review its guest's review count; null for an unknown guest."""
     reviews = reviews.drop("reviews_by_reviewer")
-    counted = join_lookup(reviews, reviewer_counts(reviews), ["reviewer_id"], "left", sample_from)
+    counted = join_lookup(reviews, reviewer_counts(reviews), ["reviewer_id"], "left")
     return counted.select(*map(identifier, reviews.columns), "reviews_by_reviewer")
 
 
@@ -147,7 +148,8 @@ def clean_reviews(raw: DataFrame, date_pattern: str | None = None) -> DataFrame:
         return attach_reviewer_counts(distinct_reviews(raw, date_pattern))
     # Copies and counts are settled on the ids alone, so that the comments are shuffled once, not twice.
     ids = raw.select(*(name for name in ("id", "reviewer_id", SOURCE_ROW, SOURCE_UNKEYED) if name in raw.columns))
-    kept = attach_reviewer_counts(_first_review_copies(ids), sample_from=ids).select(SOURCE_ROW, "reviews_by_reviewer")
+    kept = materialize(_first_review_copies(ids).select(SOURCE_ROW, "reviewer_id"))
+    kept = attach_reviewer_counts(kept).drop("reviewer_id")
     reviews = _prepare_reviews(raw.drop("reviews_by_reviewer").join(kept, SOURCE_ROW), date_pattern)
     return reviews.selectExpr("* EXCEPT (reviews_by_reviewer)", "reviews_by_reviewer")
 

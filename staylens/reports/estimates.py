@@ -1,4 +1,4 @@
-"""Figures from mergeable sketches, whose memory does not grow with the data."""
+"""Figures from mergeable sketches and running counts, whose memory does not grow with the data."""
 
 from __future__ import annotations
 
@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from staylens import rules
 from staylens.functions.dates import month_start
+from staylens.operators.ordered import OrderedGroups
 from staylens.operators.rows import filter_not_null, union_all
 from staylens.operators.skew import join_lookup
 from staylens.reports.guests import place_reviews
 from staylens.session import run_together
+from staylens.sources.scratch import materialize
 
 # percentile_approx is off by at most 1 / accuracy in rank.
 _CAP_ACCURACY = 10_000
-_NIGHTLY_ACCURACY = 1000
 # A theta sketch of 2**14 hashes is exact up to that many values, and off by about 0.8% beyond.
 _SKETCH_BITS = 14
 
@@ -38,17 +39,19 @@ def approx_price_cap(quantile: float = rules.PRICE_CAP_QUANTILE, **datasets: Dat
 
 
 def approx_nightly_price_quantiles(places: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Low, median and high nightly prices per neighbourhood and month."""
-    return (
-        join_lookup(calendar, places, ["listing_id"])
-        .groupBy("neighbourhood_name", month_start("date").alias("month_start"))
-        .agg(
-            F.expr("count(date, price) AS nights"),
-            F.percentile_approx("price", [0.1, 0.5, 0.9], _NIGHTLY_ACCURACY).alias("prices"),
-        )
-        .where("nights > 0")
-        .selectExpr("* EXCEPT (prices)", "prices[0] AS p10", "prices[1] AS p50", "prices[2] AS p90")
-    )
+    """Low, median and high nightly prices per neighbourhood and month.
+
+    A listing asks few different prices in a month, so the calendar is reduced to counts of those before
+    it meets the places. Running totals of the counts then give the quantiles without any error.
+    """
+    group, nights = ["neighbourhood_name", "month_start"], F.sum("nights").alias("nights")
+    prices = calendar.groupBy("listing_id", month_start("date").alias("month_start"), "price")
+    prices = prices.agg(F.expr("count(date, price) AS nights")).where("nights > 0")
+    prices = materialize(prices.join(places, "listing_id").groupBy(*group, "price").agg(nights))
+    ranked = OrderedGroups(prices, group, ["price"]).earlier(prices, cheaper=(F.sum, F.col("nights")))
+    ranked = join_lookup(ranked.drop("nights"), prices.groupBy(*group).agg(nights), group, sample_from=prices)
+    quantile = "max(if(100 * ifnull(cheaper, 0) < {0} * nights, price, NULL)) AS p{0}"
+    return ranked.groupBy(*group, "nights").agg(*(F.expr(quantile.format(share)) for share in (10, 50, 90)))
 
 
 def approx_distinct_reviewers(places: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -13,10 +13,11 @@ from staylens.functions.dates import is_weekend
 from staylens.functions.scoring import percent, percent_above
 from staylens.operators.day_sets import day_bit, day_runs, day_word
 from staylens.operators.rows import with_totals
-from staylens.operators.skew import join_lookup
 from staylens.plans.enrichment import count_occupied
 from staylens.warehouse.dimensions import flag_holidays
 
+_DAYS_PER_ROW = 16
+
 
 def seasonality(listings: DataFrame, calendar: DataFrame) -> DataFrame:
     """Occupancy and revenue at list price by month of the year, and its uplift on the whole year."""
@@ -68,7 +69,7 @@ def rolling_neighbourhood_occupancy(
     places: DataFrame, calendar: DataFrame, spans: tuple[int, ...] = (7, 30)
 ) -> DataFrame:
     """Daily occupancy per neighbourhood, and pooled over each of the trailing ``spans`` of days."""
-    days = _count_nights(join_lookup(calendar, places, ["listing_id"]), ["neighbourhood_name", "date"])
+    days = _nights_by_place_and_day(places, calendar)
 
     def trailing(span: int) -> Column:
         window = Window.partitionBy("neighbourhood_name").orderBy("day_no").rangeBetween(1 - span, 0)
@@ -110,6 +111,23 @@ def occupied_stretches(calendar: DataFrame) -> DataFrame:
     )
 
 
+def _nights_by_place_and_day(places: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Count ``nights`` and ``occupied``. The calendar meets the places as one row per listing and run of days."""
+    dated = calendar.selectExpr("listing_id", "is_available", "date", f"pmod(unix_date(date), {_DAYS_PER_ROW}) AS day")
+    counts = {f"nights_{day}": f"day = {day}" for day in range(_DAYS_PER_ROW)}
+    counts |= {f"occupied_{day}": f"day = {day} AND NOT is_available" for day in range(_DAYS_PER_ROW)}
+    days = (f"first_day + {day}, nights_{day}, occupied_{day}" for day in range(_DAYS_PER_ROW))
+    return (
+        dated.groupBy("listing_id", F.expr("date - day AS first_day"))
+        .agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in counts.items()))
+        .join(places, "listing_id")
+        .groupBy("neighbourhood_name", "first_day")
+        .agg(*_sums(*counts))
+        .selectExpr("neighbourhood_name", f"stack({_DAYS_PER_ROW}, {', '.join(days)}) AS (date, nights, occupied)")
+        .where("nights > 0")
+    )
+
+
 def _count_nights(calendar: DataFrame, keys: list[Column | str], *others: Column) -> DataFrame:
     """Count ``nights`` and ``occupied`` by keys that keep undated rows in groups of their own."""
     counts = [F.count("date").alias("nights"), count_occupied().alias("occupied")]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens import rules
@@ -42,16 +42,12 @@ def dataset_volumes(**frames: DataFrame) -> DataFrame:
 
 def market_means(scored: DataFrame) -> DataFrame:
     """One row with the listing count and the mean of each measure that the listings carry."""
-    means = (F.avg(measure).alias(name) for name, measure in _MEANS.items() if measure in scored.columns)
-    return scored.agg(F.count("*").alias("listings"), *means)
+    return scored.agg(*_means(scored))
 
 
 def score_band_counts(scored: DataFrame) -> DataFrame:
     """One row with the number of listings in each grade."""
-    grade = grade_id(F.col("investment_score"))
-    return scored.agg(
-        *(F.count_if(grade == band.grade_id).alias(band.grade_name.lower()) for band in rules.GRADES)
-    )
+    return scored.agg(*_band_counts())
 
 
 def neighbourhood_means(scored: DataFrame) -> DataFrame:
@@ -114,13 +110,23 @@ def completion_report(market: Market) -> DataFrame:
         lambda: market.review_stats,
     )
     scored = enrichment.with_score(enrichment.attach_occupancy(listings, occupancy))
+    scored = enrichment.attach_review_stats(scored, review_stats)
     raw = market.extracts
     raw_volumes = {"raw_listings": raw["listings"], "calendar_rows": raw["calendar"], "raw_reviews": raw["reviews"]}
     report = side_by_side(
         row_counts(**raw_volumes, occupancy_listings=occupancy),
-        market_means(enrichment.attach_review_stats(scored, review_stats)),
-        score_band_counts(scored),
+        scored.agg(*_means(scored), *_band_counts()),
         enrichment.review_date_span(review_stats),
     )
     volumes = [*raw_volumes, "listings", "reviews", "occupancy_listings"]
     return report.select(*volumes, *(name for name in report.columns if name not in volumes))
+
+
+def _means(scored: DataFrame) -> list[Column]:
+    means = (F.avg(measure).alias(name) for name, measure in _MEANS.items() if measure in scored.columns)
+    return [F.count("*").alias("listings"), *means]
+
+
+def _band_counts() -> list[Column]:
+    grade = grade_id(F.col("investment_score"))
+    return [F.count_if(grade == band.grade_id).alias(band.grade_name.lower()) for band in rules.GRADES]

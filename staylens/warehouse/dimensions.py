@@ -11,6 +11,7 @@ from staylens.functions.quoting import literal
 from staylens.functions.scoring import room_category
 from staylens.operators.keys import assign_surrogate_keys
 from staylens.operators.skew import join_lookup
+from staylens.sources.scratch import materialize, release
 from staylens.warehouse.catalog import Warehouse
 
 
@@ -81,8 +82,9 @@ def load_dim_date(warehouse: Warehouse, calendar: DataFrame, holidays: DataFrame
 
 def _add_members(warehouse: Warehouse, table: str, members: DataFrame, name: str, key: str) -> DataFrame:
     stored = warehouse.read(table)
-    if not stored.inputFiles():
-        return warehouse.append(table, assign_surrogate_keys(members, name, key))
-    if members.join(stored, name, "left_anti").isEmpty():
-        return stored
-    return warehouse.append(table, assign_surrogate_keys(members, name, key, stored))
+    existing = stored if stored.inputFiles() else None
+    fresh = materialize(members if existing is None else members.join(stored, name, "left_anti"))
+    if existing is None or not fresh.isEmpty():
+        stored = warehouse.append(table, assign_surrogate_keys(fresh, name, key, existing))
+    release(fresh)
+    return stored

@@ -52,3 +52,26 @@ def test_the_market_summary_scans_each_table_once_and_only_the_columns_it_needs(
         {"src_row", "id", "price", "review_scores_rating", "availability_365"},
         {"listing_id", "available"},
     ]
+
+
+@pytest.mark.parametrize("name", ["rolling_neighbourhood_occupancy", "approx_nightly_price_quantiles", "seasonality"])
+def test_the_calendar_is_reduced_before_its_first_shuffle(crowded_spark, awkward_folder, written, name):
+    plans = map(physical_plan, [named_queries()[name](crowded_spark, awkward_folder), *written])
+    stages = [stage for plan in plans for stage in plan.split("Exchange") if "FileScan parquet [listing_id#" in stage]
+    assert len(stages) == 1 and "HashAggregate(keys=[listing_id" in stages[0]
+
+
+@pytest.mark.parametrize(
+    ("name", "columns", "scans"),
+    [
+        ("clean_reviews", "src_row id reviewer_id", 1),
+        ("clean_reviews", "src_row id listing_id date reviewer_id reviewer_name comments review_scores_rating", 1),
+        ("etl_completion_report", "src_row id price review_scores_rating availability_365", 1),
+        ("run_etl", "listing_id date available price", 1),
+        ("build_warehouse", "neighbourhood_cleansed", 1),
+    ],
+)
+def test_scan_counts(crowded_spark, awkward_folder, written, name, columns, scans):
+    plans = "".join(map(physical_plan, [named_queries()[name](crowded_spark, awkward_folder), *written]))
+    scanned = [re.findall(r"(\w+)#", scan) for scan in re.findall(r"FileScan parquet \S* ?\[(.*?)\]", plans)]
+    assert scanned.count(columns.split()) == scans
