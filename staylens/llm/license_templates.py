@@ -48,8 +48,8 @@ _UNLICENSE_OPENING = """This is free and unencumbered software released into the
 modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary,
 for any purpose, commercial or non-commercial, and by any means."""
 
-_GNU_HEADER = """is free software: you can redistribute it and/or modify it under the terms of the {name} as published by
-the Free Software Foundation, either version {version} of the License, or (at your option) any later version."""
+_GNU_HEADER = """is free software: you can redistribute it and/or modify it under the terms of the {name} as published
+by the Free Software Foundation, either version {version} of the License, or (at your option) any later version."""
 
 _GNU_LICENCES = {
     "GPL-2.0": ("GNU General Public License", "2"),

@@ -98,8 +98,13 @@ def _best_passage(bigrams: Column, template: Column, share: float) -> Column:
         return F.array_max(F.transform(hits, starting_at))
 
     def report(best: Column) -> Column:
-        found = {"license": template.license, "dice": best.dice, "first_word": best["first"], "last_word": best["last"] + 1}
-        return F.struct((best.dice * best.shared).alias("evidence"), *(value.alias(name) for name, value in found.items()))
+        return F.struct(
+            (best.dice * best.shared).alias("evidence"),
+            template.license.alias("license"),
+            best.dice.alias("dice"),
+            best["first"].alias("first_word"),
+            (best["last"] + 1).alias("last_word"),
+        )
 
     hits = F.transform(bigrams, lambda bigram, at: F.when(F.array_contains(template.bigrams, bigram), at + 1))
     return _let(_let(F.array_compact(hits), closest), report)

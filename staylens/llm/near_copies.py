@@ -115,8 +115,9 @@ def _cells(distinct: DataFrame, method: SimHash) -> DataFrame:
     crowded = dealt.groupBy("bucket").count().where(F.col("count") > method.cell_size)
     crowded = materialize(crowded.select("bucket", F.ceil(2 * F.col("count") / method.cell_size).alias("parts")))
     parted = join_lookup(dealt, crowded, ["bucket"], "left").fillna(1, ["parts"])
-    paired = parted.selectExpr("*", "pmod(xxhash64(fingerprint), parts) AS own", "explode(sequence(0, parts - 1)) other")
-    paired = paired.where("parts = 1 OR own <> other")
+    paired = parted.selectExpr(
+        "*", "pmod(xxhash64(fingerprint), parts) AS own", "explode(sequence(0, parts - 1)) AS other"
+    ).where("parts = 1 OR own <> other")
     return paired.selectExpr("xxhash64(bucket, least(own, other), greatest(own, other)) AS cell", "fingerprint")
 
 

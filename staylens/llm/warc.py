@@ -14,9 +14,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
-from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +22,7 @@ from staylens.llm.tasks import Rows, map_groups, map_rows, text_bytes
 from staylens.llm.warc_records import Capture, Record, pack_record, unpack_record
 from staylens.operators.sieve import KeySieve
 from staylens.operators.skew import join_lookup
-from staylens.sources.files import SharedPath
+from staylens.sources.files import SharedPath, task_file_system
 from staylens.sources.scratch import materialize
 
 _INDEX = "page_id long, url string, digest string, record_type string, file string, offset long, length long"
@@ -57,7 +55,8 @@ class Archive:
         the others revisit it. Rows that tie for it are all responses, and a null id loses to any other.
         Only pages that may share their payload are shuffled.
         """
-        rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), text_bytes("html").alias("payload"))
+        payload = text_bytes("html").alias("payload")
+        rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload)
         # SHA-1 collisions can be manufactured, so a second hash must agree as well.
         rows = rows.withColumns({"digest": F.sha1("payload"), "checksum": F.xxhash64("payload")})
         large = rows.where(F.length("payload") >= options.revisit_from_bytes)
@@ -75,9 +74,7 @@ class Archive:
         """One row per record: its page, URL, payload digest and type, and where it lies."""
         return self._spark.read.schema(_INDEX).parquet(f"{self._folder}/index")
 
-    def read(
-        self, selection: DataFrame, gap_bytes: int = 64 << 10, read_bytes: int = 8 << 20
-    ) -> DataFrame:
+    def read(self, selection: DataFrame, gap_bytes: int = 64 << 10, read_bytes: int = 8 << 20) -> DataFrame:
         """The records of some rows of the index, once for each time that they are selected.
 
         Records at most ``gap_bytes`` apart are fetched together, about ``read_bytes`` at a time at most.
@@ -103,13 +100,14 @@ def coalesce_ranges(ranges: Iterable[tuple[int, int]], gap_bytes: int) -> Iterat
 def _write_files(rows: Rows, folder: str, options: ArchiveOptions) -> Iterator[tuple]:
     for first in rows:
         name, offset = f"{uuid.uuid4().hex}.warc.gz", 0
-        system, path = _locate(folder, name)
+        system, path = task_file_system(f"{folder}/records/{name}")
         with system.open_output_stream(path, compression=None) as file:
             for row in chain([first], rows):
                 page, original = Capture(row["page_id"], row["url"], row["digest"]), None
                 if row["original"] and row["original"]["page_id"] != page.page_id:
                     original = Capture(**row["original"], digest=page.digest)
-                length = file.write(pack_record(page, row["payload"], original, options.date, options.compression_level))
+                record = pack_record(page, row["payload"], original, options.date, options.compression_level)
+                length = file.write(record)
                 yield *page, "revisit" if original else "response", name, offset, length
                 offset += length
                 if offset >= options.file_bytes:
@@ -118,14 +116,10 @@ def _write_files(rows: Rows, folder: str, options: ArchiveOptions) -> Iterator[t
 
 def _read_stretch(rows: Rows, folder: str, gap_bytes: int) -> Iterator[Record]:
     first = next(rows)
-    system, path = _locate(folder, first["file"])
+    system, path = task_file_system(f"{folder}/records/{first['file']}")
     with system.open_input_file(path) as file:
         for ranges in coalesce_ranges(((row["offset"], row["length"]) for row in chain([first], rows)), gap_bytes):
             start = ranges[0][0]
             content = memoryview(file.read_at(sum(ranges[-1]) - start, start))
             for offset, length in ranges:
                 yield unpack_record(content[offset - start : offset - start + length])
-
-
-def _locate(folder: str, name: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(f"{folder}/records/{name}", safe=":/@"))

@@ -20,7 +20,8 @@ ODD_TEXTS = [None, "", " \t\r\n", "x", "1 2 3", "Nul\x00 灯台 😀 É ß İ",
 def documents(spark: SparkSession, rows: list[tuple], *more_names: str) -> DataFrame:
     """``(doc_id, text)`` rows, with any further text columns, over a few partitions."""
     schema = pa.schema({"doc_id": pa.int64(), **dict.fromkeys(["text", *more_names], pa.string())})
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)).repartition(3)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    return spark.createDataFrame(table).repartition(3)
 
 
 def odd_rows(first_id: int = 1000) -> list[tuple]:

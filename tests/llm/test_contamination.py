@@ -48,7 +48,8 @@ def test_leaks_are_found_and_clean_texts_left_alone(crowded_spark, benchmark):
 def test_only_contaminated_rows_go_whatever_their_ids(crowded_spark, benchmark):
     docs = with_clashing_columns(documents(crowded_spark, [*odd_rows(), (1003, QUESTION), *[(None, QUESTION)] * 20]))
     kept = drop_contaminated(docs, benchmark)
-    assert kept.dtypes == docs.dtypes and rows_of(kept, "doc_id", "text") == rows_of(documents(crowded_spark, odd_rows()))
+    assert kept.dtypes == docs.dtypes
+    assert rows_of(kept, "doc_id", "text") == rows_of(documents(crowded_spark, odd_rows()))
 
 
 def test_either_table_may_be_empty(crowded_spark, benchmark):

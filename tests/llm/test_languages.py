@@ -17,7 +17,7 @@ STYLES = [("north", "ta ko mi ren sul"), ("south", "ba gue zo fi qua"), ("south"
 @pytest.fixture(scope="module")
 def model(spark):
     draw = random.Random(1)
-    rows = [(number, prose(draw, draw.randint(3, 80), syllables), lang) for number in range(60) for lang, syllables in STYLES]
+    rows = [(0, prose(draw, draw.randint(3, 80), syllables), lang) for lang, syllables in STYLES * 60]
     unusable = [(1, None, "ghost"), (2, "12 34", "ghost"), (None, "takomi", None)]
     docs = with_clashing_columns(documents(spark, rows + unusable, "lang"))
     return train_languages(docs, LanguageOptions(sample_per_language=50))
@@ -53,9 +53,11 @@ def test_the_whole_text_decides(model):
 def test_texts_without_a_letter_are_undetermined(spark, model):
     found = identify_languages(with_clashing_columns(documents(spark, odd_rows())), model)
     assert found.count() == len(odd_rows())
-    assert rows_of(found.where("nearest_lang = 'und'"), "doc_id", "score") == [(doc_id, 0) for doc_id in (None, 1000, 1001, 1002, 1004)]
+    undetermined = rows_of(found.where("nearest_lang = 'und'"), "doc_id", "score")
+    assert undetermined == [(doc_id, 0) for doc_id in (None, 1000, 1001, 1002, 1004)]
 
 
 def test_nothing_is_identified_without_training_rows(spark):
     untrained = train_languages(documents(spark, [], "lang"))
-    assert untrained.predict(b"words") == ("und", 0.0, True) and identify_languages(documents(spark, []), untrained).isEmpty()
+    assert untrained.predict(b"words") == ("und", 0.0, True)
+    assert identify_languages(documents(spark, []), untrained).isEmpty()

@@ -31,7 +31,8 @@ def test_layout_spelling_and_small_edits_do_not_hide_a_licence(spark):
     ]
     found = scan_licenses(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
     several = ["CC-BY-SA-4.0", "MIT", "LicenseRef-All-Rights-Reserved"]
-    assert [[match.license for match in row.matches] for row in found] == [["MIT"], ["BSD-3-Clause"], ["MIT"], several, [], []]
+    names = [[match.license for match in row.matches] for row in found]
+    assert names == [["MIT"], ["BSD-3-Clause"], ["MIT"], several, [], []]
     assert 0.9 < found[1].dice < 1 and found[2].matches[0][-2:] == (60_002, 60_005)
 
 
@@ -46,7 +47,8 @@ def test_pruning_loses_no_passage(spark, threshold):
 
     template, draw = list("abcdefghijkl"), random.Random(1)
     wanted = set(zip(template, template[1:]))
-    texts = [[word if draw.random() < 0.85 else draw.choice("abxy") for word in (template * 2)[draw.randrange(20) :]] for _ in range(200)]
+    tails = ((template * 2)[draw.randrange(20) :] for _ in range(200))
+    texts = [[word if draw.random() < 0.85 else draw.choice("abxy") for word in tail] for tail in tails]
     docs = documents(spark, [(number, " ".join(words)) for number, words in enumerate(texts)])
     found = scan_licenses(docs, [("made-up", " ".join(template))], threshold)
     assert rows_of(found, "doc_id", "dice") == list(enumerate(map(best_dice, texts)))
@@ -61,7 +63,13 @@ def test_odd_rows_carry_no_licence(any_spark):
 def test_the_notices_of_the_sample_are_found_in_one_native_pass(spark, sample_folder):
     found = queries.document_licenses(spark, sample_folder)
     assert not re.search("Python|Arrow|Pandas|Exchange", physical_plan(found))
-    marks = {"Apache-2.0": "apache", "CC-BY-NC-4.0": "by-nc", "GPL-3.0": "gnu", "LicenseRef-All-Rights-Reserved": "rights", "MIT": r"mit\W+license"}
+    marks = {
+        "Apache-2.0": "apache license",
+        "CC-BY-NC-4.0": "by-nc",
+        "GPL-3.0": "gnu general",
+        "LicenseRef-All-Rights-Reserved": "rights reserved",
+        "MIT": "mit license",
+    }
     docs = rows_of(queries.read_table(spark, sample_folder, "documents"), "doc_id", "text")
-    expected = [(doc_id, ",".join(name for name, mark in marks.items() if re.search(rf"\b{mark}\b", text.lower()))) for doc_id, text in docs]
+    expected = [(doc_id, ",".join(name for name in marks if marks[name] in text.lower())) for doc_id, text in docs]
     assert rows_of(found, "doc_id", "licenses") == expected

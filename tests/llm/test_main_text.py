@@ -60,7 +60,7 @@ def test_links_lower_the_density():
     assert composite_density(plain, body) > composite_density(body, body) > composite_density(linked, body) == 0
 
 
-@pytest.mark.parametrize("page", ["", "<", f"<ul>{LINKS}</ul>", f"<footer>{ONE}</footer>", "<script>never closed"], ids=len)
+@pytest.mark.parametrize("page", ["", "<", f"<ul>{LINKS}</ul>", f"<footer>{ONE}</footer>", "<script>x"], ids=len)
 def test_a_page_without_an_article_has_no_text(page):
     assert main_blocks(page) == ([page] if page == "<" else [])
 
@@ -68,8 +68,8 @@ def test_a_page_without_an_article_has_no_text(page):
 def test_deep_long_and_broken_pages_are_read_whole():
     assert main_blocks("<div>" * 20_000 + LONG_TEXT) == [LONG_TEXT]
     assert main_blocks("<p><b>word" * 20_000) == ["word"] * 20_000
-    parts, draw = re.findall(r"<[^>]*>|\w+", "".join(LAYOUTS.values())) + ["<![", "<!", "&#99999999999;", "<a "] * 99, random.Random(1)
-    tags = [part for part in parts if not part.isalpha()] + ["word"] * 200
+    tags = re.findall("<[^>]*>", "".join(LAYOUTS.values())) + ["<![", "<!", "&#99999999999;", "<a ", "word"] * 99
+    draw = random.Random(1)
     for _ in range(3000):
         assert all(main_blocks("".join(draw.choices(tags, k=30))))
 

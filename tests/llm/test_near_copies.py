@@ -41,7 +41,9 @@ def random_walks(count, seed, most_flips=6):
 
 
 @pytest.mark.parametrize("length", [1, 4])
-@pytest.mark.parametrize("text", [*ODD_TEXTS[1:], "A b\x0bC\x0cd", "a b c d e", "É\xa0x\x1cy", "a" + " " * 200_000 + "b"], ids=len)
+@pytest.mark.parametrize(
+    "text", [*ODD_TEXTS[1:], "A b\x0bC\x0cd", "a b c d e", "É\xa0x\x1cy", "a" + " " * 200_000 + "b"], ids=len
+)
 def test_fingerprints_follow_the_definition(text, length):
     assert SimHash(length).fingerprint(text.encode()) % 2**64 == plain_fingerprint(text, length)
 

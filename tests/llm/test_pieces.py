@@ -39,7 +39,7 @@ def test_every_piece_and_random_runs_of_pieces_encode_alike(codec, library):
 
 def test_tied_merges_and_unknown_characters_encode_alike(codec, library):
     draw = random.Random(2)
-    repeats = (f"{before}{unit * times}{after}" for unit in (" ", "-", "ab") for times in range(70) for before, after in ("xy", ("", "")))
+    repeats = (edge + unit * times + edge for unit in (" ", "-", "ab") for times in range(70) for edge in ("x", ""))
     noise = ("".join(draw.choices("    ▁\n\r\tae=*.0\x00𐍈�灯", k=draw.randrange(40))) for _ in range(8000))
     for text in (*repeats, *noise, " " * 100_001, "ha" * 50_000):
         ids = codec.encode(text).tolist()

@@ -23,7 +23,8 @@ def corpus(spark, tmp_path_factory):
     draw = random.Random(1)
     item, essay = prose(draw, 20), prose(draw, 3000)
     docs = [(number, prose(draw, 40) + " nitwit" * (number < 20)) for number in range(100)]
-    docs += [(100, f"{prose(draw, 40)} nitwit"), (101, docs[50][1]), (102, essay), (103, f"{essay} more"), (104, f"See {item}")]
+    docs += [(100, f"{prose(draw, 40)} nitwit"), (101, docs[50][1])]
+    docs += [(102, essay), (103, f"{essay} more"), (104, f"See {item}")]
     labels = [(number, None if number == 30 else 1, int(number < 20)) for number in range(100)]
     return write_corpus(spark, tmp_path_factory.mktemp("corpus"), docs + odd_rows(), labels, [(1, item)])
 
@@ -33,7 +34,8 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, corpus):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = materialize(stage(spark, docs, corpus))
         assert kept.dtypes == docs.dtypes
-        docs, gone[name] = kept, [doc_id for (doc_id,) in rows_of(docs.select("doc_id").exceptAll(kept.select("doc_id")))]
+        dropped = docs.select("doc_id").exceptAll(kept.select("doc_id"))
+        docs, gone[name] = kept, [doc_id for (doc_id,) in rows_of(dropped)]
     assert gone == {
         "toxicity": [*range(20), 100],
         "exact_dedup": [None, 50, 1000, 1003],

@@ -20,7 +20,8 @@ LARGE, SMALL = "é" * 500, "x" * 999
 PAGES = [
     *((number, f"http://example.com/{number}", LARGE) for number in range(10, 22)),
     *[(1, None, None), (2, "", ""), (3, "http://example.com/a b\r\nWARC-Type: x/灯", SMALL), (4, "u", SMALL)],
-    *[(5, "u", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"), (6, "u", LONG_TEXT), (6, "u", LONG_TEXT), (None, "u", LARGE)],
+    (5, "u", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"),
+    *[(6, "u", LONG_TEXT), (6, "u", LONG_TEXT), (None, "u", LARGE)],
 ]
 
 
@@ -53,8 +54,10 @@ def test_the_index_tiles_files_that_any_gzip_reader_can_read(archive, folder):
         ranges = [(offset, length) for name, offset, length in index if name == file.name]
         assert list(coalesce_ranges(ranges, 0)) == [ranges] and sum(ranges[-1]) == file.stat().st_size
         records += [gzip.decompress(file.read_bytes()[offset : offset + length]) for offset, length in ranges]
-    assert len(records) == len(PAGES) and all(re.fullmatch(rb"WARC/1.1\r\n.*\r\n\r\n", one, re.DOTALL) for one in records)
-    own, cited = (set(re.findall(rb"\nWARC-%b: (<.*>)" % name, b"".join(records))) for name in (b"Record-ID", b"Refers-To"))
+    assert len(records) == len(PAGES)
+    assert all(re.fullmatch(rb"WARC/1.1\r\n.*\r\n\r\n", one, re.DOTALL) for one in records)
+    whole = b"".join(records)
+    own, cited = (set(re.findall(rb"\nWARC-%b: (<.*>)" % name, whole)) for name in (b"Record-ID", b"Refers-To"))
     assert len(cited) == 1 and cited <= own
 
 
