@@ -1,12 +1,15 @@
 """From raw documents to token ids: drop toxic texts, copies, near copies and benchmark leaks, then encode.
 
 Every stage takes the session, the documents that the stage before kept, and the folder of the corpus's
-tables. All but the last return their input's columns unchanged. A null text counts as empty throughout,
-so of all null and empty texts one is left at the end, with no tokens. An empty table stays empty.
+tables. All but the last return their input's columns unchanged, whatever their names and nulls. Texts
+are read whole. A null text counts as empty, so of all null and blank texts one is left at the end. Of
+repeated rows one is left too, and a null id loses every choice to another id. An empty table stays empty.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.llm.contamination import drop_contaminated
@@ -15,6 +18,7 @@ from staylens.llm.near_copies import SimHash, drop_near_copies
 from staylens.llm.pieces import encode_texts
 from staylens.llm.queries import TOXIC_FROM, corpus_chain, read_table, token_digests
 from staylens.llm.toxicity import drop_toxic
+from staylens.session import build_session
 from staylens.sources.scratch import materialize, release
 
 
@@ -60,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(*spent)
         spent = [docs]
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--corpus", required=True, help="folder of documents, labels and benchmark, as NAME.parquet")
+    parser.add_argument("--output", required=True, help="new folder to write the token ids to, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.output)

@@ -81,6 +81,7 @@ def label_contamination(docs: DataFrame, benchmark: DataFrame, options: LeakOpti
 
     Equally long leaks go to the least changed, then to the smallest ``item_id``. A null or empty text
     is clean, and a null or too short item matches nothing. Ids may repeat or be null on both sides.
+    Texts are read whole, other columns are ignored, and an empty table of documents gives no rows.
     """
     details = ["item_id", "first_word", "last_word", "matched_words", "changed_slots"]
     order = F.struct(-F.col("matched_words"), "changed_slots", "item_id", "first_word")
@@ -91,7 +92,10 @@ def label_contamination(docs: DataFrame, benchmark: DataFrame, options: LeakOpti
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, options: LeakOptions = LeakOptions()) -> DataFrame:
-    """``docs`` without the rows that ``label_contamination`` marks. Repeated rows share their fate."""
+    """``docs`` without the rows that ``label_contamination`` marks.
+
+    Repeated rows share their fate. All columns pass through, whatever their names, and an empty table stays empty.
+    """
     return drop_documents(docs, find_leaks(docs, benchmark, options))
 
 

@@ -27,7 +27,7 @@ def label_exact_copies(
 
     Texts are equal if their bytes are, and null equals empty. Of equal texts the largest id stays; a
     null id loses to any other. A repeated row counts in ``group_size`` each time, and rows that tie for
-    the largest id are all marked as kept.
+    the largest id are all marked as kept. Other columns are ignored, and an empty table gives no rows.
     """
     rows = docs.select(F.struct("doc_id", *carry).alias("row"), text_bytes().alias("content"))
     marked = _surviving_groups(rows, prefix_bytes).mark(rows, "survives", *_outline(prefix_bytes))
@@ -47,6 +47,7 @@ def drop_exact_copies(docs: DataFrame, prefix_bytes: int = PREFIX_BYTES) -> Data
 
     Rows outside the surviving groups pass straight through. Of the others, each task sends on only
     its own best row per text, so even a huge group of copies is small by the time it is shuffled.
+    Null equals empty. All columns pass through, whatever their names, and an empty table stays empty.
     """
     rows = docs.select(F.struct("*").alias("row"), "doc_id", text_bytes().alias("content"))
     candidates, alone = _surviving_groups(rows, prefix_bytes).split(rows, *_outline(prefix_bytes))

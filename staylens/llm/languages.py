@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 
 from staylens.llm.tasks import Rows, flat_map_texts, map_groups, map_rows, map_texts, text_bytes
 from staylens.llm.words import DIGIT, OTHER, stretches
-from staylens.operators.skew import join_lookup
-from staylens.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _LENGTH_BANDS = 40
 _CLUSTERING_PASSES = 12
+# The centroids travel to every task, so there is a bound on them. More labels than this are not languages.
+_MOST_LANGUAGES = 1000
 
 
 @dataclass(frozen=True)
@@ -100,8 +100,8 @@ def train_languages(docs: DataFrame, options: LanguageOptions = LanguageOptions(
     usable = usable.select(F.col("lang").cast("string"), "text")
     model = LanguageModel(options, _inverse_frequencies(usable, options), (), np.zeros((0, 0)), {})
 
-    lot = F.pmod(F.xxhash64("text"), F.col("count")).alias("lot")
-    drawn = join_lookup(usable, _distinct_texts(usable), ["lang"]).select("lang", lot, text_bytes().alias("content"))
+    lot = F.pmod(F.xxhash64("text"), _distinct_texts(usable)).alias("lot")
+    drawn = usable.select("lang", lot, text_bytes().alias("content"))
     drawn = drawn.where(F.col("lot") < options.sample_per_language).distinct()
     cluster = partial(_cluster, model=model)
     fitted = map_groups(drawn, ["lang"], cluster, "lang string, centroid binary", ["lot", "content"])
@@ -119,13 +119,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel, carry: Sequence[Co
     ``score`` is the cosine, from 0 to 1; a tie goes to the language that sorts first. ``accepted_lang`` is
     ``und`` for a rejected text. A text without a letter, null included, is ``und`` with score 0 and
     rejected, as is every text if nothing was learned. Ids play no part, so they may repeat or be null.
+    Other columns are ignored, and an empty table gives no rows.
     """
     found = map_texts(docs, model.predict, "nearest_lang string, score double, rejected boolean", carry)
     return found.withColumn("accepted_lang", F.when(F.col("rejected"), UNDETERMINED).otherwise(F.col("nearest_lang")))
 
 
-def _distinct_texts(usable: DataFrame) -> DataFrame:
-    return materialize(usable.groupBy("lang").agg(F.approx_count_distinct("text").alias("count")))
+def _distinct_texts(usable: DataFrame) -> Column:
+    """About how many different texts a row's language has."""
+    counts = usable.groupBy("lang").agg(F.approx_count_distinct("text")).take(_MOST_LANGUAGES + 1)
+    if len(counts) > _MOST_LANGUAGES:
+        raise ValueError(f"The lang column has more than {_MOST_LANGUAGES} different values")
+    return F.create_map(*(F.lit(value) for row in counts for value in row))[F.col("lang")] if counts else F.lit(1)
 
 
 def _inverse_frequencies(usable: DataFrame, options: LanguageOptions) -> np.ndarray:

@@ -31,7 +31,8 @@ def scan_licenses(
     counted from 1. Of overlapping passages only the one with the most evidence (Dice times the shared
     bigrams) stays; a tie goes to the name that sorts last. ``license`` and ``dice`` are those of the strongest
     match, or null and 0. Case, punctuation and the spelling of "licence" do not matter. Rows are read
-    one by one, so ids may repeat or be null.
+    whole and one by one, so ids may repeat or be null. A null text is empty, other columns are ignored,
+    and an empty table gives no rows.
     """
     if not templates or not 0 < threshold <= 1:
         raise ValueError("A scan needs templates, and a threshold above 0 and at most 1")

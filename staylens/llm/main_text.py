@@ -10,6 +10,7 @@ never selected.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,7 @@ _PROSE = HEADINGS.union(
     [""], "blockquote caption dd dl dt figcaption figure li ol p pre table tbody tfoot thead tr ul".split()
 )
 _ARTICLES = ("article", "main")
+_ARTICLE_STYLE = re.compile(r"\b(article|entry|post|story)", re.IGNORECASE)
 
 
 def extract_main_text(pages: DataFrame, carry: Sequence[Column | str] = ("page_id", "url")) -> DataFrame:
@@ -29,6 +31,7 @@ def extract_main_text(pages: DataFrame, carry: Sequence[Column | str] = ("page_i
 
     Blocks are joined by one space. The text is empty for a null page or one without an article.
     Rows are read one by one, so ids may repeat or be null. Of two equally good subtrees the first wins.
+    Other columns are ignored, and an empty table gives no rows.
     """
 
     def extract(html: bytes) -> tuple[str]:
@@ -159,7 +162,8 @@ class _Page:
             paragraphs[nodes[at].parent] += paragraphs[at]
         inside, in_article = [False] * len(nodes), [False] * len(nodes)
         for at, node in enumerate(nodes[1:], 1):
-            in_article[at] = in_article[node.parent] or node.tag in _ARTICLES and not inside[node.parent]
+            is_article = node.tag in _ARTICLES or bool(_ARTICLE_STYLE.search(node.style))
+            in_article[at] = in_article[node.parent] or is_article and not inside[node.parent]
             wraps_page = leads[at] and paragraphs[at] and 2 * node.chars > nodes[0].chars and node.tag != "header"
             is_title = node.tag == "h1" and in_article[at]
             inside[at] = not is_title and (inside[node.parent] or node.furniture and not wraps_page)

@@ -69,6 +69,7 @@ def label_near_copies(docs: DataFrame, method: SimHash = SimHash()) -> DataFrame
 
     A text shorter than a shingle is one shingle. A text without words has fingerprint 0 and links
     like any other. Repeated rows each get their row, and a null id names a component only if it has no other.
+    Texts are read whole and null is empty. Other columns are ignored, and an empty table gives no rows.
     """
     prints = _fingerprints(docs, method)
     labelled = join_lookup(prints, _groups(prints, method), ["fingerprint"], "left")
@@ -76,7 +77,10 @@ def label_near_copies(docs: DataFrame, method: SimHash = SimHash()) -> DataFrame
 
 
 def drop_near_copies(docs: DataFrame, method: SimHash = SimHash()) -> DataFrame:
-    """``docs`` with exactly one row per component: that of the smallest id, null last, and any one of a tie."""
+    """``docs`` with exactly one row per component: that of the smallest id, null last, and any one of a tie.
+
+    All columns pass through, whatever their names, and an empty table stays empty.
+    """
     prints = _fingerprints(docs, method)
     return keep_one_per_group(docs, join_lookup(prints, _groups(prints, method), ["fingerprint"]))
 

@@ -30,17 +30,20 @@ _UNKNOWN_TEXT = " ⁇ "
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 _STRETCH = 1 << 16
 _REMEMBERED = 600_000
+_LONGEST_REMEMBERED = 48
 # Two ids make one number in this base, which exceeds any vocabulary.
 _PAIR = 10_000_019
 
 
 class _Memo(dict):
-    """Remembers the results of a function, and starts afresh when it is full."""
+    """Remembers the results of a function for numbers and short texts, and starts afresh when it is full."""
 
     def __init__(self, function: Callable):
         self._function = function
 
     def __missing__(self, key):
+        if isinstance(key, str) and len(key) > _LONGEST_REMEMBERED:
+            return self._function(key)
         if len(self) >= _REMEMBERED:
             self.clear()
         result = self[key] = self._function(key)
@@ -153,8 +156,9 @@ class PieceCodec:
 def encode_texts(docs: DataFrame, model_path: str | None = None, decode: bool = False) -> DataFrame:
     """``(doc_id, token_ids)`` for every row, and with ``decode`` also the ``decoded`` text of those ids.
 
-    A null or empty text has no ids. Rows are encoded one by one, whatever their ``doc_id``. The model
-    file is read where the application runs; by default it is the one in ``$TOKENIZER_DIR``.
+    A null or empty text has no ids. Rows are encoded whole and one by one, so ids may repeat or be
+    null. Other columns are ignored, and an empty table gives no rows. The model file is read where
+    the application runs; by default it is the one in ``$TOKENIZER_DIR``.
     """
     codec = _codec_for_tasks(model_path)
 

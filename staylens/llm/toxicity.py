@@ -120,12 +120,16 @@ def score_toxicity(docs: DataFrame, chain: Chain, carry: Sequence[Column | str]
     """The ``carry`` columns and a probability ``p_CATEGORY`` per link, for every row and from its whole text.
 
     A text without words, null included, has probability 0. Ids play no part, so they may repeat or be null.
+    Other columns are ignored, and an empty table gives no rows.
     """
     return map_texts(docs, chain.probabilities, ", ".join(f"`p_{name}` double" for name in chain.links), carry)
 
 
 def drop_toxic(docs: DataFrame, chain: Chain, thresholds: dict[str, float]) -> DataFrame:
-    """``docs`` without the rows that reach the threshold of any named category. Repeated rows share their fate."""
+    """``docs`` without the rows that reach the threshold of any named category.
+
+    Repeated rows share their fate. All columns pass through, whatever their names, and an empty table stays empty.
+    """
     reached = F.array(*[F.col(f"`p_{name}`") >= threshold for name, threshold in thresholds.items()])
     return drop_documents(docs, score_toxicity(docs, chain, [document_key()]).where(F.array_contains(reached, True)))
 

@@ -53,7 +53,8 @@ class Archive:
 
         Of equal payloads of at least ``revisit_from_bytes``, the largest ``page_id`` is the response and
         the others revisit it. Rows that tie for it are all responses, and a null id loses to any other.
-        Only pages that may share their payload are shuffled.
+        A null URL is written as ``about:blank``. Other columns are ignored, and an empty table gives an
+        empty archive. Only pages that may share their payload are shuffled.
         """
         payload = text_bytes("html").alias("payload")
         rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload)

@@ -28,6 +28,8 @@ LAYOUTS = {
     "title apart from the body": f"<div><ul>{LINKS}</ul></div><div><h1>Title</h1><div>{BODY}</div></div>",
     "title in the article's header": f"<article><header><h1>Title</h1></header><div>{BODY}</div>"
     f"<footer>{NOISE}</footer></article>",
+    "title in a post's header": f'<div class="header"><h1>Site</h1></div><div class="post"><div class="post-header">'
+    f"<h1>Title</h1>{NOISE}</div><div>{BODY}</div></div>",
     "sections": f"<nav>{LINKS}</nav><div><h1>Title</h1><section><p>{ONE}</p></section><section><p>Short.</p></section>"
     f"<section><p>{TWO}</p><p>{THREE}</p></section></div>",
     "body split by an advert": f'<h1>Title</h1><div><div class="text"><p>{ONE}</p><p>Short.</p></div>'
