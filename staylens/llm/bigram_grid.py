@@ -65,11 +65,11 @@ def lay_out(docs: DataFrame, block_tokens: int) -> BigramGrid:
     rank = F.row_number().over(Window.partitionBy("slice").orderBy(F.desc("count"), "word")) - 1
     numbered = counted.withColumn("slice", F.pmod(F.xxhash64("word"), F.lit(slices))).withColumn("rank", rank)
 
-    codes = local_words.join(numbered, "word").select("chunk", "code", "slice", "rank")
+    codes = materialize(local_words.join(numbered, "word").select("chunk", "code", "slice", "rank"))
     runs = chunks.select(F.col("chunk").alias("id"), "first_row", "runs")
     postings = runs.groupBy("id").cogroup(codes.groupBy("chunk"))
     postings = materialize(postings.applyInArrow(lambda runs, codes: _deal_pairs(runs, codes, slices), _POSTINGS))
-    release(chunks, counted)
+    release(chunks, counted, codes)
 
     parts = postings.groupBy(*CELL).agg(F.ceil(F.sum("tokens") / (4 * block_tokens)).alias("parts"))
     postings = postings.join(materialize(parts), CELL).withColumn("part", F.pmod(F.xxhash64("chunk"), "parts"))
