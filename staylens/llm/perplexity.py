@@ -206,15 +206,15 @@ def _summarise(seatings: DataFrame, grid: BigramGrid, model: PitmanYor, number:
 
 
 def _score_rows(grid: BigramGrid, sweeps: Sequence[_Sweep], seatings: DataFrame) -> DataFrame:
-    """Bring the model of each cell to its postings, and add up every row's figures over the cells."""
+    """Bring the model of each cell to its postings, and send their figures back to their chunks to be added up."""
     parts = materialize(grid.postings.select(*CELL, "part").distinct())
     models = union_all([grid.cells, _sent_to_cells(seatings, grid.slices)]).join(parts, CELL)
-    rows = union_all([models, grid.postings.select(*CELL, "part", "pairs", "uses", "first_row")])
-    figures = {"n_tokens": "long", "n_known": "long", "log_counts": "double", "score": "double"}
-    fields = ", ".join(f"{name} array<{kind}>" for name, kind in ({"row": "long"} | figures).items())
-    sums = map_groups(rows, [*CELL, "part"], partial(_score_cell, sweeps=sweeps), fields, order=["first_row"])
-    by_row = sums.select(F.inline(F.arrays_zip("row", *figures))).groupBy("row")
-    return by_row.agg(*(F.sum(name).alias(name) for name in figures))
+    rows = union_all([models, grid.postings.select(*CELL, "part", "pairs", "uses", "chunk", "first_row")])
+    fields = "chunk long, first_row long, counts binary, sums binary"
+    by_cell = map_groups(rows, [*CELL, "part"], partial(_score_cell, sweeps=sweeps), fields, order=["first_row"])
+    fields = "row long, n_tokens long, n_known long, log_counts double, score double"
+    by_chunk = map_groups(by_cell, ["chunk"], _add_up_chunk, fields)
+    return by_chunk.groupBy("row").agg(*(F.sum(name).alias(name) for name in by_chunk.columns[1:]))
 
 
 def _score_cell(rows: Rows, sweeps: Sequence[_Sweep]) -> Iterator[tuple]:
@@ -232,7 +232,10 @@ def _score_cell(rows: Rows, sweeps: Sequence[_Sweep]) -> Iterator[tuple]:
 
     for posting in cell.postings:
         (context, word, _), (times, users) = unpack_pairs(posting["pairs"]), unpack(posting["uses"])
-        chance = sum(left.take(context, mode="clip") * up.take(word, mode="clip") for left, up in zip(leftovers, parents))
+        chance = sum(
+            leftover.take(context, mode="clip") * parent.take(word, mode="clip")
+            for leftover, parent in zip(leftovers, parents)
+        )
         found, positions = positions_in(trained_pairs, pair_keys(context, word))
         chance[found] += own[positions]
         seen = word_counts.take(word, mode="clip")
@@ -242,4 +245,16 @@ def _score_cell(rows: Rows, sweeps: Sequence[_Sweep]) -> Iterator[tuple]:
             np.bincount(users, values.repeat(times))[present]
             for values in (seen > 0, np.log10(seen + 1), np.log10(chance))
         )
-        yield posting["first_row"] + present, tokens[present], known.astype(np.int64), log_counts, score
+        counts = pack(np.diff(present, prepend=0), tokens[present], known.astype(np.int64))
+        yield posting["chunk"], posting["first_row"], counts, np.array([log_counts, score]).tobytes()
+
+
+def _add_up_chunk(replies: Rows) -> Iterator[tuple]:
+    rows, figures = [], []
+    for reply in replies:
+        steps, *counts = unpack(reply["counts"])
+        rows.append(steps.cumsum())
+        figures.append(np.vstack([*counts, np.frombuffer(reply["sums"]).reshape(2, -1)]))
+    tokens, known, log_counts, score = (np.bincount(np.concatenate(rows), figure) for figure in np.hstack(figures))
+    for row in tokens.nonzero()[0].tolist():
+        yield reply["first_row"] + row, int(tokens[row]), int(known[row]), log_counts[row], score[row]
