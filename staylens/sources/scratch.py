@@ -9,15 +9,18 @@ from contextvars import ContextVar
 from pathlib import Path
 from weakref import WeakKeyDictionary
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.session import runs_in_one_process
-from staylens.sources.files import TemporaryFolder
+from staylens.sources.files import SharedPath, TemporaryFolder
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 _table_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_proven_roots: set[str] = set()
 
 
 def scratch_folder(spark: SparkSession, label: str, scope: ExitStack | None = None) -> str:
@@ -62,8 +65,21 @@ def _new_folder(spark: SparkSession, label: str, scope: ExitStack | None = None)
 
 def _scratch_root(spark: SparkSession) -> str:
     root = spark.conf.get(SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root
-    if not runs_in_one_process(spark):
+    if runs_in_one_process(spark):
+        return root or Path(tempfile.gettempdir()).as_uri()
+    if not root or not (root in _proven_roots or _executors_see(spark, root)):
         raise RuntimeError(f"Set {SCRATCH_SETTING} to a folder that all executors can reach")
-    return Path(tempfile.gettempdir()).as_uri()
+    _proven_roots.add(root)
+    return root
+
+
+def _executors_see(spark: SparkSession, root: str) -> bool:
+    """Whether a task can read what is written there. On a machine's own disk, tables would silently come out empty."""
+    folder = TemporaryFolder(spark, root, "staylens-probe")
+    try:
+        SharedPath(spark, f"{folder.path}/probe").write_text("shared")
+        return spark.read.text(f"{folder.path}/probe").count() == 1
+    except (Py4JJavaError, PySparkException):
+        return False
+    finally:
+        folder.discard()

@@ -269,6 +269,14 @@ def test_a_cluster_gets_neither_local_scratch_space_nor_an_embedded_database():
         pass
 
 
+def test_a_cluster_checks_that_tasks_see_its_scratch_space(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "runs_in_one_process", lambda _: False)
+    with monkeypatch.context() as unshared, pytest.raises(RuntimeError, match="all executors can reach"):
+        unshared.setattr(scratch.SharedPath, "write_text", lambda *_: None)
+        scratch.scratch_folder(spark, "test")
+    assert scratch.scratch_folder(spark, "test")
+
+
 def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
     outer = urlparse(scratch.scratch_folder(spark, "test")).path
     with scratch.scratch_scope():
