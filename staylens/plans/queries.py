@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.plans import cleaning, enrichment
 from staylens.plans.market import Market
+from staylens.session import run_together
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,8 +26,8 @@ def clean_calendar(spark: SparkSession, data_dir: str, strict: bool = False) ->
 def clean_reviews(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Reviews without repeats or missing text. Malformed dates are counted, or fatal if ``strict``."""
     raw = Market(spark, data_dir).raw("reviews")
-    cleaning.check_dates(raw, "reviews", strict)
-    return cleaning.clean_reviews(raw)
+    check = partial(cleaning.check_dates, raw, "reviews", strict)
+    return run_together(spark, partial(cleaning.clean_reviews, raw), check)[0]
 
 
 def occupancy_by_listing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ dimensions. The catalog stores that text over the star schema, and calling a vie
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from staylens import rules
 from staylens.functions.bands import banded_sql
 from staylens.functions.rounding import round_numeric_sql
 from staylens.functions.scoring import grade_attribute
+from staylens.session import run_together
 from staylens.warehouse.catalog import Warehouse
 
 DIMENSION_KEYS = {
@@ -122,8 +124,7 @@ def publish_views(warehouse: Warehouse) -> None:
     """Create or replace the four views in the ``analytics`` schema."""
     for table in ("fact_listings", *DIMENSION_KEYS):
         warehouse.register(table)
-    for view in VIEWS:
-        view.publish(warehouse)
+    run_together(warehouse.spark, *(partial(view.publish, warehouse) for view in VIEWS))
 
 
 def label_listings(scored: DataFrame) -> DataFrame:
