@@ -67,7 +67,7 @@ class Node:
 def parse_page(html: str) -> list[Node]:
     """The nodes in page order, the body first. Missing and stray end tags are forgiven as browsers forgive them."""
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("﻿"))
+    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     builder.close()
     nodes = builder.nodes
     for node in reversed(nodes[1:]):
