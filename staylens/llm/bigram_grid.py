@@ -8,26 +8,27 @@ Within a cell, pairs travel as compressed arrays of small numbers, at about thre
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, count
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from staylens.llm.tasks import Rows, map_groups, map_rows, text_bytes
-from staylens.llm.words import spaced_words
+from staylens.llm.words import spaced_stretches
 from staylens.sources.scratch import materialize, release
 
 CELL = ["context_slice", "word_slice"]
 
-# The token that ends a text, and the context of its first word. No word is empty.
-_BOUNDARY = b""
+# The token that ends a text, and the context of its first word. No word has a capital.
+_BOUNDARY = b"B"
+_BYTES_PER_TOKEN = 7
 _PAIRS = "context_slice int, word_slice int, pairs binary"
 _POSTINGS = f"{_PAIRS}, uses binary, chunk long, first_row long, tokens long"
 
@@ -65,7 +66,8 @@ def lay_out(docs: DataFrame, block_tokens: int) -> BigramGrid:
     rank = F.row_number().over(Window.partitionBy("slice").orderBy(F.desc("count"), "word")) - 1
     numbered = counted.withColumn("slice", F.pmod(F.xxhash64("word"), F.lit(slices))).withColumn("rank", rank)
 
-    codes = materialize(local_words.join(numbered, "word").select("chunk", "code", "slice", "rank"))
+    codes = local_words.join(numbered.hint("shuffle_hash"), "word")
+    codes = materialize(codes.select("chunk", "code", "slice", "rank"))
     runs = chunks.select(F.col("chunk").alias("id"), "first_row", "runs")
     postings = runs.groupBy("id").cogroup(codes.groupBy("chunk"))
     postings = materialize(postings.applyInArrow(lambda runs, codes: _deal_pairs(runs, codes, slices), _POSTINGS))
@@ -81,12 +83,10 @@ def lay_out(docs: DataFrame, block_tokens: int) -> BigramGrid:
 def pack(*arrays: np.ndarray) -> bytes:
     """Arrays of whole numbers from 0 up, compressed by byte position."""
     sizes = [(len(values), np.min_scalar_type(values.max(initial=0)).itemsize) for values in arrays]
-    planes = [
-        values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes()
-        for values, (_, width) in zip(arrays, sizes)
-    ]
+    narrowed = (values.astype(f"<u{width}").view(np.uint8) for values, (_, width) in zip(arrays, sizes))
+    planes = [values[byte::width] for values, (_, width) in zip(narrowed, sizes) for byte in range(width)]
     header = np.array([len(arrays), *chain(*sizes)], "<u4").tobytes()
-    return header + pa.compress(b"".join(planes), "zstd", asbytes=True)
+    return header + pa.compress(np.concatenate(planes), "zstd", asbytes=True)
 
 
 def unpack(packed: bytes) -> list[np.ndarray]:
@@ -95,7 +95,7 @@ def unpack(packed: bytes) -> list[np.ndarray]:
     ends = sizes.prod(axis=1).cumsum()
     content = np.frombuffer(pa.decompress(packed[4 + 8 * len(sizes) :], ends[-1], "zstd", asbytes=True), np.uint8)
     return [
-        np.ascontiguousarray(planes.reshape(width, length).T).view(f"<u{width}").ravel().astype(np.int64)
+        np.stack(planes.reshape(width, length), axis=1).view(f"<u{width}").ravel().astype(np.int64)
         for planes, (length, width) in zip(np.split(content, ends[:-1]), sizes)
     ]
 
@@ -116,44 +116,47 @@ def _pack_pairs(keys: np.ndarray, counts: np.ndarray) -> bytes:
 
 
 class _Chunk:
-    """Texts coded with a vocabulary of their own. Each run of tokens starts with the context of its first."""
+    """Texts to be coded with a vocabulary of their own. Each run of tokens starts with the context of its first."""
 
     def __init__(self):
-        self._codes = defaultdict(count().__next__)
-        self._runs: list[tuple[int, bool, np.ndarray]] = []
+        self._runs: list[tuple[int, bool, bytes]] = []
         self.documents: list[tuple] = []
-        self.tokens = 0
+        self.size = 0
 
-    def add(self, row: int, trains: bool, words: list[bytes]) -> None:
-        self._runs.append((row, trains, np.fromiter(map(self._codes.__getitem__, words), np.int32, len(words))))
-        self.tokens += len(words)
+    def add(self, row: int, trains: bool, stretches: list[bytes]) -> None:
+        self._runs.append((row, trains, b" ".join(stretches)))
+        self.size += len(self._runs[-1][-1]) + _BYTES_PER_TOKEN
 
     def as_row(self) -> tuple:
         rows, trains, runs = zip(*self._runs)
-        learned = np.concatenate([run[1:] if learn else run[:0] for learn, run in zip(trains, runs)])
-        lengths = np.array(list(map(len, runs)))
-        packed = pack(np.array(rows) - rows[0], np.array(trains, int), lengths, np.concatenate(runs))
-        return list(self._codes), np.bincount(learned, minlength=len(self._codes)), rows[0], packed, self.documents
+        split = pc.ascii_split_whitespace(pa.array(runs, pa.binary()).view(pa.string()))
+        coded, lengths = split.flatten().view(pa.binary()).dictionary_encode(), split.value_lengths().to_numpy()
+        words, tokens = coded.dictionary.to_numpy(zero_copy_only=False), coded.indices.to_numpy()
+        learned = np.repeat(trains, lengths)
+        learned[lengths.cumsum() - lengths] = False
+        counts = np.bincount(tokens[learned], minlength=len(words))
+        packed = pack(np.array(rows) - rows[0], np.array(trains, int), lengths, tokens)
+        return words, counts, rows[0], packed, self.documents
 
 
 def _cut_chunks(rows: Rows, block_tokens: int) -> Iterator[tuple]:
     """Chunks of about ``block_tokens``. A longer text runs on through several."""
-    chunk = _Chunk()
+    chunk, full = _Chunk(), block_tokens * _BYTES_PER_TOKEN
     for row, doc_id, held_out, text in map(dict.values, rows):
-        words = [_BOUNDARY]
-        for more in spaced_words(text):
-            if len(words) > 1:
-                chunk.add(row, not held_out, words)
-            words = words[-1:] + more
-            if chunk.tokens >= block_tokens:
+        run = [_BOUNDARY]
+        for stretch in filter(None, spaced_stretches(text)):
+            if len(run) > 1:
+                chunk.add(row, not held_out, run)
+            run = [run[-1].rsplit(None, 1)[-1], stretch]
+            if chunk.size >= full:
                 yield chunk.as_row()
                 chunk = _Chunk()
-        chunk.add(row, not held_out, words + [_BOUNDARY])
+        chunk.add(row, not held_out, [*run, _BOUNDARY])
         chunk.documents.append((row, doc_id, held_out))
-        if chunk.tokens >= block_tokens:
+        if chunk.size >= full:
             yield chunk.as_row()
             chunk = _Chunk()
-    if chunk.tokens:
+    if chunk.size:
         yield chunk.as_row()
 
 

@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 from staylens.llm.bit_slices import link_roots
 from staylens.llm.tasks import map_texts
 from staylens.llm.verdicts import document_key, keep_one_per_group
-from staylens.llm.words import spaced_words
+from staylens.llm.words import spaced_stretches
 from staylens.operators.components import connected_components
 from staylens.operators.skew import join_lookup
 from staylens.sources.scratch import materialize
@@ -57,7 +57,7 @@ class SimHash:
 
     def _shingles(self, content: bytes) -> Iterator[Iterable[bytes]]:
         words, seen = [], 0
-        for more in spaced_words(content):
+        for more in map(bytes.split, spaced_stretches(content)):
             words, seen = words[max(0, len(words) - self.shingle_words + 1) :] + more, seen + len(more)
             yield map(b" ".join, zip(*(words[skip:] for skip in range(self.shingle_words))))
         if 0 < seen < self.shingle_words:

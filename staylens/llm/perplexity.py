@@ -65,6 +65,11 @@ class _Seating(NamedTuple):
     parent_customers: np.ndarray
     parent_tables: np.ndarray
 
+    def of_repeated_words(self) -> _Seating:
+        """Without the words that occur once. They come last, and no repeated pair has any of them."""
+        repeated = np.count_nonzero(self.customers > 1)
+        return _Seating(*(values[:repeated] for values in self))
+
 
 @dataclass(frozen=True)
 class _Sweep:
@@ -118,7 +123,7 @@ class _Cell:
         """Each pair's tables in the sweep after ``last``. To begin with, every pair has one."""
         tables, repeated = np.ones_like(self.counts), np.flatnonzero(self.counts > 1)
         if last:
-            discount, (contexts, words) = last.model.discount, self.seatings(last)
+            discount, (contexts, words) = last.model.discount, map(_Seating.of_repeated_words, self.seatings(last))
             rates = last.random(_RATES, self.context_slice).gamma(last.strength / discount + contexts.tables)
             seated = words.parent_customers - discount * words.parent_tables
             parent = last.parent_probability(last.random(_PARENT_WEIGHTS, self.word_slice).gamma(seated))

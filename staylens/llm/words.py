@@ -22,13 +22,13 @@ _BASE = 0x9E3779B97F4A7C15
 _MIXING = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
 
 
-def spaced_words(content: bytes) -> Iterator[list[bytes]]:
-    """The runs between ASCII white space, with A-Z in lower case, as successive lists."""
+def spaced_stretches(content: bytes) -> Iterator[bytes]:
+    """A text with A-Z in lower case, in pieces that are cut at ASCII white space and stripped of it."""
     start = 0
     while start < len(content):
         space = _ASCII_SPACE.search(content, start + _STRETCH)
         end = space.end() if space else len(content)
-        yield content[start:end].lower().split()
+        yield content[start:end].lower().strip()
         start = end
 
 

@@ -14,7 +14,7 @@ CLASHING_NAMES = [
     *("token_ids", "p_toxic", "matches", "payload", "original", "_content", "_salt", "_sieve_hit", "a.b", "with space"),
 ]
 LONG_TEXT = " ".join(f"w{number * number % 1009}" for number in range(60_000))
-ODD_TEXTS = [None, "", " \t\r\n", "x", "1 2 3", "Nul\x00 灯台 😀 É ß İ", "y" * 300_000, LONG_TEXT]
+ODD_TEXTS = [None, "", " \t\r\n", "x", "1 2 3", "Nul\x00\x1c\xa0\x85x\x0by 灯台 😀 É ß İ", "y" * 300_000, LONG_TEXT]
 
 
 def documents(spark: SparkSession, rows: list[tuple], *more_names: str) -> DataFrame:
