@@ -15,10 +15,12 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from staylens.llm.tasks import flat_map_texts
-from staylens.llm.templates import LITERAL, VIEWS, tokenize
+from staylens.llm.templates import LITERAL, VIEWS, Tokens, tokenize
 from staylens.llm.verdicts import document_key, drop_documents
+from staylens.operators.rows import dedup_keep_first
 from staylens.operators.skew import join_lookup
 from staylens.sources.scratch import materialize
 
@@ -43,37 +45,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, options: LeakOptions = Lea
     """One row per passage of a document that follows a ``benchmark`` item's template.
 
     It has the document's ``key``, the ``item_id``, the ``first_word`` and ``last_word`` (from 1), and the
-    numbers of ``matched_words`` and ``changed_slots``. A window that several items share is credited to
-    the one that constrains its slots least, then to the smallest id, so the join never multiplies rows.
+    numbers of ``matched_words`` and ``changed_slots``. A window that several items share is first tried as
+    the one that constrains its slots least, then as the smallest id, so that join never multiplies rows.
+    Only documents in which this finds no leak are held against all the items that share their windows.
     """
-    index = _index(benchmark, options)
+    windows = _benchmark_windows(benchmark, options)
+    index = materialize(_first_item(windows, "window"))
     widths = sorted(row.width for row in index.select(F.size("item_words").alias("width")).distinct().collect())
     probe = partial(_probe, bloom=_bloom_filter(index), widths=widths)
     suspects = materialize(flat_map_texts(docs, probe, "window long, at long, words array<long>", [document_key()]))
 
-    joined = join_lookup(suspects, index, ["window"]).withColumn("shift", F.col("at") - F.col("item_at"))
-    passage = ["key", "item_id", "shift"]
-    aligned = joined.select(*passage, "at", F.posexplode(F.arrays_zip("item_words", "words")))
-    aligned = aligned.selectExpr(*passage, "at + pos + 1 AS at", "col.item_words AS wanted", "col.words AS found")
-    per_value = aligned.distinct().groupBy(*passage, "wanted").agg(
-        (F.min("found") == F.max("found")).alias("consistent"),
-        F.min("at").alias("first_word"),
-        F.max("at").alias("last_word"),
-        F.count("*").alias("words"),
-        F.count_if(F.col("found") != F.col("wanted")).alias("changed"),
-    )
-    passages = per_value.groupBy(*passage).agg(
-        F.bool_and("consistent").alias("consistent"),
-        F.min("first_word").alias("first_word"),
-        F.max("last_word").alias("last_word"),
-        F.sum("words").alias("matched_words"),
-        F.sum("changed").alias("changed_slots"),
-    )
-    # A window that is copied word for word is a leak, whatever was done to the slots around it.
-    verbatim = joined.where("words = item_words").select(*passage, F.lit(True).alias("verbatim")).distinct()
-    same = [passages[name].eqNullSafe(F.col(f"copy.{name}")) for name in passage]
-    judged = passages.join(verbatim.select(F.struct("*").alias("copy")), same, "left")
-    return judged.where("consistent OR copy.verbatim").drop("consistent", "copy")
+    leaks = materialize(_leaked_passages(suspects, index))
+    doubtful = join_lookup(suspects, leaks.select("key").distinct(), ["key"], "left_anti")
+    return leaks.unionByName(_leaked_passages(doubtful, _first_item(windows, "window", "form", "item_at")))
 
 
 def label_contamination(docs: DataFrame, benchmark: DataFrame, options: LeakOptions = LeakOptions()) -> DataFrame:
@@ -99,24 +83,65 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, options: LeakOption
     return drop_documents(docs, find_leaks(docs, benchmark, options))
 
 
-def _index(benchmark: DataFrame, options: LeakOptions) -> DataFrame:
-    """One row per distinct ``window``, with the item, the position and the words that it stands for."""
-    fields = "window long, repeats int, item_at long, item_words array<long>"
-    windows = flat_map_texts(benchmark, partial(_item_windows, options=options), fields, ["item_id"])
-    chosen = F.min(F.struct("repeats", "item_id", "item_at", "item_words")).alias("chosen")
-    return materialize(windows.groupBy("window").agg(chosen).select("window", "chosen.*").drop("repeats"))
+def _leaked_passages(suspects: DataFrame, index: DataFrame) -> DataFrame:
+    """Line the matching windows up by item, and keep the passages whose slots are filled consistently."""
+    passage = ["key", "item_id", "form", "shift"]
+    joined = join_lookup(suspects, index, ["window"]).withColumn("shift", F.col("at") - F.col("item_at"))
+    # A window that is copied word for word is a leak, whatever was done to the slots around it.
+    copied, verbatim = F.expr("words = item_words AS verbatim"), F.bool_or("verbatim").alias("verbatim")
+    aligned = joined.select(*passage, "at", copied, F.posexplode(F.arrays_zip("item_words", "words"))).selectExpr(
+        *passage, "verbatim", "at + pos + 1 AS at", "col.item_words AS wanted", "col.words AS found"
+    )
+    per_word = aligned.groupBy(*passage, "at", "wanted", "found").agg(verbatim)
+    per_value = per_word.groupBy(*passage, "wanted").agg(
+        verbatim,
+        (F.min("found") == F.max("found")).alias("consistent"),
+        F.min("at").alias("first_word"),
+        F.max("at").alias("last_word"),
+        F.count("*").alias("words"),
+        F.count_if(F.col("found") != F.col("wanted")).alias("changed"),
+    )
+    passages = per_value.groupBy(*passage).agg(
+        (F.bool_and("consistent") | F.bool_or("verbatim")).alias("leaked"),
+        F.min("first_word").alias("first_word"),
+        F.max("last_word").alias("last_word"),
+        F.sum("words").alias("matched_words"),
+        F.sum("changed").alias("changed_slots"),
+    )
+    return passages.where("leaked").drop("form", "leaked")
+
+
+def _benchmark_windows(benchmark: DataFrame, options: LeakOptions) -> DataFrame:
+    """Every ``window`` of every item, with its position and the words that it stands for there."""
+    fields = "window long, form long, repeats int, item_at long, item_words array<long>"
+    return materialize(flat_map_texts(benchmark, partial(_item_windows, options=options), fields, ["item_id"]))
+
+
+def _first_item(windows: DataFrame, *keys: str) -> DataFrame:
+    return dedup_keep_first(windows, keys, ["repeats", "item_id", "form", "item_at", "item_words"])
 
 
 def _item_windows(content: bytes, options: LeakOptions) -> Iterator[tuple]:
     parts = list(tokenize(content, options.window - 1))
     width = min(options.window, parts[-1].offset + len(parts[-1].words)) if parts else 0
-    for part in parts if width >= min(options.shortest_item, options.window) else ():
+    if width < min(options.shortest_item, options.window):
+        return
+    form = _form(parts, width)
+    for part in parts:
         fillers = part.words[part.slots > LITERAL]
         repeats = len(fillers) - len(np.unique(fillers))
         for (view, start), window in np.ndenumerate(part.windows(width).view(np.int64)):
             slots = part.slots[start : start + width]
             if ((slots == LITERAL) | (slots > VIEWS[view])).mean() >= options.literal_share:
-                yield window, repeats, part.offset + start, part.words[start : start + width].view(np.int64)
+                yield window, form, repeats, part.offset + start, part.words[start : start + width].view(np.int64)
+
+
+def _form(parts: Sequence[Tokens], width: int) -> int:
+    """A hash of an item's template and of where it repeats a value. Items of one form accept the same fillings."""
+    template = np.concatenate([part.windows(width)[-1] for part in parts])
+    words = np.concatenate([part.words for part in parts])
+    _, first_use, value = np.unique(words, return_index=True, return_inverse=True)
+    return xxh64_intdigest(template.tobytes() + first_use[value].tobytes()) >> 1
 
 
 def _bloom_filter(index: DataFrame) -> np.ndarray:

@@ -52,6 +52,17 @@ def test_only_contaminated_rows_go_whatever_their_ids(crowded_spark, benchmark):
     assert rows_of(kept, "doc_id", "text") == rows_of(documents(crowded_spark, odd_rows()))
 
 
+@pytest.mark.parametrize("ids", [(1, 2), (None, None)])
+def test_items_of_one_template_are_each_held_to_their_own_slots(crowded_spark, ids):
+    loan = "{0} lent a bicycle to {1} for {3} days, so {2} had to walk {4} miles to work."
+    items = [loan.format("Ann", "Bo", "Ann", 3, 5), loan.format("Cy", "Di", "Di", 4, 6)]
+    twins = crowded_spark.createDataFrame(list(zip(ids, items)), "item_id long, text string")
+    texts = [loan.format("Eve", "Flo", third, 7, 8) for third in ("Eve", "Flo", "Gus")]
+    found = label_contamination(documents(crowded_spark, list(enumerate(texts))), twins)
+    expected = [(0, True, ids[0], 18), (1, True, ids[1], 18), (2, False, None, 0)]
+    assert rows_of(found, "doc_id", "contaminated", "item_id", "matched_words") == expected
+
+
 def test_either_table_may_be_empty(crowded_spark, benchmark):
     docs = documents(crowded_spark, [(1, QUESTION)])
     assert rows_of(label_contamination(docs, benchmark.limit(0))) == [(1, False, None, None, None, 0, 0)]
