@@ -68,7 +68,7 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
-TEMPLATES: tuple[tuple[str, str], ...] = (
+_WORDINGS = (
     ("MIT", _MIT),
     ("MIT", "under the MIT License"),
     ("ISC", _ISC),
@@ -86,5 +86,15 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     *((f"CC-{code}-4.0", f"under CC {code} 4.0") for code in _CREATIVE_COMMONS),
     *((f"CC-{code}-4.0", f"Creative Commons {name} 4.0 International") for code, name in _CREATIVE_COMMONS.items()),
     ("CC0-1.0", "CC0 1.0 Universal"),
+)
+
+# Licences that are known by their tag alone. Those that extend another's identifier would otherwise pass for it.
+_TAGGED_ONLY = ("0BSD", "BSD-2-Clause-Patent", "BSD-3-Clause-Clear", "BSL-1.0", "EPL-2.0", "MIT-0", "Zlib")
+_IDENTIFIERS = (*dict(_WORDINGS), *_TAGGED_ONLY)
+
+TEMPLATES: tuple[tuple[str, str], ...] = (
+    *_WORDINGS,
+    # Of an expression such as "MIT OR Apache-2.0", this matches the first licence.
+    *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _IDENTIFIERS),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
 )

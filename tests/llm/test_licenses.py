@@ -36,6 +36,12 @@ def test_layout_spelling_and_small_edits_do_not_hide_a_licence(spark):
     assert 0.9 < found[1].dice < 1 and found[2].matches[0][-2:] == (60_002, 60_005)
 
 
+def test_identifier_tags_name_their_licence(spark):
+    tags = {"MIT": "MIT", "MIT-0": "MIT-0", "GPL-2.0-or-later": "GPL-2.0", "Zlib OR MIT": "Zlib", "LGPL-2.0": None}
+    docs = documents(spark, [(number, f"// SPDX-License-Identifier: {tag}\nint x;") for number, tag in enumerate(tags)])
+    assert rows_of(scan_licenses(docs), "doc_id", "license") == list(enumerate(tags.values()))
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_pruning_loses_no_passage(spark, threshold):
     def best_dice(words):
