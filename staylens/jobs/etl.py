@@ -77,8 +77,8 @@ def run_etl(
     The staging tables go to ``warehouse``, which by default lies in ``output_folder``.
     """
     files, warehouse = OutputFiles(output_folder), warehouse or Warehouse(spark, output_folder)
-    write_files(Market(spark, input_folder).extracts, files, options)
-    run_together(spark, *staging_loads(files, warehouse).values())
+    exports = _write_cleaned(Market(spark, input_folder).extracts, files, options)
+    run_together(spark, *exports, *staging_loads(files, warehouse).values())
     return reconcile(files, warehouse)
 
 
@@ -101,38 +101,16 @@ def run_etl_from_csv(
             raise FileNotFoundError(message)
         log.warning("%s; loading no rows in their place", message)
     tables = run_together(spark, *(partial(delivery.raw_table, dataset) for dataset in DATASETS))
-    write_files(dict(zip(DATASETS, tables)), files, options)
+    exports = _write_cleaned(dict(zip(DATASETS, tables)), files, options)
     quarantine = partial(sink_parquet, delivery.rejects(), files.quarantine)
-    rejects, *_ = run_together(spark, quarantine, *staging_loads(files, warehouse).values())
+    rejects, *_ = run_together(spark, quarantine, *exports, *staging_loads(files, warehouse).values())
     log.info("%s rejected files and records are in %s", rejects.count(), files.quarantine)
     return warehouse.read("stg_listings")
 
 
 def write_files(extracts: Mapping[str, DataFrame], files: OutputFiles, options: EtlOptions) -> None:
     """Check the raw tables, then overwrite the cleaned Parquet, the CSV export and the summary."""
-    require_columns(**extracts)
-    spark, pattern = extracts["listings"].sparkSession, options.date_pattern
-    # The calendar is large, so it is read for its dates alone only if they can stop the load.
-    checked = ["calendar", "reviews"] if options.strict else ["reviews"]
-    listings, reviews, *_ = run_together(
-        spark,
-        partial(cleaning.clean_listings, extracts["listings"]),
-        partial(cleaning.clean_reviews, extracts["reviews"], pattern),
-        *(partial(cleaning.check_dates, extracts[dataset], dataset, options.strict, pattern) for dataset in checked),
-        partial(_log_extracts, extracts),
-    )
-    # Each later step reads what the one before it wrote, so nothing is cleaned twice.
-    calendar, reviews = run_together(
-        spark,
-        partial(_write_calendar, extracts["calendar"], files.cleaned("calendar"), pattern),
-        partial(sink_parquet, reviews, files.cleaned("reviews")),
-    )
-    staged = sink_parquet(enrich_listings(listings, calendar, reviews), files.cleaned("listings"))
-    run_together(
-        spark,
-        partial(sink_csv, staged, files.export),
-        partial(sink_run_summary, staged, files.summary, options.run_time or datetime.now()),
-    )
+    run_together(extracts["listings"].sparkSession, *_write_cleaned(extracts, files, options))
 
 
 def staging_loads(files: OutputFiles, warehouse: Warehouse) -> dict[str, Callable[[], DataFrame]]:
@@ -156,6 +134,33 @@ def reconcile(files: OutputFiles, warehouse: Warehouse) -> DataFrame:
     return union_all(figures)
 
 
+def _write_cleaned(
+    extracts: Mapping[str, DataFrame], files: OutputFiles, options: EtlOptions
+) -> list[Callable[[], DataFrame]]:
+    """Check the raw tables and write the cleaned Parquet. Return the writes of the export and the summary."""
+    require_columns(**extracts)
+    spark, pattern = extracts["listings"].sparkSession, options.date_pattern
+    # The calendar is large, so it is read for its dates alone only if they can stop the load.
+    dated = ["calendar", "reviews"] if options.strict else ["reviews"]
+    checks = [partial(cleaning.check_dates, extracts[dataset], dataset, options.strict, pattern) for dataset in dated]
+    if options.strict:
+        run_together(spark, *checks)
+    calendar, reviews, listings, *_ = run_together(
+        spark,
+        partial(_write_calendar, extracts["calendar"], files.cleaned("calendar"), pattern),
+        lambda: sink_parquet(cleaning.clean_reviews(extracts["reviews"], pattern), files.cleaned("reviews")),
+        partial(cleaning.clean_listings, extracts["listings"]),
+        partial(_log_extracts, extracts),
+        *([] if options.strict else checks),
+    )
+    # Each later step reads what the one before it wrote, so nothing is cleaned twice.
+    staged = sink_parquet(enrich_listings(listings, calendar, reviews), files.cleaned("listings"))
+    return [
+        partial(sink_csv, staged, files.export),
+        partial(sink_run_summary, staged, files.summary, options.run_time or datetime.now()),
+    ]
+
+
 def _write_calendar(raw: DataFrame, path: str, date_pattern: str | None) -> DataFrame:
     """Write the cleaned calendar, counting its malformed dates on the way."""
     dates, had_date = Observation(), F.isnotnull("date") if "date" in raw.columns else F.lit(False)
