@@ -94,7 +94,6 @@ _IDENTIFIERS = (*dict(_WORDINGS), *_TAGGED_ONLY)
 
 TEMPLATES: tuple[tuple[str, str], ...] = (
     *_WORDINGS,
-    # Of an expression such as "MIT OR Apache-2.0", this matches the first licence.
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _IDENTIFIERS),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
 )

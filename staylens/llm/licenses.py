@@ -20,6 +20,10 @@ from staylens.llm.license_templates import TEMPLATES
 _COMPILED = "array<struct<license: string, bigrams: array<long>, reach: int>>"
 # A passage may be this much longer than its template, for names and other insertions.
 _SLACK = 1.1
+_TAG = "spdx-license-identifier:"
+# A licence of an SPDX expression, with its exception if any, and the operator after it. It follows the tag or
+# the previous match, so an "or" elsewhere in the text is left alone.
+_OPERAND = rf"((?:{_TAG}|\G(?!\A))[\h(]*+[\w.+:-]++(?:\h++with\h++[\w.+:-]++)?)[\h)]++(?:or|and)(?=[\h(])"
 
 
 def scan_licenses(
@@ -33,6 +37,9 @@ def scan_licenses(
     match, or null and 0. Case, punctuation and the spelling of "licence" do not matter. Rows are read
     whole and one by one, so ids may repeat or be null. A null text is empty, other columns are ignored,
     and an empty table gives no rows.
+
+    In an SPDX expression such as ``MIT OR Apache-2.0`` every licence is found: each ``OR`` and ``AND`` is read
+    as a repeat of the tag, and so counts as three words.
     """
     if not templates or not 0 < threshold <= 1:
         raise ValueError("A scan needs templates, and a threshold above 0 and at most 1")
@@ -60,7 +67,11 @@ def _bigrams(text: Column) -> Column:
         count = F.greatest(F.size(words) - 1, F.lit(0))
         return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda one, two: F.xxhash64(one, two))
 
-    return _let(F.array_remove(F.split(normal, r"[^\p{L}\p{N}]+"), ""), pair_up)
+    return _let(F.array_remove(F.split(_let(normal, _tag_each_operand), r"[^\p{L}\p{N}]+"), ""), pair_up)
+
+
+def _tag_each_operand(text: Column) -> Column:
+    return F.when(text.contains(_TAG), F.regexp_replace(text, _OPERAND, f"$1 {_TAG}")).otherwise(text)
 
 
 def _compile(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> tuple[Column, list[int]]:

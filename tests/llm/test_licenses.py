@@ -42,6 +42,19 @@ def test_identifier_tags_name_their_licence(spark):
     assert rows_of(scan_licenses(docs), "doc_id", "license") == list(enumerate(tags.values()))
 
 
+def test_every_licence_of_an_expression_is_found(spark):
+    expressions = {
+        "MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+        "(GPL-2.0-or-later WITH Linux-syscall-note) OR BSD-3-Clause": ["BSD-3-Clause", "GPL-2.0"],
+        "LicenseRef-Own AND (ISC OR MIT-0) and Zlib */": ["ISC", "MIT-0", "Zlib"],
+        "ISC\nor MIT, where she studied": ["ISC"],
+        "ISC, written at Caltech or MIT": ["ISC"],
+    }
+    texts = [f"Harvard or MIT // SPDX-License-Identifier: {expression}" for expression in expressions]
+    found = scan_licenses(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [sorted(match.license for match in row.matches) for row in found] == list(expressions.values())
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_pruning_loses_no_passage(spark, threshold):
     def best_dice(words):
