@@ -25,19 +25,13 @@ _STATE_ON_DISK = {
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     """The first row of each key in a stream, once; for ``update`` output mode.
 
-    ``dropDuplicates`` would keep an arbitrary one of the copies that share a batch. In a stream the
-    current time is that of the batch, so a key is new while its first and last sighting coincide.
+    ``dropDuplicates`` alone would keep an arbitrary one of the copies that share a batch. So each batch is
+    first reduced to one row per key, which also merges the copies of a hot key before they are shuffled.
     """
-    fields = [name for name in stream.columns if name != key]
-    sightings = (
-        stream.withColumn("_seen", F.current_timestamp())
-        .groupBy(key)
-        .agg(
-            *(F.min_by(name, SOURCE_ROW).alias(name) for name in fields),
-            (F.min("_seen") == F.max("_seen")).alias("_is_new"),
-        )
-    )
-    return sightings.where("_is_new").drop("_is_new")
+    fields = [F.min_by(name, SOURCE_ROW).alias(name) for name in stream.columns if name != key]
+    earliest = stream.groupBy(key).agg(*fields)
+    # One task cannot hold the state of both steps. Wrapping the key puts an exchange between them.
+    return earliest.withColumn("_key", F.struct(key)).dropDuplicates(["_key"]).drop("_key")
 
 
 class ReviewStats(BatchwiseJob):

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from staylens.plans.market import Market
 from staylens.session import run_together
 from staylens.sources.feeds import read_inbox, replay_feed
+from staylens.sources.files import SharedPath
 from staylens.streaming.listings import ListingScores, NeighbourhoodPerformance, PriceAlerts
 from staylens.streaming.nights import CalendarIngest, CurrentOccupancy, MarketWindows
 from staylens.streaming.outputs import AppendedTable, KeyedTable
@@ -102,6 +103,28 @@ def test_a_job_with_an_interval_keeps_up_without_restarts(spark, market, tmp_pat
     assert_same_rows(rows_of(job.read()), rows_of(run_sql(market.folder, "review_stats")))
 
 
+def test_a_redelivery_is_ignored_even_if_two_batches_share_a_time(spark, market, tmp_path, monkeypatch):
+    job, inbox = ReviewStats(spark, str(tmp_path / "job")), str(tmp_path / "inbox")
+
+    def deliver():
+        market.raw(job.feed).write.mode("append").parquet(inbox)
+        job.start(read_inbox(spark, inbox, job.feed)).awaitTermination()
+
+    def crash(rows, batch):
+        raise OSError("planned crash")
+
+    deliver()
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="planned crash"):
+        patch.setattr(job, "process", crash)
+        deliver()
+    # The unfinished batch is run again at the time in its log, which is set back to that of the first.
+    first, second = (tmp_path / "job" / "checkpoint" / "offsets" / batch for batch in "01")
+    clock = re.compile(r'"batchTimestampMs":\d+')
+    SharedPath(spark, str(second)).write_text(clock.sub(clock.search(first.read_text())[0], second.read_text()))
+    job.start(read_inbox(spark, inbox, job.feed)).awaitTermination()
+    assert_same_rows(rows_of(job.read()), rows_of(run_sql(market.folder, "review_stats")))
+
+
 def test_alerts_compare_with_the_last_accepted_price(spark, make_market, tmp_path):
     readings = [(4, "100"), (5, "119"), (3, "999"), (5, "999"), (6, "junk"), (7, "100"), (8, "120"), (9, "96")]
     market = make_market(listing_updates=[read_on(day, listing(1, price)) for day, price in readings])
