@@ -11,8 +11,10 @@ ceiling, both normal around what is expected of it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import lru_cache
+from collections.abc import Iterable
+from functools import lru_cache, reduce
+from itertools import islice
+from operator import iadd, imul
 from typing import NamedTuple
 
 import numpy as np
@@ -25,25 +27,40 @@ LOG_CEILINGS = np.linspace(-2.4, 2.4, 81)
 INTERESTS = np.linspace(0.03, 0.99, 17)
 
 _LEAST_RELIABILITY = 0.25
+_FACTORS_AT_ONCE = 16
+# No relative likelihood is below exp(-200), so a double can hold the product of three.
+_LEAST_LOG_LIKELIHOOD, _LISTINGS_PER_PRODUCT = -200, 3
 
-# A listing's offers: each factor, with how many offers were made at it and how many of those were taken.
-Outcomes = Sequence[tuple[float, int, int]]
 
+class Outcomes(NamedTuple):
+    """How many offers some listings made and how many of those were taken, by ``[listing, factor]``."""
 
-def likelihoods(outcomes: Outcomes, steepness: int | slice = slice(None)) -> np.ndarray:
-    """The relative likelihood of the outcomes, by ``[steepness, ceiling, interest]`` or for one steepness."""
-    total = np.zeros_like(_log_chances(1.0)[0, steepness])
-    for factor, offers, taken in outcomes:
-        booked, declined = _log_chances(factor)[:, steepness]
-        total += taken * booked + (offers - taken) * declined
-    return np.exp(np.maximum(total - total.max(), -200))
+    factors: np.ndarray
+    offers: np.ndarray
+    taken: np.ndarray
+
+
+def likelihoods(outcomes: Outcomes, steepness: int | None = None) -> np.ndarray:
+    """The relative likelihood of the outcomes, by ``[listing, ceiling, steepness, interest]`` or for one steepness."""
+
+    def at_factors(start: int) -> np.ndarray:
+        factors, offers, taken = (values[..., start : start + _FACTORS_AT_ONCE] for values in outcomes)
+        table = _log_chance_table(tuple(factors), steepness)
+        return np.tensordot(np.stack([taken, offers - taken], axis=-1), table)
+
+    total = reduce(iadd, map(at_factors, range(0, len(outcomes.factors) or 1, _FACTORS_AT_ONCE)))
+    for listing in total:
+        listing -= listing.max()
+        np.exp(listing.clip(_LEAST_LOG_LIKELIHOOD, 0, out=listing), out=listing)
+    return total
 
 
 def normal_weights(grid: np.ndarray, centres: np.ndarray | float, spreads: np.ndarray | float) -> np.ndarray:
     """Weights over a grid, in a last axis that is added to the broadcast arguments."""
-    distances = (grid - np.asarray(centres)[..., None]) / np.asarray(spreads)[..., None]
-    weights = np.exp(np.maximum(-(distances**2) / 2, -100))
-    return weights / weights.sum(axis=-1, keepdims=True)
+    weights = (grid - np.asarray(centres)[..., None]) ** 2 * (-0.5 / np.asarray(spreads)[..., None] ** 2)
+    np.exp(weights.clip(-100, 0, out=weights), out=weights)
+    weights *= 1 / (weights @ np.ones_like(grid))[..., None]
+    return weights
 
 
 class Prior(NamedTuple):
@@ -60,25 +77,67 @@ class Prior(NamedTuple):
     interest_spread: float
 
 
+class PriorGrid(NamedTuple):
+    """The values to try for each field of a ``Prior``, in all their combinations."""
+
+    steepnesses: np.ndarray
+    shifts: np.ndarray
+    stretches: np.ndarray
+    ceiling_spreads: np.ndarray
+    interests: np.ndarray
+    interest_spreads: np.ndarray
+
+    def prior(self, choice: int) -> Prior:
+        """The prior at a position of ``log_evidence``."""
+        place = np.unravel_index(choice, tuple(map(len, self)))
+        return Prior(*(values[at].item() for values, at in zip(self, place)))
+
+    def log_evidence(self, blocks: Iterable[tuple[Outcomes, np.ndarray]]) -> np.ndarray:
+        """For each prior, the log likelihood of all outcomes of listings with these centres, up to a constant."""
+        over_interests = np.vstack(normal_weights(INTERESTS, self.interests[:, None], self.interest_spreads)).T.copy()
+
+        @lru_cache(maxsize=1)
+        def over_ceilings(centre: float) -> np.ndarray:
+            expected = np.add.outer(self.shifts, self.stretches * centre).ravel()
+            return normal_weights(LOG_CEILINGS, expected, self.ceiling_spreads[:, None])
+
+        def by_ceiling(likelihood: np.ndarray) -> np.ndarray:
+            return (likelihood.reshape(-1, len(INTERESTS)) @ over_interests).reshape(len(LOG_CEILINGS), -1)
+
+        total = np.zeros((*over_ceilings(0.0).shape[:2], len(STEEPNESSES) * over_interests.shape[1]))
+        listings = (
+            (over_ceilings(centre), by_ceiling(likelihood))
+            for outcomes, centres in blocks
+            for likelihood, centre in zip(likelihoods(outcomes), centres)
+        )
+        while some := list(islice(listings, _LISTINGS_PER_PRODUCT)):
+            # One spread at a time stays in the CPU's cache, and one logarithm serves several listings.
+            for spread, subtotal in enumerate(total):
+                product = reduce(imul, (weights[spread] @ likelihood for weights, likelihood in some))
+                subtotal += np.log(product, out=product)
+        return total.reshape(*total.shape[:2], len(STEEPNESSES), -1).swapaxes(0, 2)[self.steepnesses].ravel()
+
+
 class Demand:
-    """What is believed about a listing after its outcomes."""
-
-    def __init__(self, outcomes: Outcomes, prior: Prior, centre: float = 0.0):
-        self._prior, self._expected = prior, prior.shift + prior.stretch * centre
-        ceilings = normal_weights(LOG_CEILINGS, self._expected, prior.ceiling_spread)
-        interests = normal_weights(INTERESTS, prior.interest, prior.interest_spread)
-        belief = likelihoods(outcomes, prior.steepness) * np.outer(ceilings, interests)
-        self._belief = belief / belief.sum()
-
-    def own_log_ceiling(self) -> float:
-        """The log ceiling that the outcomes point to, with the pull of the prior undone as far as they allow."""
-        weights = self._belief.sum(axis=1)
-        mean = weights @ LOG_CEILINGS
-        reliability = 1 - weights @ (LOG_CEILINGS - mean) ** 2 / self._prior.ceiling_spread**2
-        return self._expected + (mean - self._expected) / max(reliability, _LEAST_RELIABILITY)
+    """What is believed about each of some listings after its outcomes."""
+
+    def __init__(self, outcomes: Outcomes, prior: Prior, centres: np.ndarray):
+        self._prior, self._expected = prior, prior.shift + prior.stretch * centres
+        self._belief = likelihoods(outcomes, prior.steepness)
+        self._belief *= normal_weights(LOG_CEILINGS, self._expected, prior.ceiling_spread)[..., None]
+        self._belief *= normal_weights(INTERESTS, prior.interest, prior.interest_spread)
+        self._belief /= self._belief.sum(axis=(1, 2), keepdims=True)
+
+    def own_log_ceilings(self) -> np.ndarray:
+        """The log ceilings that the outcomes point to, with the pull of the prior undone as far as they allow."""
+        weights = self._belief.sum(axis=2)
+        means = weights @ LOG_CEILINGS
+        variances = (weights * (LOG_CEILINGS - means[:, None]) ** 2).sum(axis=1)
+        reliability = 1 - variances / self._prior.ceiling_spread**2
+        return self._expected + (means - self._expected) / np.maximum(reliability, _LEAST_RELIABILITY)
 
     def chances(self) -> np.ndarray:
-        """The chance that an offer is taken, for each of ``FACTORS``."""
+        """The chance that an offer is taken, for each listing and each of ``FACTORS``."""
         return self._belief @ INTERESTS @ _acceptance_table(self._prior.steepness)
 
 
@@ -91,7 +150,13 @@ def _acceptance_table(steepness: int) -> np.ndarray:
     return _acceptance(FACTORS, LOG_CEILINGS[:, None], STEEPNESSES[steepness])
 
 
+@lru_cache(maxsize=4)
+def _log_chance_table(factors: tuple[float, ...], steepness: int | None) -> np.ndarray:
+    wanted = np.s_[:, :, slice(None) if steepness is None else steepness]
+    return np.reshape([_log_chances(factor)[wanted] for factor in factors], (-1, *_log_chances(1.0)[wanted].shape))
+
+
 @lru_cache(maxsize=128)
 def _log_chances(factor: float) -> np.ndarray:
-    chances = _acceptance(factor, LOG_CEILINGS, STEEPNESSES[:, None])[..., None] * INTERESTS
+    chances = _acceptance(factor, LOG_CEILINGS[:, None], STEEPNESSES)[..., None] * INTERESTS
     return np.array([np.log(chances), np.log1p(-chances)])

@@ -11,10 +11,9 @@ guests are likely to pay, and its own offers correct that. A listing without off
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +29,8 @@ from staylens.sources.shipping import ship_package
 _MIN_EVIDENCE = 3
 _CEILING_SPREADS = np.geomspace(0.03, 0.8, 9)
 _INTEREST_SPREADS = np.array([0.06, 0.13, 0.25])
+# Enough listings to share the cost of a matrix product, and few enough for their grids to stay in the CPU's cache.
+_LISTINGS_AT_ONCE = 32
 _DESCRIPTION = (
     *("price", "room_type", "accommodates", "bedrooms", "bathrooms", "review_scores_rating"),
     *("neighbourhood_cleansed", "latitude", "longitude"),
@@ -115,9 +116,9 @@ def _with_advice(rows: DataFrame) -> DataFrame:
     rows, near = _centred_on_peers(rows, market), np.linspace(-0.09, 0.09, 7)
     prior = _fit_prior(rows, near, 0.9 + 2 * near, market.interest + near[::2])
 
-    @F.pandas_udf(_ADVICE)
-    def advise(training: pd.Series, held_out: pd.Series, centre: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(partial(_advise, prior), training, held_out, centre), dtype=float)
+    @F.arrow_udf(_ADVICE)
+    def advise(training: pa.Array, held_out: pa.Array, centre: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_advise(prior, *block) for block in _blocks(training, held_out, centres=centre)])
 
     return rows.withColumn("fit", advise("training", "held_out", "centre"))
 
@@ -125,10 +126,10 @@ def _with_advice(rows: DataFrame) -> DataFrame:
 def _centred_on_peers(rows: DataFrame, prior: demand.Prior) -> DataFrame:
     """Replace each ``centre`` with the log ceiling that like homes in the same place point to."""
 
-    @F.pandas_udf("double")
-    def own_ceiling(training: pd.Series, centre: pd.Series) -> pd.Series:
-        beliefs = (demand.Demand(_tuples(outcomes), prior, expected) for outcomes, expected in zip(training, centre))
-        return pd.Series([belief.own_log_ceiling() for belief in beliefs], dtype=float)
+    @F.arrow_udf("double")
+    def own_ceiling(training: pa.Array, centre: pa.Array) -> pa.Array:
+        beliefs = (demand.Demand(outcomes, prior, centres) for outcomes, centres in _blocks(training, centres=centre))
+        return pa.array(np.concatenate([belief.own_log_ceilings() for belief in beliefs]))
 
     label = F.when(F.size("training") > 1, own_ceiling("training", "centre"))
     predicted = predict_by_place(rows, label, _features(), rows.drop("centre").columns)
@@ -137,31 +138,44 @@ def _centred_on_peers(rows: DataFrame, prior: demand.Prior) -> DataFrame:
 
 def _fit_prior(rows: DataFrame, shifts: np.ndarray, stretches: np.ndarray, interests: np.ndarray) -> demand.Prior:
     """Of the priors with these values, that under which all training offers together are likeliest."""
-    choices = (np.arange(len(demand.STEEPNESSES)), shifts, stretches, _CEILING_SPREADS, interests, _INTEREST_SPREADS)
-    shape = tuple(map(len, choices))
-    over_interests = np.vstack(demand.normal_weights(demand.INTERESTS, interests[:, None], _INTEREST_SPREADS)).T
-
-    def add_up(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(np.prod(shape))
-        for centre, outcomes in (row for batch in batches for row in zip(batch.centre, batch.training)):
-            expected = np.add.outer(shifts, stretches * centre).reshape(-1, 1)
-            over_ceilings = demand.normal_weights(demand.LOG_CEILINGS, expected, _CEILING_SPREADS)
-            total += np.log(np.vstack(over_ceilings) @ demand.likelihoods(_tuples(outcomes)) @ over_interests).ravel()
-        yield pd.DataFrame({"choice": np.arange(len(total)), "evidence": total})
+    steepnesses = np.arange(len(demand.STEEPNESSES))
+    grid = demand.PriorGrid(steepnesses, shifts, stretches, _CEILING_SPREADS, interests, _INTEREST_SPREADS)
 
-    evidence = rows.where("size(training) > 0").select("centre", "training")
-    evidence = evidence.mapInPandas(add_up, "choice long, evidence double").groupBy("choice").sum("evidence")
-    best = np.unravel_index(evidence.orderBy(F.desc("sum(evidence)"), "choice").first().choice, shape)
-    return demand.Prior(*(values[at].item() for values, at in zip(choices, best)))
-
-
-def _advise(prior: demand.Prior, training: Iterable[dict], held_out: Iterable[dict], centre: float) -> tuple:
-    chances = demand.Demand(_tuples(training), prior, centre).chances()
-    best = (demand.FACTORS * chances).argmax()
-    predicted = sum(offers * np.interp(factor, demand.FACTORS, chances) for factor, offers, _ in _tuples(held_out))
-    inside = 0 < best < len(chances) - 1
-    return demand.FACTORS[best] if inside else None, np.interp(1, demand.FACTORS, chances), chances[best], predicted
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (block for batch in batches for block in _blocks(batch["training"], centres=batch["centre"]))
+        total = grid.log_evidence(blocks)
+        yield pa.record_batch({"choice": np.arange(len(total)), "evidence": total})
 
-
-def _tuples(outcomes: Iterable[dict]) -> demand.Outcomes:
-    return [(outcome["factor"], outcome["offers"], outcome["taken"]) for outcome in outcomes]
+    evidence = rows.where("size(training) > 0").select("centre", "training")
+    evidence = evidence.mapInArrow(add_up, "choice long, evidence double").groupBy("choice").sum("evidence")
+    return grid.prior(evidence.orderBy(F.desc("sum(evidence)"), "choice").first().choice)
+
+
+def _advise(prior: demand.Prior, training: demand.Outcomes, held_out: demand.Outcomes, centres: np.ndarray) -> pa.Array:
+    chances = demand.Demand(training, prior, centres).chances()
+    best = (demand.FACTORS * chances).argmax(axis=1)
+    asked = np.append(1.0, held_out.factors)
+    at_asked = np.array([np.interp(asked, demand.FACTORS, curve) for curve in chances])
+    fields = {
+        "best_factor": pa.array(demand.FACTORS[best], mask=(best == 0) | (best == len(demand.FACTORS) - 1)),
+        "list_price_chance": at_asked[:, 0],
+        "advised_chance": chances[np.arange(len(best)), best],
+        "predicted_bookings": (held_out.offers * at_asked[:, 1:]).sum(axis=1),
+    }
+    return pa.record_batch(fields).to_struct_array()
+
+
+def _blocks(*offers: pa.Array, centres: pa.Array) -> Iterator[tuple]:
+    """For a few listings at a time, the outcomes in each column of ``offers``, and then the centres."""
+    for start in range(0, len(centres), _LISTINGS_AT_ONCE):
+        some = slice(start, start + _LISTINGS_AT_ONCE)
+        yield *(_outcomes(column[some]) for column in offers), centres[some].to_numpy(zero_copy_only=False)
+
+
+def _outcomes(offers: pa.Array) -> demand.Outcomes:
+    entries = offers.flatten()
+    listing = np.repeat(np.arange(len(offers)), np.diff(offers.offsets))
+    factors, factor = np.unique(entries.field("factor"), return_inverse=True)
+    counts = np.zeros((2, len(offers), len(factors)))
+    counts[:, listing, factor] = entries.field("offers").to_numpy(), entries.field("taken").to_numpy()
+    return demand.Outcomes(factors, *counts)

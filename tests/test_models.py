@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from staylens.models import bookings, forecast, listings, pricing, queries, segments, text, topics
+from staylens.models import bookings, demand, forecast, listings, pricing, queries, segments, text, topics
 from staylens.models.regression import is_held_out
 from staylens.plans.market import Market
 from staylens.session import run_together
@@ -262,6 +262,38 @@ def test_price_advice_says_why_there_is_none(spark, steepness, reason):
     assert set(rows_of(advice, "reason", "advised_price")) == {("no_price", None), (reason, None)}
 
 
+def test_priors_are_weighed_for_blocks_of_listings_as_for_one_at_a_time():
+    draw, listed = np.random.default_rng(3), []
+    # Listings without offers, with many different factors, and with so many offers that likelihoods vanish.
+    for factors, offers in [(0, 0), (150, 1), *[(7, 100_000)] * 4, *[(5, 12)] * 31]:
+        tried = np.sort(draw.choice(np.arange(50, 201), factors, replace=False)) / 100
+        taken = draw.binomial(offers, 0.6 / (1 + tried**4))
+        listed.append([{"factor": factor, "offers": offers, "taken": count} for factor, count in zip(tried, taken)])
+    centres = draw.normal(0, 1, len(listed))
+    values = (range(len(demand.STEEPNESSES)), [-2, 0, 2], [0.7, 1], [0.03, 0.8], [0.1, 0.6], [0.06, 0.25])
+    grid = demand.PriorGrid(*map(np.array, values))
+
+    def logs_and_weights(prior, outcomes, centre):
+        total = np.zeros((len(demand.LOG_CEILINGS), len(demand.INTERESTS)))
+        for outcome in outcomes:
+            odds = (outcome["factor"] / np.exp(demand.LOG_CEILINGS)) ** demand.STEEPNESSES[prior.steepness]
+            chances = np.outer(1 / (1 + odds), demand.INTERESTS)
+            total += outcome["taken"] * np.log(chances) + (outcome["offers"] - outcome["taken"]) * np.log1p(-chances)
+        expected = prior.shift + prior.stretch * centre
+        ceilings = demand.normal_weights(demand.LOG_CEILINGS, expected, prior.ceiling_spread)
+        return total, np.outer(ceilings, demand.normal_weights(demand.INTERESTS, prior.interest, prior.interest_spread))
+
+    blocks = list(pricing._blocks(pa.array(listed), centres=pa.array(centres)))
+    found = grid.log_evidence(blocks)
+    assert len(blocks) == 2 and np.isfinite(found).all() and not grid.log_evidence([]).any()
+    by_steepness = [grid.prior(0)._replace(steepness=steepness) for steepness in grid.steepnesses]
+    peaks = [max(logs_and_weights(prior, outcomes, 0)[0].max() for prior in by_steepness) for outcomes in listed]
+    for choice in [found.argmax(), *range(0, len(found), 53)]:
+        terms = (logs_and_weights(grid.prior(choice), *one) for one in zip(listed, centres))
+        each = [(np.exp(np.maximum(logs - peak, -200)) * weights).sum() for (logs, weights), peak in zip(terms, peaks)]
+        assert found[choice] == pytest.approx(np.log(each).sum(), rel=1e-9)
+
+
 def test_price_advice_predicts_the_held_out_bookings_of_the_sample(spark, sample_folder):
     advice = queries.optimal_nightly_price(spark, sample_folder).toPandas()
     assert sorted(advice.id) == [key for (key,) in rows_of(run_sql(sample_folder, "clean_listings"), "id") if key]
