@@ -13,6 +13,8 @@ from staylens.sources.scratch import materialize
 # The session setting for the most 64-bit words that a sieve has. Each is one row of a broadcast table.
 SIEVE_WORDS_SETTING = "spark.staylens.sieveWords"
 _DEFAULT_WORDS = 1 << 21
+# At this load a sieve lets about one other key in 25 through. Below so many words there is little left to save.
+_KEYS_PER_WORD, _FEW_WORDS = 8, 1 << 18
 _HASH, _SLOT, _WORD = "_sieve_hash", "_sieve_slot", "_sieve_word"
 # A key sets three bits of its word. A shift uses only the low six bits of its count.
 _KEY_BITS = " | ".join(f"shiftleft(1L, int(shiftright({_HASH}, {shift})))" for shift in (40, 48, 56))
@@ -23,12 +25,16 @@ class KeySieve:
 
     It is a table of at most ``spark.staylens.sieveWords`` words however many keys there are, so it
     can always be broadcast. It never misses a key. The fuller it is, the more other keys it lets
-    through, which costs work and never changes a result.
+    through, which costs work and never changes a result. Given the ``count`` of its keys, it
+    takes no more words than they need.
     """
 
-    def __init__(self, keys: DataFrame):
+    def __init__(self, keys: DataFrame, count: int | None = None):
         self._types = [field.dataType for field in keys.schema]
-        self._slot = F.pmod(_HASH, F.lit(int(keys.sparkSession.conf.get(SIEVE_WORDS_SETTING, str(_DEFAULT_WORDS)))))
+        words = int(keys.sparkSession.conf.get(SIEVE_WORDS_SETTING, str(_DEFAULT_WORDS)))
+        if count is not None:
+            words = min(words, max(count // _KEYS_PER_WORD, _FEW_WORDS))
+        self._slot = F.pmod(_HASH, F.lit(words))
         hashes = keys.select(F.xxhash64(*keys.columns).alias(_HASH))
         self._words = materialize(hashes.groupBy(self._slot.alias(_SLOT)).agg(F.bit_or(F.expr(_KEY_BITS)).alias(_WORD)))
 
@@ -47,14 +53,21 @@ class KeySieve:
 
 def rows_among(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose keys are ``listed``. However long the list, the other rows are not shuffled."""
-    if not fits_broadcast(listed := listed.select(*keys)):
-        rows, _ = KeySieve(listed).split(rows, *keys)
-    return join_lookup(rows, listed, keys, "left_semi")
+    if fits_broadcast(listed := listed.select(*keys)):
+        return join_lookup(rows, listed, keys, "left_semi")
+    return _sifted_join(rows, listed, "left_semi")[0]
 
 
 def rows_outside(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose keys are not ``listed``. However long the list, only rows that may be on it are shuffled."""
     if fits_broadcast(listed := listed.select(*keys)):
         return join_lookup(rows, listed, keys, "left_anti")
-    doubtful, clear = KeySieve(listed).split(rows, *keys)
-    return clear.unionByName(join_lookup(doubtful, listed, keys, "left_anti"))
+    unlisted, clear = _sifted_join(rows, listed, "left_anti")
+    return clear.unionByName(unlisted)
+
+
+def _sifted_join(rows: DataFrame, listed: DataFrame, how: str) -> tuple[DataFrame, DataFrame]:
+    """The join of the rows that may be ``listed``, and the rows that surely are not."""
+    doubtful, clear = KeySieve(listed, listed.count()).split(rows, *listed.columns)
+    # Looking for hot keys among the sifted rows would broadcast the sieve a second time.
+    return join_lookup(doubtful, listed, listed.columns, how, sample_from=rows), clear

@@ -86,7 +86,9 @@ class CurrentOccupancy(BatchwiseJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         newer, beaten = supersede(self._nights, usable_night_readings(rows), batch)
-        displaced = self._first_nights.read(matching=newer.join(beaten, NIGHT, "left_anti").select(*NIGHT))
+        # The lookup reads its keys several times, and would repeat these joins and their broadcasts each time.
+        first_readings = materialize(newer.join(beaten, NIGHT, "left_anti"))
+        displaced = self._first_nights.read(matching=first_readings.select(*NIGHT))
         increments = [
             _weigh_nights(newer, 1, "scraped_at AS last_scraped_at"),
             _weigh_nights(beaten, -1),

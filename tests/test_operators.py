@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from staylens.operators import sieve
+from staylens.operators import sieve, skew
 from staylens.operators.bipartite import Side, solve_bipartite
 from staylens.operators.components import connected_components
 from staylens.operators.keys import assign_surrogate_keys
@@ -153,6 +153,16 @@ def test_sifted_joins_are_exact(crowded_spark, words):
     assert rows_of(sieve.rows_outside(rows, listed, ["key"])) == rows_of(rows.where("NOT key % 7 <=> 0"))
 
 
+@pytest.mark.parametrize(("join", "kept"), [(sieve.rows_among, 500), (sieve.rows_outside, 1000)])
+def test_a_sifted_join_sizes_its_sieve_and_samples_without_it(crowded_spark, written, monkeypatch, join, kept):
+    sampled = []
+    monkeypatch.setattr(skew, "hot_key_filter", lambda rows, _: sampled.append(physical_plan(rows)))
+    listed = crowded_spark.range(2_400_000).selectExpr("3 * id AS id")
+    assert join(crowded_spark.range(1500), listed, ["id"]).count() == kept
+    assert len(written) == 1 and written[0].count() <= 300_000
+    assert sampled and not any("Broadcast" in plan for plan in sampled)
+
+
 def test_loops_keep_a_fixed_number_of_scratch_tables(spark, tmp_path, monkeypatch):
     most, make = [], scratch.TemporaryFolder
     monkeypatch.setattr(scratch, "_scratch_root", lambda _: tmp_path.as_uri())

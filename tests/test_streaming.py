@@ -161,6 +161,22 @@ def test_a_batch_of_one_listing_looks_up_only_its_slot(crowded_spark, make_marke
     assert lookups and all(re.search(r"_slot#\d+ = \d+", plan) and "_sieve_word" in plan for plan in lookups)
 
 
+def test_first_readings_are_found_once_before_their_nights_are_looked_up(spark, make_market, tmp_path, monkeypatch):
+    market = make_market(calendar=nights(1, "tt"), calendar_updates=[read_on(4, night) for night in nights(1, "ff")])
+    job, updates = CurrentOccupancy(spark, str(tmp_path), market), market.raw("calendar_updates")
+    job.process(updates.orderBy("date").limit(1), 0)
+    slot_filter, plans = AppendedTable.slot_filter, []
+
+    def recording_filter(table, wanted):
+        plans.append(physical_plan(wanted))
+        return slot_filter(table, wanted)
+
+    monkeypatch.setattr(AppendedTable, "slot_filter", recording_filter)
+    job.process(updates, 1)
+    assert plans and not any("Join" in plan for plan in plans)
+    assert rows_of(job.read(), "calendar_rows", "occupied_rows") == [(2, 2)]
+
+
 def test_a_keyed_table_reads_back_no_further_than_its_last_snapshot(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], "key INT, total BIGINT", snapshot_every=2)
     for batch in range(4):
